@@ -10,8 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareflow.plans import calendar, centroids, conversion, gps, quality, vendors, zones
+from fareflow.plans import approx, calendar, centroids, conversion, gps, graph, quality, vendors, zones
+from fareflow.sources.csv_lines import GPS_LINES
 from fareflow.sources.tables import TripTables
+from fareflow.storage import run_folder
+from fareflow.streaming import ingest, jobs, runner, sources
 
 
 def _t(spark: SparkSession, data_dir: str) -> TripTables:
@@ -285,3 +288,97 @@ def night_trips_by_vendor_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_trip_stats_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversion.monthly_trip_stats_csv(_t(spark, data_dir).yellow_trip_lines())
+
+
+# Approximate, sampled and graph summaries
+
+
+def approx_distinct_zone_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_zone_pairs(_t(spark, data_dir).yellow_trips())
+
+
+def approx_trip_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_trip_distance_quantiles(*_yz(spark, data_dir))
+
+
+def approx_duration_median_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_duration_median_by_hour(_t(spark, data_dir).gps_trips())
+
+
+def approx_heavy_zone_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_heavy_zone_pairs(_t(spark, data_dir).yellow_trips())
+
+
+def sampled_borough_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.sampled_borough_revenue(*_yz(spark, data_dir))
+
+
+def zone_flow_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.zone_flow_pagerank(_t(spark, data_dir).yellow_trips())
+
+
+def zone_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.zone_communities(_t(spark, data_dir).yellow_trips())
+
+
+# Streaming reports: each runs its stream over the table's files until no
+# input is left, then returns the sink's contents. Checkpoints and outputs
+# live under the session's checkpoint folder, a fresh run folder per call.
+
+
+def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
+    folder = run_folder(spark, name)
+    return f"{folder}/checkpoint", f"{folder}/output"
+
+
+def _yellow_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sources.yellow_trip_stream(spark, _t(spark, data_dir).path("yellow_trips"))
+
+
+def stream_hourly_zone_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
+    ckpt, out = _stream_folders(spark, "stream_hourly_zone_pickups")
+    runner.run_complete(jobs.hourly_zone_pickups(_yellow_stream(spark, data_dir)), ckpt, out).awaitTermination()
+    return spark.read.parquet(out)
+
+
+def stream_borough_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    ckpt, out = _stream_folders(spark, "stream_borough_revenue")
+    zones_df = _t(spark, data_dir).taxi_zones()
+    runner.run_complete(jobs.borough_revenue(_yellow_stream(spark, data_dir), zones_df), ckpt, out).awaitTermination()
+    return spark.read.parquet(out)
+
+
+def stream_night_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    ckpt, out = _stream_folders(spark, "stream_night_trips")
+    runner.run_complete(jobs.night_trips(_yellow_stream(spark, data_dir)), ckpt, out).awaitTermination()
+    return spark.read.parquet(out)
+
+
+def stream_dedup_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    ckpt, out = _stream_folders(spark, "stream_dedup_trips")
+    runner.run_append(jobs.distinct_trips(_yellow_stream(spark, data_dir)), ckpt, out).awaitTermination()
+    return spark.read.parquet(out)
+
+
+def stream_sliding_borough_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    ckpt, out = _stream_folders(spark, "stream_sliding_borough_demand")
+    zones_df = _t(spark, data_dir).taxi_zones()
+    result = jobs.sliding_borough_demand(_yellow_stream(spark, data_dir), zones_df)
+    runner.run_complete(result, ckpt, out).awaitTermination()
+    return spark.read.parquet(out)
+
+
+def stream_zone_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    ckpt, out = _stream_folders(spark, "stream_zone_sessions")
+    result = jobs.zone_sessions(_yellow_stream(spark, data_dir))
+    runner.run_complete(result, ckpt, out, transform=jobs.session_rows).awaitTermination()
+    return spark.read.parquet(out)
+
+
+def stream_gps_line_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = run_folder(spark, "stream_gps_line_ingest")
+    table, quarantine = f"{folder}/trips", f"{folder}/quarantine"
+    lines = sources.line_stream(spark, _t(spark, data_dir).path("gps_trip_lines"))
+    handler = ingest.line_ingest_handler(GPS_LINES, table, quarantine)
+    runner.run_batches(lines, f"{folder}/checkpoint", handler).awaitTermination()
+    return ingest.read_ingested(spark, table, GPS_LINES)
