@@ -75,14 +75,21 @@ def test_approximate_answers_within_bounds(spark, data_root):
         assert any(abs(r - math.ceil(n / 2)) <= 0.01 * n for r in ranks)
 
 
-def test_sampled_revenue_estimate_is_close(spark, data_root):
-    d = os.path.join(data_root, "sf0.01")
-    est = {r.borough: r for r in q.sampled_borough_revenue(spark, d).collect()}
-    _, exact = duckdb_rows(
-        d,
-        "SELECT z.Borough, sum(total_amount) FROM yellow_trips t JOIN taxi_zones z ON t.PULocationID = z.LocationID GROUP BY 1",
+def test_sampled_revenue_estimate_is_close(spark):
+    from pyspark.sql import functions as F
+
+    from fareflow.plans.approx import sampled_borough_revenue
+    from tests.rows import zone_rows
+
+    # Made-up trips: 40,000 fares between $5 and $55 over two boroughs.
+    trips = spark.range(40_000).select(
+        (F.col("id") % 2 + 1).alias("PULocationID"),
+        (F.lit(5.0) + (F.col("id") * 7919 % 5000) / 100.0).alias("total_amount"),
     )
-    big = [(b, v) for b, v in exact if b in est and est[b].sampled_trips >= 100]
-    assert big
-    for borough, value in big:
-        assert abs(est[borough].estimated_revenue - value) <= 5 * est[borough].standard_error
+    zones = zone_rows(spark, [(1, "North", "A", "Core Zone"), (2, "South", "B", "Core Zone")])
+    exact = {r.PULocationID: r.s for r in trips.groupBy("PULocationID").agg(F.sum("total_amount").alias("s")).collect()}
+    est = {r.borough: r for r in sampled_borough_revenue(trips, zones, fraction=0.05).collect()}
+    for zone_id, borough in ((1, "North"), (2, "South")):
+        row = est[borough]
+        assert row.sampled_trips > 500
+        assert abs(row.estimated_revenue - exact[zone_id]) <= 5 * row.standard_error
