@@ -35,3 +35,16 @@ def top_k_per_group(
     """
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(rank_name, F.row_number().over(w)).where(F.col(rank_name) <= k)
+
+
+def rows_where(df: DataFrame, condition: Column, columns: Sequence[Column]) -> DataFrame:
+    """``columns`` of the rows of ``df`` where ``condition`` holds.
+
+    Equivalent to ``df.where(condition).select(*columns)``, but written as a
+    generator over a one-element array. A filter would be pushed below the
+    projection that produced ``df`` and every column reference in the
+    condition replaced by its defining expression, so a line split once per
+    row would be split again for every field the condition reads. The
+    generator keeps the per-row work computed once.
+    """
+    return df.select(F.inline(F.when(condition, F.array(F.struct(*columns)))))

@@ -15,6 +15,7 @@ from fareflow.functions.geo import nonzero_coords
 from fareflow.functions.text import hour_label, parse_decimal, split_fields
 from fareflow.functions.time import hour_of_day
 from fareflow.functions.udfs import hour_of_day_udf
+from fareflow.operators.ranking import rows_where
 
 
 def _hourly_centroid(trips: DataFrame, ts: str, lon: str, lat: str, hour=None) -> DataFrame:
@@ -56,14 +57,16 @@ def hourly_pickup_centroid_text(lines: DataFrame) -> DataFrame:
     the pickup text between the space and the next colon, as written.
     Anything else (headers, blanks, short or junk lines) is skipped.
     """
-    f = split_fields(F.col("value"))
-    parsed = lines.select(
+    split = lines.select(split_fields(F.col("value")).alias("f"))
+    f = F.col("f")
+    parsed = split.select(
         F.size(f).alias("n"),
         F.get(f, 1).alias("pickup"),
         parse_decimal(F.get(f, 5)).alias("lon"),
         parse_decimal(F.get(f, 6)).alias("lat"),
     )
-    kept = parsed.where((F.col("n") >= 7) & F.col("pickup").contains(" ") & nonzero_coords("lon", "lat"))
+    counted = (F.col("n") >= 7) & F.col("pickup").contains(" ") & nonzero_coords("lon", "lat")
+    kept = rows_where(parsed, counted, [F.col("pickup"), F.col("lon"), F.col("lat")])
     return (
         kept.groupBy(hour_label("pickup").alias("hour_label"))
         .agg(F.avg("lon").alias("avg_longitude"), F.avg("lat").alias("avg_latitude"))

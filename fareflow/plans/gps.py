@@ -26,6 +26,7 @@ from fareflow.functions.text import parse_decimal, split_fields
 from fareflow.functions.time import SPACE_SECONDS_PATTERN, duration_minutes, hour_of_day, parse_timestamp
 from fareflow.operators.aggregates import category_counts, group_argmax
 from fareflow.operators.joins import rows_at_group_max
+from fareflow.operators.ranking import rows_where
 from fareflow.plans._sql import GPS_KM, TRIP_MINUTES, haversine_sql, minutes_sql
 
 GPS_COORDS = ("pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude")
@@ -98,15 +99,15 @@ def validated_trip_pairs(
     ``yyyy-MM-dd HH:mm:ss`` date-time or the trip breaks a limit (more than
     ``max_km``, under ``min_minutes``, faster than ``max_km_per_min``).
     """
-    f = split_fields(F.col("value"))
-    parsed = lines.select(
+    f = F.col("f")
+    parsed = lines.select(split_fields(F.col("value")).alias("f")).select(
         F.size(f).alias("n"),
         F.get(f, 0).try_cast("int").alias("vendor_id"),
         F.get(f, 1).alias("t1"),
         F.get(f, 2).alias("t2"),
         *[parse_decimal(F.get(f, i)).alias(c) for i, c in zip((5, 6, 9, 10), ("lon1", "lat1", "lon2", "lat2"))],
     )
-    kept = parsed.where(
+    shaped = (
         (F.col("n") >= 11)
         & nonzero_coords("lon1", "lat1", "lon2", "lat2")
         & coords_in_range("lon1", "lat1")
@@ -114,6 +115,7 @@ def validated_trip_pairs(
         & F.col("t1").contains(" ")
         & F.col("t2").contains(" ")
     )
+    kept = rows_where(parsed, shaped, [F.col(c) for c in ("vendor_id", "t1", "t2", "lon1", "lat1", "lon2", "lat2")])
     start = parse_timestamp("t1", (SPACE_SECONDS_PATTERN,))
     end = parse_timestamp("t2", (SPACE_SECONDS_PATTERN,))
     km = haversine_km("lon1", "lat1", "lon2", "lat2")

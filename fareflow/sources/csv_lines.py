@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareflow.functions.text import DECIMAL_PATTERN, INTEGER_PATTERN
+from fareflow.operators.ranking import rows_where
 from fareflow.functions.time import (
     ISO_MILLIS_PATTERN,
     ISO_SECONDS_PATTERN,
@@ -100,8 +101,9 @@ def _typed(raw: Column, text: Column, kind: str) -> Column:
 
 def with_fields(lines: DataFrame, width: int) -> DataFrame:
     """Add ``_fields`` (raw field texts) and ``_unquoted`` to a lines table."""
+    quoted = F.col("value").contains('"')
     return lines.withColumn("_fields", split_csv_line(F.col("value"))).withColumn(
-        "_unquoted", F.transform("_fields", unquote)
+        "_unquoted", F.when(quoted, F.transform("_fields", unquote)).otherwise(F.col("_fields"))
     )
 
 
@@ -173,16 +175,19 @@ def parse_lines(lines: DataFrame, layout: LineLayout) -> DataFrame:
 
 def well_formed_rows(lines: DataFrame, layout: LineLayout) -> DataFrame:
     """Typed rows of the well-formed data lines, one per line, in layout order."""
-    names = [name for name, _ in layout.fields]
-    return parse_lines(lines, layout).where(F.col("line_class") == "ok").select(*names)
+    fields = with_fields(lines.select("value"), layout.width)
+    ok = line_class(layout, empty_timestamp_ok=True) == "ok"
+    return rows_where(fields, ok, typed_columns(layout))
 
 
 def malformed_lines(lines: DataFrame, layout: LineLayout) -> DataFrame:
     """Data lines that are not well-formed, with their text and class."""
-    return (
-        parse_lines(lines, layout)
-        .where(~F.col("line_class").isin("ok", "header", "blank"))
-        .select(F.col("value").alias("line"), F.col("line_class").alias("reason"))
+    fields = with_fields(lines.select("value"), layout.width)
+    cls = line_class(layout, empty_timestamp_ok=True)
+    return rows_where(
+        fields.select("value", cls.alias("line_class")),
+        ~F.col("line_class").isin("ok", "header", "blank"),
+        [F.col("value").alias("line"), F.col("line_class").alias("reason")],
     )
 
 
