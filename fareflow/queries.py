@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareflow.plans import approx, calendar, centroids, conversion, gps, graph, quality, vendors, zones
+from fareflow.plans import approx, calendar, centroids, conversion, gps, graph, models, quality, vendors, zones
 from fareflow.sources.csv_lines import GPS_LINES
 from fareflow.sources.tables import TripTables
 from fareflow.storage import run_folder
@@ -382,3 +382,26 @@ def stream_gps_line_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     handler = ingest.line_ingest_handler(GPS_LINES, table, quarantine)
     runner.run_batches(lines, f"{folder}/checkpoint", handler).awaitTermination()
     return ingest.read_ingested(spark, table, GPS_LINES)
+
+
+# Models
+
+
+def fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.fare_model(*_yz(spark, data_dir))
+
+
+def tip_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.tip_classifier(*_yz(spark, data_dir))
+
+
+def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.trip_duration_model(_t(spark, data_dir).gps_trips())
+
+
+def pickup_hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.pickup_hotspot_clusters(_t(spark, data_dir).gps_trips())
+
+
+def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.zone_demand_forecast(*_yz(spark, data_dir))
