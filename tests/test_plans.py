@@ -28,10 +28,11 @@ def test_no_python_evaluation_outside_the_udf_job(spark, data_root):
 
 def test_group_maxima_trim_before_the_shuffle(spark, data_root):
     d = os.path.join(data_root, "sf0.001")
-    ties = plan(q.longest_trip_ties(spark, d))
-    assert "WindowGroupLimit" in ties
-    top = plan(q.longest_zoned_trips_per_vendor(spark, d))
-    assert top.count("WindowGroupLimit") >= 1
+    for name in ("longest_trip_ties", "longest_zoned_trips_per_vendor"):
+        p = plan(getattr(q, name)(spark, d))
+        limit = p.index("Partial")
+        assert "WindowGroupLimit" in p[p.rindex("\n", 0, limit) : limit], name
+        assert p.index("Exchange hashpartitioning") < limit, name
     ranked = plan(q.longest_trip_ranked(spark, d))
     assert "partial_max" in ranked
 
