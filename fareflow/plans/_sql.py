@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference statements (DuckDB dialect)."""
+"""SQL fragments shared by the SQL statements of job results (DuckDB dialect)."""
 
 
 def haversine_sql(lon1: str, lat1: str, lon2: str, lat2: str) -> str:

@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB reference statement.
+"""Compare a Spark result with a DuckDB statement of the same result.
 
 Rows are compared as multisets; doubles agree within a relative tolerance,
 since two engines may add the same numbers in a different order.

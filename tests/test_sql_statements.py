@@ -1,4 +1,4 @@
-"""Every job with a reference statement returns the same rows as DuckDB
+"""Every job with a SQL statement of its result returns the same rows as DuckDB
 running that statement, on the small table set and on the odd one (nulls,
 repeated rows, repeated keys)."""
 
@@ -89,7 +89,7 @@ STREAM_CASES = {
 
 @pytest.mark.parametrize("table_set", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, data_root, table_set, name):
+def test_job_matches_sql_statement(spark, data_root, table_set, name):
     data_dir = os.path.join(data_root, table_set)
     assert_same_rows(getattr(q, name)(spark, data_dir), data_dir, CASES[name], rel=1e-6)
 
