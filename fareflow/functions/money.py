@@ -1,8 +1,12 @@
 """Money expressions.
 
 Charges arrive as doubles. Sums are taken exactly in cents: each amount is
-rounded to ``decimal(18,2)`` first, so adding a billion amounts gives the same
-cents in any order and on any partitioning.
+rounded half-up to whole cents (the same rounding as a cast to
+``decimal(18,2)``) and the cents are added as 64-bit integers, so a billion
+amounts give the same total in any order and on any partitioning, and the
+aggregation stays on Spark's fast primitive path (a ``decimal(18,2)`` sum
+widens to ``decimal(28,2)``, which Spark adds as arbitrary-precision
+objects). The total is turned back into ``decimal(18,2)`` once per group.
 """
 
 from __future__ import annotations
@@ -20,6 +24,16 @@ def money(c: Column | str) -> Column:
     return as_col(c).cast(MONEY_TYPE)
 
 
+def cents(c: Column | str) -> Column:
+    """An amount in whole cents (``bigint``), rounded half away from zero."""
+    return F.round(F.round(as_col(c), 2) * 100).cast("bigint")
+
+
+def from_cents(c: Column | str) -> Column:
+    """Whole cents back to an exact ``decimal(18,2)`` amount."""
+    return (as_col(c).cast("decimal(18,0)") / F.lit(100)).cast(MONEY_TYPE)
+
+
 def money_sum(c: Column | str) -> Column:
     """Aggregate: exact sum in cents; NULLs skipped, NULL when all are NULL."""
-    return F.sum(money(c)).cast(MONEY_TYPE)
+    return from_cents(F.sum(cents(c)))

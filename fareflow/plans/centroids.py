@@ -15,7 +15,7 @@ from fareflow.functions.geo import nonzero_coords
 from fareflow.functions.text import hour_label, parse_decimal, split_fields
 from fareflow.functions.time import hour_of_day
 from fareflow.functions.udfs import hour_of_day_udf
-from fareflow.operators.ranking import rows_where
+from fareflow.operators.ranking import rows_where, spread_small_input
 
 
 def _hourly_centroid(trips: DataFrame, ts: str, lon: str, lat: str, hour=None) -> DataFrame:
@@ -57,7 +57,7 @@ def hourly_pickup_centroid_text(lines: DataFrame) -> DataFrame:
     the pickup text between the space and the next colon, as written.
     Anything else (headers, blanks, short or junk lines) is skipped.
     """
-    split = lines.select(split_fields(F.col("value")).alias("f"))
+    split = spread_small_input(lines.select("value")).select(split_fields(F.col("value")).alias("f"))
     f = F.col("f")
     parsed = split.select(
         F.size(f).alias("n"),

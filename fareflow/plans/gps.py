@@ -26,7 +26,7 @@ from fareflow.functions.text import parse_decimal, split_fields
 from fareflow.functions.time import SPACE_SECONDS_PATTERN, duration_minutes, hour_of_day, parse_timestamp
 from fareflow.operators.aggregates import category_counts, group_argmax
 from fareflow.operators.joins import rows_at_group_max
-from fareflow.operators.ranking import rows_where
+from fareflow.operators.ranking import rows_where, spread_small_input
 from fareflow.plans._sql import GPS_KM, TRIP_MINUTES, haversine_sql, minutes_sql
 
 GPS_COORDS = ("pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude")
@@ -100,7 +100,8 @@ def validated_trip_pairs(
     ``max_km``, under ``min_minutes``, faster than ``max_km_per_min``).
     """
     f = F.col("f")
-    parsed = lines.select(split_fields(F.col("value")).alias("f")).select(
+    split = spread_small_input(lines.select("value")).select(split_fields(F.col("value")).alias("f"))
+    parsed = split.select(
         F.size(f).alias("n"),
         F.get(f, 0).try_cast("int").alias("vendor_id"),
         F.get(f, 1).alias("t1"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareflow.functions.money import MONEY_TYPE, money, money_sum
+from fareflow.functions.money import cents, from_cents, money_sum
 from fareflow.functions.time import duration_minutes
 from fareflow.operators.ranking import top_k_per_group
 from fareflow.plans._sql import minutes_sql, money_sql
@@ -68,14 +68,14 @@ def total_amount_mismatch(trips: DataFrame) -> DataFrame:
     charges by a cent or more, and the summed difference, exact in cents."""
     parts = None
     for c in CHARGE_COLUMNS:
-        term = F.coalesce(money(c), F.lit(0).cast(MONEY_TYPE))
+        term = F.coalesce(cents(c), F.lit(0).cast("bigint"))
         parts = term if parts is None else parts + term
-    diff = (money("total_amount") - parts).cast(MONEY_TYPE)
-    mismatched = F.abs(diff) >= F.lit(0.01).cast(MONEY_TYPE)
+    diff = cents("total_amount") - parts
+    mismatched = F.abs(diff) >= 1
     return trips.groupBy(_vendor()).agg(
         F.count(F.lit(1)).alias("trips"),
         F.count(F.when(mismatched, 1)).alias("mismatched_trips"),
-        F.coalesce(F.sum(F.when(mismatched, diff)), F.lit(0)).cast(MONEY_TYPE).alias("mismatch_amount"),
+        from_cents(F.coalesce(F.sum(F.when(mismatched, diff)), F.lit(0))).alias("mismatch_amount"),
     )
 
 

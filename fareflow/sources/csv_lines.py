@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareflow.functions.text import DECIMAL_PATTERN, INTEGER_PATTERN
-from fareflow.operators.ranking import rows_where
+from fareflow.operators.ranking import rows_where, spread_small_input
 from fareflow.functions.time import (
     ISO_MILLIS_PATTERN,
     ISO_SECONDS_PATTERN,
@@ -102,7 +102,7 @@ def _typed(raw: Column, text: Column, kind: str) -> Column:
 def with_fields(lines: DataFrame, width: int) -> DataFrame:
     """Add ``_fields`` (raw field texts) and ``_unquoted`` to a lines table."""
     quoted = F.col("value").contains('"')
-    return lines.withColumn("_fields", split_csv_line(F.col("value"))).withColumn(
+    return spread_small_input(lines).withColumn("_fields", split_csv_line(F.col("value"))).withColumn(
         "_unquoted", F.when(quoted, F.transform("_fields", unquote)).otherwise(F.col("_fields"))
     )
 
