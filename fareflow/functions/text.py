@@ -42,3 +42,9 @@ def hour_label(ts_text: Column | str) -> Column:
 def format_result_line(fmt: str, *cols: Column | str) -> Column:
     """Render a row as text with a ``printf``-style format."""
     return F.format_string(fmt, *[as_col(c) for c in cols])
+
+
+def parse_double(text: Column | str) -> Column:
+    """Text to double as a CSV reader would cast it; NULL when it does not
+    convert (``NaN`` and ``Infinity`` do convert)."""
+    return as_col(text).try_cast("double")

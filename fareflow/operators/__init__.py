@@ -18,7 +18,15 @@ from fareflow.operators.joins import (
     origin_destination_join,
     rows_at_group_max,
 )
-from fareflow.operators.ranking import sort_by_key, sort_by_measure_desc, top_k_per_group, top_n
+from fareflow.operators.ranking import (
+    rows_where,
+    sort_by_key,
+    sort_by_measure_desc,
+    spread_small_input,
+    top_k_per_group,
+    top_n,
+    top_row_per_group,
+)
 
 __all__ = [
     "bounded_broadcast",
@@ -36,8 +44,11 @@ __all__ = [
     "origin_destination_join",
     "row_counts",
     "rows_at_group_max",
+    "rows_where",
     "sort_by_key",
     "sort_by_measure_desc",
+    "spread_small_input",
     "top_k_per_group",
     "top_n",
+    "top_row_per_group",
 ]

@@ -60,3 +60,9 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
+
+
+def top_row_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """The first row of each group in ``order`` (ties broken by the later
+    order columns); each task forwards one candidate per group."""
+    return top_k_per_group(df, keys, order, 1, "__rn").drop("__rn")

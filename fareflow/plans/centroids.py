@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fareflow.functions.filters import wellformed_line
 from fareflow.functions.geo import nonzero_coords
 from fareflow.functions.text import hour_label, parse_decimal, split_fields
 from fareflow.functions.time import hour_of_day
@@ -60,12 +61,12 @@ def hourly_pickup_centroid_text(lines: DataFrame) -> DataFrame:
     split = spread_small_input(lines.select("value")).select(split_fields(F.col("value")).alias("f"))
     f = F.col("f")
     parsed = split.select(
-        F.size(f).alias("n"),
+        wellformed_line(f, 7, (1,)).alias("shaped"),
         F.get(f, 1).alias("pickup"),
         parse_decimal(F.get(f, 5)).alias("lon"),
         parse_decimal(F.get(f, 6)).alias("lat"),
     )
-    counted = (F.col("n") >= 7) & F.col("pickup").contains(" ") & nonzero_coords("lon", "lat")
+    counted = F.col("shaped") & nonzero_coords("lon", "lat")
     kept = rows_where(parsed, counted, [F.col("pickup"), F.col("lon"), F.col("lat")])
     return (
         kept.groupBy(hour_label("pickup").alias("hour_label"))

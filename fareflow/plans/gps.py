@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fareflow.functions.filters import mask_rejected_trips, trip_within_bounds, wellformed_line
 from fareflow.functions.geo import coords_in_range, haversine_km, nonzero_coords, trip_speed
 from fareflow.functions.text import parse_decimal, split_fields
 from fareflow.functions.time import SPACE_SECONDS_PATTERN, duration_minutes, hour_of_day, parse_timestamp
@@ -68,7 +69,7 @@ def longest_trip_ties(gps_trips: DataFrame, max_km: float = 50.0, min_minutes: f
     repeated rows all appear; a NULL vendor gives nothing.
     """
     kept = _located(gps_trips).where(
-        (F.col("max_distance_km") < max_km) & (F.col("duration_min") > min_minutes)
+        trip_within_bounds("max_distance_km", "duration_min", (None, max_km), (min_minutes, None))
     )
     return rows_at_group_max(kept, ["vendor_id"], "max_distance_km")
 
@@ -80,10 +81,7 @@ def longest_trip_ranked(gps_trips: DataFrame, max_km: float = 50.0, max_minutes:
     distances the longer duration wins. Vendor ascending, NULL first.
     """
     kept = _located(gps_trips).where(
-        (F.col("max_distance_km") > 0)
-        & (F.col("max_distance_km") < max_km)
-        & (F.col("duration_min") > 0)
-        & (F.col("duration_min") < max_minutes)
+        trip_within_bounds("max_distance_km", "duration_min", (0.0, max_km), (0.0, max_minutes))
     )
     best = group_argmax(kept, ["vendor_id"], ["max_distance_km", "duration_min"])
     return best.orderBy(F.col("vendor_id").asc_nulls_first())
@@ -102,19 +100,17 @@ def validated_trip_pairs(
     f = F.col("f")
     split = spread_small_input(lines.select("value")).select(split_fields(F.col("value")).alias("f"))
     parsed = split.select(
-        F.size(f).alias("n"),
+        "f",
         F.get(f, 0).try_cast("int").alias("vendor_id"),
         F.get(f, 1).alias("t1"),
         F.get(f, 2).alias("t2"),
         *[parse_decimal(F.get(f, i)).alias(c) for i, c in zip((5, 6, 9, 10), ("lon1", "lat1", "lon2", "lat2"))],
     )
     shaped = (
-        (F.col("n") >= 11)
+        wellformed_line("f", 11, (1, 2))
         & nonzero_coords("lon1", "lat1", "lon2", "lat2")
         & coords_in_range("lon1", "lat1")
         & coords_in_range("lon2", "lat2")
-        & F.col("t1").contains(" ")
-        & F.col("t2").contains(" ")
     )
     kept = rows_where(parsed, shaped, [F.col(c) for c in ("vendor_id", "t1", "t2", "lon1", "lat1", "lon2", "lat2")])
     start = parse_timestamp("t1", (SPACE_SECONDS_PATTERN,))
@@ -122,18 +118,14 @@ def validated_trip_pairs(
     km = haversine_km("lon1", "lat1", "lon2", "lat2")
     minutes = duration_minutes(start, end)
     with_trip = kept.select("vendor_id", start.alias("s"), end.alias("e"), km.alias("km"), minutes.alias("mins"))
-    rejected = (
-        F.col("s").isNull()
-        | F.col("e").isNull()
-        | (F.col("km") > max_km)
-        | (F.col("mins") < min_minutes)
-        | (F.try_divide(F.col("km"), F.col("mins")) > max_km_per_min)
-    )
-    return with_trip.select(
-        "vendor_id",
-        F.when(rejected, 0.0).otherwise(F.col("km")).alias("max_distance_km"),
-        F.when(rejected, 0.0).otherwise(F.col("mins")).alias("duration_min"),
+    plausible = (
+        F.col("s").isNotNull()
+        & F.col("e").isNotNull()
+        & trip_within_bounds("km", "mins", (None, max_km), (min_minutes, None), closed=True)
+        & ~(F.try_divide(F.col("km"), F.col("mins")) > max_km_per_min)
     )
+    km_out, mins_out = mask_rejected_trips("km", "mins", plausible)
+    return with_trip.select("vendor_id", km_out.alias("max_distance_km"), mins_out.alias("duration_min"))
 
 
 def longest_trip_validated(lines: DataFrame, **limits: float) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fareflow.functions.filters import endpoints_match, exclude_labels
 from fareflow.functions.money import money_sum
 from fareflow.functions.time import hour_of_day
 from fareflow.operators.joins import (
@@ -45,7 +46,7 @@ def intra_borough_trips(trips: DataFrame, zones: DataFrame, exclude: tuple[str,
     first; placeholder boroughs are left out. Trips within one zone count."""
     joined = origin_destination_join(trips, zones, attributes={"Borough": "borough"})
     kept = joined.where(
-        (F.col("pickup_borough") == F.col("dropoff_borough")) & ~F.col("pickup_borough").isin(*exclude)
+        endpoints_match("pickup_borough", "dropoff_borough") & exclude_labels("pickup_borough", exclude)
     )
     return (
         kept.groupBy(F.col("pickup_borough").alias("borough"))
@@ -89,7 +90,7 @@ def zone_pair_flows(trips: DataFrame, zones: DataFrame, exclude: tuple[str, ...]
     """
     joined = origin_destination_join(trips, zones, attributes={"Borough": "borough", "Zone": "zone"})
     kept = joined.where(
-        (F.col("pickup_zone") != F.col("dropoff_zone")) & ~F.col("pickup_borough").isin(*exclude)
+        endpoints_match("pickup_zone", "dropoff_zone", same=False) & exclude_labels("pickup_borough", exclude)
     )
     return (
         kept.groupBy("pickup_zone", "dropoff_zone")

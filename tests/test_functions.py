@@ -63,3 +63,39 @@ def test_money_sum_is_exact_in_cents(spark):
     df = spark.createDataFrame([(0.1,)] * 10 + [(-0.3,), (None,)], "x double")
     assert str(df.agg(money_sum("x")).first()[0]) == "0.70"
     assert spark.createDataFrame([(None,)], "x double").agg(money_sum("x")).first()[0] is None
+
+
+def test_named_predicates(spark):
+    from fareflow.functions.filters import (
+        drop_header_lines,
+        endpoints_match,
+        exclude_labels,
+        mask_rejected_trips,
+        trip_within_bounds,
+        wellformed_line,
+    )
+    from fareflow.functions.text import parse_double, split_fields
+
+    df = spark.createDataFrame(
+        [("a b,x,y", "Queens", "Queens", 50.0, 10.0), ("h", None, "Queens", 49.9, 10.0), ("a,b", "N/A", "Bronx", None, 5.0)],
+        "line string, p string, d string, km double, mins double",
+    )
+    got = df.select(
+        wellformed_line(split_fields("line"), 3, (0,)).alias("w"),
+        exclude_labels("p", ["Unknown", "N/A"]).alias("x"),
+        endpoints_match("p", "d").alias("same"),
+        endpoints_match("p", "d", same=False).alias("diff"),
+        trip_within_bounds("km", "mins", (None, 50.0), (10.0, None), closed=True).alias("closed"),
+        trip_within_bounds("km", "mins", (None, 50.0), (10.0, None)).alias("open"),
+        *mask_rejected_trips("km", "mins", F.col("km") < 50),
+        parse_double(F.lit("NaN")).alias("nan"),
+    ).collect()
+    assert [r.w for r in got] == [True, False, False]
+    assert [r.x for r in got] == [True, False, False]
+    assert [(r.same, r.diff) for r in got] == [(True, False), (False, False), (False, True)]
+    assert [r.closed for r in got] == [True, True, False]
+    assert [r.open for r in got] == [False, False, False]
+    assert [tuple(r)[6:8] for r in got] == [(0.0, 0.0), (49.9, 10.0), (0.0, 0.0)]
+    assert math.isnan(got[0].nan)
+    lines = spark.createDataFrame([("H",), ("x",), ("H",)], "value string")
+    assert drop_header_lines(lines, "H").count() == 1
