@@ -31,9 +31,7 @@ def group_max(df: DataFrame, keys: Sequence[Column | str], col: Column | str, na
     return df.groupBy(*keys).agg(F.max(col).alias(name))
 
 
-def group_argmax(
-    df: DataFrame, keys: Sequence[Column | str], order: Sequence[str], payload: Sequence[str] = ()
-) -> DataFrame:
+def group_argmax(df: DataFrame, keys: Sequence[str], order: Sequence[str], payload: Sequence[str] = ()) -> DataFrame:
     """Per key, the values of the row that is largest by ``order``.
 
     ``order`` compares lexicographically (the first column, then the next to
@@ -41,9 +39,8 @@ def group_argmax(
     struct: a partial aggregate, one candidate per group and task.
     """
     best = F.max(F.struct(*[F.col(c) for c in (*order, *payload)])).alias("__best")
-    names = [c if isinstance(c, str) else None for c in keys]
     out = df.groupBy(*keys).agg(best)
-    return out.select(*[n for n in names if n], *[F.col(f"__best.{c}").alias(c) for c in (*order, *payload)])
+    return out.select(*keys, *[F.col(f"__best.{c}").alias(c) for c in (*order, *payload)])
 
 
 def group_count_avg(df: DataFrame, keys: Sequence[Column | str], col: str, count_name: str, avg_name: str) -> DataFrame:
