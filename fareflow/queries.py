@@ -337,21 +337,21 @@ def _yellow_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_zone_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
     ckpt, out = _stream_folders(spark, "stream_hourly_zone_pickups")
-    runner.run_complete(jobs.hourly_zone_pickups(_yellow_stream(spark, data_dir)), ckpt, out).awaitTermination()
-    return spark.read.parquet(out)
+    runner.run_updates(jobs.hourly_zone_pickups(_yellow_stream(spark, data_dir)), ckpt, out).awaitTermination()
+    return runner.read_latest(spark, out, ["window_start", "location_id"])
 
 
 def stream_borough_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     ckpt, out = _stream_folders(spark, "stream_borough_revenue")
     zones_df = _t(spark, data_dir).taxi_zones()
-    runner.run_complete(jobs.borough_revenue(_yellow_stream(spark, data_dir), zones_df), ckpt, out).awaitTermination()
-    return spark.read.parquet(out)
+    runner.run_updates(jobs.borough_revenue(_yellow_stream(spark, data_dir), zones_df), ckpt, out).awaitTermination()
+    return runner.read_latest(spark, out, ["borough"])
 
 
 def stream_night_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     ckpt, out = _stream_folders(spark, "stream_night_trips")
-    runner.run_complete(jobs.night_trips(_yellow_stream(spark, data_dir)), ckpt, out).awaitTermination()
-    return spark.read.parquet(out)
+    runner.run_updates(jobs.night_trips(_yellow_stream(spark, data_dir)), ckpt, out).awaitTermination()
+    return runner.read_latest(spark, out, ["vendor_id"])
 
 
 def stream_dedup_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -364,8 +364,8 @@ def stream_sliding_borough_demand(spark: SparkSession, data_dir: str) -> DataFra
     ckpt, out = _stream_folders(spark, "stream_sliding_borough_demand")
     zones_df = _t(spark, data_dir).taxi_zones()
     result = jobs.sliding_borough_demand(_yellow_stream(spark, data_dir), zones_df)
-    runner.run_complete(result, ckpt, out).awaitTermination()
-    return spark.read.parquet(out)
+    runner.run_updates(result, ckpt, out).awaitTermination()
+    return runner.read_latest(spark, out, ["window_start", "borough"])
 
 
 def stream_zone_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

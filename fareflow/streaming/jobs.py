@@ -11,7 +11,7 @@ watermark bounds it by measuring what a given delay would drop.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareflow.functions.money import money_sum
@@ -26,12 +26,46 @@ PICKUP = "tpep_pickup_datetime"
 SESSION_GAP = "1799999999 microseconds"
 
 
-def hourly_zone_pickups(trips: DataFrame) -> DataFrame:
+EVENT = "__event_time"
+
+
+def event_instant(ts: Column) -> Column:
+    """A wall-clock ``TIMESTAMP_NTZ`` read as a UTC instant (``TIMESTAMP``),
+    independent of the session time zone; watermarks need an instant."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_micros(((ts - epoch).cast("decimal(24,6)") * 1_000_000).cast("bigint"))
+
+
+def wall_clock(instant: Column) -> Column:
+    """Inverse of ``event_instant``: the UTC instant as a wall-clock time."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return epoch + F.make_dt_interval(secs=(F.unix_micros(instant) / F.lit(1_000_000)).cast("decimal(18,6)"))
+
+
+def _windowed(trips: DataFrame, duration: str, slide: str | None, late_limit: str | None):
+    """The stream and its event-time window column.
+
+    Without ``late_limit`` every row counts however late it arrives, and the
+    window is taken on the wall-clock pickup. With it (e.g. ``"72 hours"``)
+    the stream gets a watermark: rows later than the limit are dropped and
+    window state older than the watermark is released, so state stays
+    bounded. The window is then taken on the event instant and its start
+    converted back to wall-clock time.
+    """
+    trips = trips.where(F.col(PICKUP).isNotNull())
+    if not late_limit:
+        w = F.window(PICKUP, duration, slide) if slide else F.window(PICKUP, duration)
+        return trips, w.start
+    trips = trips.withColumn(EVENT, event_instant(F.col(PICKUP))).withWatermark(EVENT, late_limit)
+    w = F.window(EVENT, duration, slide) if slide else F.window(EVENT, duration)
+    return trips, wall_clock(w.start)
+
+
+def hourly_zone_pickups(trips: DataFrame, late_limit: str | None = None) -> DataFrame:
     """Pickups per pickup zone in tumbling one-hour event-time windows."""
-    return (
-        trips.where(F.col(PICKUP).isNotNull())
-        .groupBy(F.window(PICKUP, "1 hour").start.alias("window_start"), F.col("PULocationID").alias("location_id"))
-        .agg(F.count(F.lit(1)).alias("pickups"))
+    trips, start = _windowed(trips, "1 hour", None, late_limit)
+    return trips.groupBy(start.alias("window_start"), F.col("PULocationID").alias("location_id")).agg(
+        F.count(F.lit(1)).alias("pickups")
     )
 
 
@@ -54,19 +88,23 @@ def night_trips(trips: DataFrame, start: int = 23, end: int = 7) -> DataFrame:
     )
 
 
-def distinct_trips(trips: DataFrame) -> DataFrame:
+def distinct_trips(trips: DataFrame, late_limit: str | None = None) -> DataFrame:
     """Each distinct row once, however far apart its repeats arrive; values
-    are emitted as they arrived."""
+    are emitted as they arrived. With ``late_limit`` only repeats within that
+    event-time distance are recognised, which bounds the state."""
+    if late_limit:
+        columns = trips.columns
+        marked = trips.withColumn(EVENT, event_instant(F.col(PICKUP))).withWatermark(EVENT, late_limit)
+        return marked.dropDuplicatesWithinWatermark(columns).select(*columns)
     return trips.dropDuplicates()
 
 
-def sliding_borough_demand(trips: DataFrame, zones: DataFrame) -> DataFrame:
+def sliding_borough_demand(trips: DataFrame, zones: DataFrame, late_limit: str | None = None) -> DataFrame:
     """Pickups per borough in one-hour windows sliding every 15 minutes."""
     side = bounded_broadcast(zones.select(F.col("LocationID").alias("__k"), F.col("Borough").alias("borough")))
-    joined = trips.where(F.col(PICKUP).isNotNull()).join(side, trips["PULocationID"] == side["__k"])
-    return joined.groupBy(
-        F.window(PICKUP, "60 minutes", "15 minutes").start.alias("window_start"), "borough"
-    ).agg(F.count(F.lit(1)).alias("pickups"))
+    trips, start = _windowed(trips, "60 minutes", "15 minutes", late_limit)
+    joined = trips.join(side, trips["PULocationID"] == side["__k"])
+    return joined.groupBy(start.alias("window_start"), "borough").agg(F.count(F.lit(1)).alias("pickups"))
 
 
 def zone_sessions(trips: DataFrame) -> DataFrame:

@@ -87,3 +87,39 @@ def test_line_ingest_is_exactly_once_on_restart(spark, scratch):
     handler(batch, 0)
     assert ingest.read_ingested(spark, table, GPS_LINES).count() == 2
     assert spark.read.parquet(quarantine).count() == 2
+
+
+def test_update_log_resumes_after_stop(spark, data_root, scratch):
+    trips = TripTables(spark, os.path.join(data_root, "odd")).yellow_trips()
+    landing, ckpt, out = (os.path.join(scratch, p) for p in ("landing", "ckpt", "out"))
+    first, second = trips.randomSplit([0.5, 0.5], seed=5)
+    for part in (first, second):
+        land(part, landing, 2)
+        runner.run_updates(jobs.night_trips(yellow_trip_stream(spark, landing, 1)), ckpt, out).awaitTermination()
+    got = sorted((tuple(r) for r in runner.read_latest(spark, out, ["vendor_id"]).collect()), key=_null_first)
+    want = sorted((tuple(r) for r in night_trips_by_vendor(trips).collect()), key=_null_first)
+    assert got == want
+
+
+def test_bounded_dedup_forgets_repeats_beyond_the_limit(spark, scratch):
+    base = dt.datetime(2024, 3, 1, 12, 0, 0)
+    early = yellow_rows(spark, [dict(tpep_pickup_datetime=base)])
+    later = yellow_rows(spark, [dict(tpep_pickup_datetime=base + dt.timedelta(days=10)), dict(tpep_pickup_datetime=base + dt.timedelta(hours=1))])
+    landing, ckpt, out = (os.path.join(scratch, p) for p in ("landing", "ckpt", "out"))
+    for part in (early, early, later):
+        part.coalesce(1).write.mode("append").parquet(landing)
+    runner.run_append(jobs.distinct_trips(yellow_trip_stream(spark, landing, 1), late_limit="1 hour"), ckpt, out).awaitTermination()
+    assert spark.read.parquet(out).count() == 3
+
+
+def test_bounded_windows_match_exact_windows_without_late_rows(spark, data_root, scratch):
+    trips = TripTables(spark, os.path.join(data_root, "sf0.001")).yellow_trips()
+    in_order = trips.where(F.year("tpep_pickup_datetime") == 2024).orderBy("tpep_pickup_datetime")
+    landing = os.path.join(scratch, "landing")
+    in_order.coalesce(1).write.parquet(landing)
+    outs = {}
+    for label, limit in (("exact", None), ("bounded", "1000 days")):
+        ckpt, out = os.path.join(scratch, f"ckpt_{label}"), os.path.join(scratch, f"out_{label}")
+        runner.run_updates(jobs.hourly_zone_pickups(yellow_trip_stream(spark, landing), late_limit=limit), ckpt, out).awaitTermination()
+        outs[label] = sorted(tuple(r) for r in runner.read_latest(spark, out, ["window_start", "location_id"]).where("location_id is not null").collect())
+    assert outs["exact"] == outs["bounded"] and outs["exact"]
