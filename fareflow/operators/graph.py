@@ -3,10 +3,10 @@
 The graph is given as weighted edges; every iteration is a join of the
 current node values with the edges and an aggregate by node, so the work is
 spread by node like any other join. The edge table is materialised once in
-the checkpoint folder, node values are cached per iteration, and lineage is
-cut every few iterations, so neither the plan nor recovery after a lost
-executor grows with the number of iterations. The driver only ever sees a
-couple of scalars per iteration (the convergence check).
+the checkpoint folder, partitioned by source node, and the node values are
+checkpointed every few iterations, so neither the plan nor recovery after a
+lost executor grows with the number of iterations. The driver only ever sees
+a couple of scalars per checkpoint (the convergence check).
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareflow.operators.joins import DEFAULT_BROADCAST_ROWS
 from fareflow.storage import cut_lineage
 
 # Cut lineage every this many iterations.
@@ -46,7 +45,7 @@ def pagerank(
     links = cut_lineage(
         edges.join(out_w, "src")
         .select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("p"))
-        .repartition("dst")
+        .repartition("src")
     )
     nodes = cut_lineage(
         links.select(F.col("src").alias("node")).union(links.select(F.col("dst").alias("node"))).distinct()
@@ -54,19 +53,17 @@ def pagerank(
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"))
-    # The rank vector has n rows; it is broadcast only when n is within bound,
-    # which makes an iteration a single stage over links partitioned by dst.
-    small = n <= DEFAULT_BROADCAST_ROWS
     teleport = (1.0 - damping) / n
 
+    # Links stay partitioned by source: each iteration moves only the rank
+    # vector to them and the per-destination sums away from them.
     def step(x: DataFrame) -> DataFrame:
-        xs = x.select(F.col("node").alias("src"), "x")
         passed = (
-            links.join(F.broadcast(xs) if small else xs, "src")
+            links.join(x.select(F.col("node").alias("src"), "x"), "src")
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("x") * F.col("p")).alias("passed"))
         )
-        return nodes.join(F.broadcast(passed) if small else passed, "node", "left").select(
+        return nodes.join(passed, "node", "left").select(
             "node", (F.lit(teleport) + damping * F.coalesce("passed", F.lit(0.0))).alias("x")
         )
 

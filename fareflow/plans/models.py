@@ -192,8 +192,8 @@ def zone_demand_forecast(trips: DataFrame, zones: DataFrame, weeks: int = 4, hor
     with no pickups in those weeks has no row: its forecast is zero.
     """
     joined = pickup_zone_join(trips, zones).where(F.col(PICKUP).isNotNull())
-    main_year = joined.groupBy(F.year(PICKUP).alias("y")).count().orderBy(F.col("count").desc(), "y").first()["y"]
-    end = joined.where(F.year(PICKUP) == main_year).agg(F.max(PICKUP)).first()[0]
+    per_year = joined.groupBy(F.year(PICKUP).alias("y")).agg(F.count(F.lit(1)).alias("n"), F.max(PICKUP).alias("last"))
+    end = per_year.orderBy(F.col("n").desc(), "y").first()["last"]
     end_hour = F.date_trunc("hour", F.lit(end).cast("timestamp_ntz"))
     start = end_hour - F.make_dt_interval(days=F.lit(7 * weeks))
     recent = joined.where((F.col(PICKUP) > start) & (F.col(PICKUP) <= F.lit(end).cast("timestamp_ntz")))
