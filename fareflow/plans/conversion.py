@@ -225,3 +225,18 @@ NIGHT_TRIPS_BY_VENDOR_CSV_SQL = f"""
 SELECT VendorID AS vendor_id, count(*) AS night_trips FROM {_YT} t
 WHERE hour(tpep_pickup_datetime) >= 23 OR hour(tpep_pickup_datetime) < 7 GROUP BY 1
 """
+
+MONTHLY_TRIP_STATS_CSV_SQL = f"""
+WITH s AS (
+  SELECT CASE WHEN contains(value, '"') THEN regexp_extract_all(value, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1)
+              ELSE string_split(value, ',') END AS p
+  FROM yellow_trip_lines WHERE value <> '{YELLOW_LINES.header}'
+), q AS (
+  SELECT list_transform(p, lambda x: CASE WHEN regexp_full_match(x, '".*"') THEN replace(x[2:-2], '""', '"') ELSE x END) AS u
+  FROM s
+), t AS (
+  SELECT TRY_CAST(u[5] AS DOUBLE) AS d, TRY_CAST(u[2] AS TIMESTAMP) AS ts FROM q
+)
+SELECT CAST(month(ts) AS INTEGER) AS month, count(*) AS total_trips, avg(d) AS avg_distance
+FROM t WHERE isfinite(d) AND d > 0 AND ts IS NOT NULL GROUP BY 1 ORDER BY 1
+"""

@@ -73,6 +73,7 @@ CASES = {
     "intra_borough_trips_csv": conversion.INTRA_BOROUGH_TRIPS_CSV_SQL,
     "zone_pair_flows_csv": conversion.ZONE_PAIR_FLOWS_CSV_SQL,
     "night_trips_by_vendor_csv": conversion.NIGHT_TRIPS_BY_VENDOR_CSV_SQL,
+    "monthly_trip_stats_csv": conversion.MONTHLY_TRIP_STATS_CSV_SQL,
     "approx_heavy_zone_pairs": approx.APPROX_HEAVY_ZONE_PAIRS_EXACT_SQL,
 }
 
