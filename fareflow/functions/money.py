@@ -25,8 +25,18 @@ def money(c: Column | str) -> Column:
 
 
 def cents(c: Column | str) -> Column:
-    """An amount in whole cents (``bigint``), rounded half away from zero."""
-    return F.round(F.round(as_col(c), 2) * 100).cast("bigint")
+    """An amount in whole cents (``bigint``), rounded half away from zero.
+
+    ``rint(x * 100)`` is exact unless ``x * 100`` sits near half a cent,
+    where the binary product can fall on either side of the tie; only those
+    values take Spark's decimal rounding of the amount as written, which
+    agrees with a cast to ``decimal(18,2)``.
+    """
+    x = as_col(c)
+    scaled = x * 100
+    nearest = F.rint(scaled)
+    exact_tie = F.round(F.round(x, 2) * 100)
+    return F.when(F.abs(scaled - nearest) < 0.49, nearest).otherwise(exact_tie).cast("bigint")
 
 
 def from_cents(c: Column | str) -> Column:

@@ -99,3 +99,16 @@ def test_named_predicates(spark):
     assert math.isnan(got[0].nan)
     lines = spark.createDataFrame([("H",), ("x",), ("H",)], "value string")
     assert drop_header_lines(lines, "H").count() == 1
+
+
+def test_cents_agree_with_decimal_cast(spark):
+    import random
+
+    from fareflow.functions.money import cents
+
+    rng = random.Random(7)
+    values = [round(rng.uniform(-5000, 5000), rng.choice([0, 1, 2, 3, 4, 6])) for _ in range(50_000)]
+    values += [k / 1000 for k in range(-3000, 3000)] + [1.005, 2.675, -1.005, 0.125, 123456789.015, -0.0, 0.005, None]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    by_cast = (F.col("x").cast("decimal(18,2)") * 100).cast("bigint")
+    assert df.where(~by_cast.eqNullSafe(cents("x"))).count() == 0

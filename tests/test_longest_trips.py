@@ -63,3 +63,18 @@ def test_validated_masks_rejected_trips(spark):
 def test_validated_survives_short_and_empty_fields(spark):
     lines = spark.createDataFrame([("1,2015-01-01 00:00:00",), ("",), ("1,2015-01-01 00:00:00,2015-01-01 00:20:00,1,1,,40.7,1,N,-73.9,40.8",)], "value string")
     assert longest_trip_validated(lines).collect() == []
+
+
+def test_report_line_rounds_half_away_from_zero(spark):
+    from fareflow.plans.gps import report_line
+
+    df = spark.createDataFrame(
+        [(2, 47.8138, 1200.0), (1, 2.675, 10.05), (None, 0.125, 0.25), (7, 1.004999, 99.94)],
+        "vendor_id int, max_distance_km double, duration_min double",
+    )
+    assert [r.line for r in df.select(report_line().alias("line")).collect()] == [
+        "2,47.81,1200.0",
+        "1,2.68,10.1",
+        ",0.13,0.3",
+        "7,1.00,99.9",
+    ]
