@@ -9,7 +9,7 @@ first and joins the small result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareflow.functions.filters import endpoints_match, exclude_labels
@@ -24,6 +24,7 @@ from fareflow.operators.joins import (
 )
 from fareflow.operators.ranking import top_k_per_group
 from fareflow.schemas import PLACEHOLDER_BOROUGHS, YELLOW_TRIP_COLUMNS
+from fareflow.sources.views import sql_over_views
 from fareflow.plans._sql import money_sql
 
 
@@ -68,13 +69,6 @@ ORDER BY total_trips DESC, borough
 """
 
 
-def sql_over_views(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:
-    """Run SQL over DataFrames registered as temporary views by name."""
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(query)
-
-
 def intra_borough_trips_sql(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """``intra_borough_trips`` written in SQL over named views. The zone view
     carries the broadcast decision made after its size check."""
@@ -82,8 +76,11 @@ def intra_borough_trips_sql(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return sql_over_views(spark, INTRA_BOROUGH_TRIPS_SPARK_SQL, trips=trips, zones=bounded_broadcast(zones))
 
 
-def zone_pair_flows(trips: DataFrame, zones: DataFrame, exclude: tuple[str, ...] = PLACEHOLDER_BOROUGHS) -> DataFrame:
-    """Trips per directed pair of different zone names, busiest first.
+def zone_pair_flows(
+    trips: DataFrame, zones: DataFrame, exclude: tuple[str, ...] = PLACEHOLDER_BOROUGHS, top: int | None = None
+) -> DataFrame:
+    """Trips per directed pair of different zone names, busiest first
+    (only the ``top`` busiest when given).
 
     Grouped by name, so ids sharing a name merge; placeholder boroughs are
     excluded on the pickup side only.
@@ -92,16 +89,17 @@ def zone_pair_flows(trips: DataFrame, zones: DataFrame, exclude: tuple[str, ...]
     kept = joined.where(
         endpoints_match("pickup_zone", "dropoff_zone", same=False) & exclude_labels("pickup_borough", exclude)
     )
-    return (
+    flows = (
         kept.groupBy("pickup_zone", "dropoff_zone")
         .agg(F.count(F.lit(1)).alias("total_trips"))
         .orderBy(F.col("total_trips").desc(), "pickup_zone", "dropoff_zone")
     )
+    return flows.limit(top) if top is not None else flows
 
 
 def top_zone_pairs(trips: DataFrame, zones: DataFrame, n: int = 4) -> DataFrame:
     """The ``n`` busiest directed pairs of different zone names."""
-    return zone_pair_flows(trips, zones).limit(n)
+    return zone_pair_flows(trips, zones, top=n)
 
 
 # Charge columns summed by ``borough_revenue``, with their output names.
@@ -117,11 +115,14 @@ REVENUE_PARTS = {
 }
 
 
-def borough_revenue(trips: DataFrame, zones: DataFrame) -> DataFrame:
+def borough_revenue(trips: DataFrame, zones: DataFrame, exclude: tuple[str, ...] = ()) -> DataFrame:
     """Revenue per pickup borough split into charge categories, exact to the
     cent; highest recorded total first. ``total_revenue`` is the recorded
-    ``total_amount``, not the sum of the parts."""
+    ``total_amount``, not the sum of the parts. Boroughs in ``exclude`` (for
+    example the placeholders) are left out."""
     joined = pickup_zone_join(trips, zones)
+    if exclude:
+        joined = joined.where(exclude_labels("borough", exclude))
     return (
         joined.groupBy("borough")
         .agg(*[money_sum(c).alias(name) for name, c in REVENUE_PARTS.items()])

@@ -10,6 +10,7 @@ from fareflow.sources.files import (
     text_sink,
 )
 from fareflow.sources.tables import TripTables
+from fareflow.sources.views import sql_over_views
 
 __all__ = [
     "TripTables",
@@ -18,6 +19,7 @@ __all__ = [
     "csv_sink",
     "parquet_scan",
     "parquet_sink",
+    "sql_over_views",
     "text_scan",
     "text_sink",
 ]
