@@ -15,20 +15,40 @@ from pyspark.sql import types as T
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Each distinct row once, values exactly as they were.
 
-    Spark normalises floating-point grouping keys (``-0.0`` becomes ``0.0``),
-    so the float columns are carried through ``first`` rather than taken from
-    the grouping key: a refund's ``-0.0`` stays ``-0.0``.
+    Spark normalises floating-point grouping keys (``-0.0`` becomes
+    ``0.0``), so a refund's ``-0.0`` would come out as ``0.0``. One extra
+    key, a bit mask of the float columns that hold ``-0.0``, keeps such rows
+    apart and lets the sign be restored after the grouping. The sign test
+    (the value's text starts with ``-``) runs only on values equal to zero.
     """
     floats = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
     if not floats:
         return df.distinct()
+    if len(floats) > 63:
+        return _distinct_rows_carrying_floats(df, floats)
+    mask = F.lit(0).cast("bigint")
+    for i, c in enumerate(floats):
+        negative_zero = (F.col(c) == 0) & F.col(c).cast("string").startswith("-")
+        mask = mask + F.when(negative_zero, F.lit(1 << i)).otherwise(F.lit(0)).cast("bigint")
+    grouped = df.withColumn("__negative_zero", mask).distinct()
+    restored = [
+        F.when(F.col("__negative_zero").bitwiseAND(F.lit(1 << floats.index(c))) != 0, F.lit(-0.0).cast(df.schema[c].dataType))
+        .otherwise(F.col(c))
+        .alias(c)
+        if c in floats
+        else F.col(c)
+        for c in df.columns
+    ]
+    return grouped.select(*restored)
+
+
+def _distinct_rows_carrying_floats(df: DataFrame, floats: list[str]) -> DataFrame:
+    """``distinct_rows`` for very wide tables: the float values ride along
+    the grouping through ``first``."""
     keys = [F.col(c).alias(f"__k{i}") for i, c in enumerate(df.columns)]
     grouped = df.groupBy(*keys).agg(*[F.first(c).alias(f"__v{c}") for c in floats])
     return grouped.select(
-        *[
-            (F.col(f"__v{c}") if c in floats else F.col(f"__k{i}")).alias(c)
-            for i, c in enumerate(df.columns)
-        ]
+        *[(F.col(f"__v{c}") if c in floats else F.col(f"__k{i}")).alias(c) for i, c in enumerate(df.columns)]
     )
 
 

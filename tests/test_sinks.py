@@ -94,3 +94,20 @@ def test_quarantine_writes_clean_and_rejected_rows(spark, data_root, scratch):
     assert c.columns == trips.columns
     assert c.count() + r.count() == trips.count()
     assert r.where(F.col("reason") == "valid").count() == 0
+
+
+def test_dedup_keeps_the_sign_of_zero_like_duckdb(spark, data_root):
+    import math
+
+    from tests.compare import duckdb_rows
+
+    data = os.path.join(data_root, "sf0.01")
+    trips = TripTables(spark, data).yellow_trips()
+    floats = [f.name for f in trips.schema.fields if f.dataType.typeName() == "double"]
+    got = deduplicate_trips(trips).select(*floats).collect()
+    negative = {c: sum(1 for r in got if r[c] == 0 and math.copysign(1.0, r[c]) < 0) for c in floats}
+    _, want = duckdb_rows(
+        data, "SELECT " + ", ".join(f"count(*) FILTER (WHERE {c} = 0 AND signbit({c}))" for c in floats) + " FROM (SELECT DISTINCT * FROM yellow_trips)"
+    )
+    assert [negative[c] for c in floats] == list(want[0])
+    assert sum(negative.values()) > 0
