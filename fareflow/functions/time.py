@@ -76,3 +76,20 @@ def hour_in_range(ts: Column | str, start: int = 23, end: int = 7) -> Column:
 def positive_and_dated(measure: Column | str, ts: Column | str) -> Column:
     """Measure above zero and timestamp present."""
     return (as_col(measure) > 0) & as_col(ts).isNotNull()
+
+
+def ntz_literal(value) -> Column:
+    """A Python wall-clock ``datetime`` as a ``TIMESTAMP_NTZ`` literal.
+
+    Built from its text, so no time zone is involved (a plain ``lit`` of a
+    ``datetime`` is an instant, and casting it shifts it by the session
+    zone's offset).
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
+def hour_start(ts: Column | str) -> Column:
+    """The whole hour at or before a wall-clock time, still ``TIMESTAMP_NTZ``
+    (``date_trunc`` would return a zone-dependent ``TIMESTAMP``)."""
+    ts = as_col(ts)
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))

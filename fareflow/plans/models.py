@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareflow.functions.geo import coords_in_range, haversine_km, nonzero_coords
-from fareflow.functions.time import duration_minutes
+from fareflow.functions.time import duration_minutes, hour_start, ntz_literal
 from fareflow.plans.zones import pickup_zone_join
 
 PICKUP, DROPOFF = "tpep_pickup_datetime", "tpep_dropoff_datetime"
@@ -194,9 +194,9 @@ def zone_demand_forecast(trips: DataFrame, zones: DataFrame, weeks: int = 4, hor
     joined = pickup_zone_join(trips, zones).where(F.col(PICKUP).isNotNull())
     per_year = joined.groupBy(F.year(PICKUP).alias("y")).agg(F.count(F.lit(1)).alias("n"), F.max(PICKUP).alias("last"))
     end = per_year.orderBy(F.col("n").desc(), "y").first()["last"]
-    end_hour = F.date_trunc("hour", F.lit(end).cast("timestamp_ntz"))
+    end_hour = hour_start(ntz_literal(end))
     start = end_hour - F.make_dt_interval(days=F.lit(7 * weeks))
-    recent = joined.where((F.col(PICKUP) > start) & (F.col(PICKUP) <= F.lit(end).cast("timestamp_ntz")))
+    recent = joined.where((F.col(PICKUP) > start) & (F.col(PICKUP) <= ntz_literal(end)))
     profile = recent.groupBy(
         "borough", F.weekday(PICKUP).alias("weekday"), F.hour(PICKUP).alias("hour")
     ).agg((F.count(F.lit(1)) / F.lit(float(weeks))).alias("expected_pickups"))

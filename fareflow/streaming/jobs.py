@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareflow.functions.money import money_sum
-from fareflow.functions.time import hour_in_range
+from fareflow.functions.time import hour_in_range, ntz_literal
 from fareflow.operators.joins import bounded_broadcast
 
 PICKUP = "tpep_pickup_datetime"
@@ -138,7 +138,7 @@ def late_trip_counts(batch: DataFrame, watermark_before, delay_seconds: int) ->
         return batch.limit(0).select(
             F.window(PICKUP, "1 hour").start.alias("window_start"), F.lit(0).cast("bigint").alias("late_trips")
         )
-    cutoff = F.lit(watermark_before).cast("timestamp_ntz") - F.make_dt_interval(secs=F.lit(delay_seconds))
+    cutoff = ntz_literal(watermark_before) - F.make_dt_interval(secs=F.lit(delay_seconds))
     late = batch.where(F.col(PICKUP) < cutoff)
     return late.groupBy(F.window(PICKUP, "1 hour").start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("late_trips")

@@ -112,3 +112,29 @@ def test_cents_agree_with_decimal_cast(spark):
     df = spark.createDataFrame([(v,) for v in values], "x double")
     by_cast = (F.col("x").cast("decimal(18,2)") * 100).cast("bigint")
     assert df.where(~by_cast.eqNullSafe(cents("x"))).count() == 0
+
+
+def test_ntz_literal_ignores_session_zone(spark):
+    import datetime as dt
+
+    from fareflow.functions.time import ntz_literal
+
+    value = dt.datetime(2024, 3, 10, 2, 30, 0)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert spark.range(1).select(ntz_literal(value)).first()[0] == value
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_hour_start_keeps_wall_clock(spark):
+    import datetime as dt
+
+    from fareflow.functions.time import hour_start, ntz_literal
+
+    value = dt.datetime(2024, 3, 10, 2, 45, 12)
+    got = spark.range(1).select(hour_start(ntz_literal(value)).alias("h"))
+    assert got.schema["h"].dataType.typeName() == "timestamp_ntz"
+    assert got.first().h == dt.datetime(2024, 3, 10, 2, 0, 0)
