@@ -147,7 +147,7 @@ def _duckdb_parse_sql(table: str, fields, ts_regex: str, empty_ts_ok: bool) -> s
     width = len(fields)
     return f"""
 WITH s AS (
-  SELECT value, CASE WHEN contains(value, '"') THEN regexp_extract_all(value, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1)
+  SELECT value, CASE WHEN contains(value, '"') THEN regexp_extract_all(',' || value, ',("(?:[^"]|"")*"|[^,]*)', 1)
                      ELSE string_split(value, ',') END AS p
   FROM {table}
 ), q AS (
@@ -193,7 +193,7 @@ GPS_LINES_TO_PARQUET_SQL = f"SELECT {_GPS_COLS} FROM ({GPS_LINES_PARSED_SQL}) WH
 
 ZONE_LINES_TO_PARQUET_SQL = """
 WITH s AS (
-  SELECT regexp_extract_all(value, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1) AS p FROM zone_lines
+  SELECT regexp_extract_all(',' || value, ',("(?:[^"]|"")*"|[^,]*)', 1) AS p FROM zone_lines
 ), q AS (
   SELECT p, list_transform(p, lambda x: CASE WHEN regexp_full_match(x, '".*"') THEN replace(x[2:-2], '""', '"') ELSE x END) AS u FROM s
 )
@@ -228,7 +228,7 @@ WHERE hour(tpep_pickup_datetime) >= 23 OR hour(tpep_pickup_datetime) < 7 GROUP B
 
 MONTHLY_TRIP_STATS_CSV_SQL = f"""
 WITH s AS (
-  SELECT CASE WHEN contains(value, '"') THEN regexp_extract_all(value, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1)
+  SELECT CASE WHEN contains(value, '"') THEN regexp_extract_all(',' || value, ',("(?:[^"]|"")*"|[^,]*)', 1)
               ELSE string_split(value, ',') END AS p
   FROM yellow_trip_lines WHERE value <> '{YELLOW_LINES.header}'
 ), q AS (

@@ -31,9 +31,11 @@ from fareflow.schemas import (
     ZONE_FIELDS,
 )
 
-# One CSV field at the start of the line or after a comma: either a quoted
-# string (inner quotes doubled) or a run of characters other than commas.
-CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# A comma and the CSV field after it: either a quoted string (inner quotes
+# doubled) or a run of characters other than commas. Matched against the line
+# with a comma put in front, every match consumes its comma, so empty fields
+# (including leading ones) are never skipped.
+CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 
 # Line classes, in the order the checks apply.
 LINE_CLASSES = ("header", "blank", "short", "long", "bad_timestamp", "bad_number", "ok")
@@ -68,7 +70,7 @@ def split_csv_line(line: Column) -> Column:
     quoted lines pay for matching fields with a regular expression, which is
     linear in the line length.
     """
-    return F.when(line.contains('"'), F.regexp_extract_all(line, F.lit(CSV_FIELD), 1)).otherwise(
+    return F.when(line.contains('"'), F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD), 1)).otherwise(
         F.split(line, ",", -1)
     )
 
