@@ -93,3 +93,20 @@ def test_sampled_revenue_estimate_is_close(spark):
         row = est[borough]
         assert row.sampled_trips > 500
         assert abs(row.estimated_revenue - exact[zone_id]) <= 5 * row.standard_error
+
+
+def test_distance_quantiles_within_rank_bounds(spark, data_root):
+    d = os.path.join(data_root, "sf0.01")
+    got = {r.borough: r for r in q.approx_trip_distance_quantiles(spark, d).collect()}
+    _, lists = duckdb_rows(
+        d,
+        "SELECT z.Borough, list(trip_distance ORDER BY trip_distance) FROM yellow_trips t "
+        "JOIN taxi_zones z ON t.PULocationID = z.LocationID WHERE trip_distance IS NOT NULL GROUP BY 1",
+    )
+    assert set(got) == {b for b, _ in lists}
+    for borough, values in lists:
+        n = len(values)
+        for qv, name in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            value = getattr(got[borough], name)
+            ranks = [i + 1 for i, v in enumerate(values) if v == value]
+            assert ranks and min(abs(r - math.ceil(qv * n)) for r in ranks) <= 0.01 * n, (borough, name)

@@ -66,3 +66,25 @@ def test_yellow_lines_round_trip(spark):
 
 def test_gps_lines_round_trip(spark):
     check(spark, GPS_TRIP_FIELDS, GPS_TRIP_HEADER, gps_lines_to_table, iso_t=False, millis=False, seed=2)
+
+
+def test_zone_lines_round_trip(spark):
+    from fareflow.plans.conversion import zone_lines_to_table
+
+    names = ["Harbor", "Mill Yard, North", 'The "Point"', "Épinette", "Old Quay ", "", "A/B, C/D", ","]
+    rng = random.Random(3)
+    zones = []
+    for i in range(1, 121):
+        borough = rng.choice(["Northgate", "Fairhaven", "Unknown", "N/A"])
+        zone = rng.choice(names)
+        service = rng.choice(["Core Zone", "Airports", None])
+        zones.append((i, borough, zone, service))
+
+    def quote(v):
+        return "" if v is None else '"' + v.replace('"', '""') + '"'
+
+    lines = ['"LocationID","Borough","Zone","service_zone"'] + [
+        ",".join([str(i), quote(b), quote(z), quote(s)]) for i, b, z, s in zones
+    ] + [""]
+    got = sorted(tuple(r) for r in zone_lines_to_table(spark.createDataFrame([(x,) for x in lines], "value string")).collect())
+    assert got == sorted(zones)
