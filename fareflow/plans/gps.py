@@ -54,12 +54,22 @@ def gps_trip_metrics(gps_trips: DataFrame) -> DataFrame:
     ).withColumn("speed_km_per_min", trip_speed("distance_km", "duration_min"))
 
 
-def _located(gps_trips: DataFrame) -> DataFrame:
-    return gps_trips.where(nonzero_coords(*GPS_COORDS)).select(
+def _located_within(
+    gps_trips: DataFrame,
+    km_range: tuple[float | None, float | None],
+    minutes_range: tuple[float | None, float | None],
+) -> DataFrame:
+    """Located trips (four non-zero coordinates) with their vendor, distance
+    and duration, kept when both lie in the open ranges. The bounds test is
+    a generator over computed columns, so each trip's distance is computed
+    once rather than once per comparison."""
+    measured = gps_trips.where(nonzero_coords(*GPS_COORDS)).select(
         F.col("VendorID").alias("vendor_id"),
         trip_km().alias("max_distance_km"),
         trip_minutes().alias("duration_min"),
     )
+    inside = trip_within_bounds("max_distance_km", "duration_min", km_range, minutes_range)
+    return rows_where(measured, inside, [F.col("vendor_id"), F.col("max_distance_km"), F.col("duration_min")])
 
 
 def longest_trip_ties(gps_trips: DataFrame, max_km: float = 50.0, min_minutes: float = 10.0) -> DataFrame:
@@ -68,9 +78,7 @@ def longest_trip_ties(gps_trips: DataFrame, max_km: float = 50.0, min_minutes: f
     Keeps km < ``max_km`` and minutes > ``min_minutes``; tied trips and
     repeated rows all appear; a NULL vendor gives nothing.
     """
-    kept = _located(gps_trips).where(
-        trip_within_bounds("max_distance_km", "duration_min", (None, max_km), (min_minutes, None))
-    )
+    kept = _located_within(gps_trips, (None, max_km), (min_minutes, None))
     return rows_at_group_max(kept, ["vendor_id"], "max_distance_km")
 
 
@@ -80,9 +88,7 @@ def longest_trip_ranked(gps_trips: DataFrame, max_km: float = 50.0, max_minutes:
     Keeps 0 < km < ``max_km`` and 0 < minutes < ``max_minutes``; among equal
     distances the longer duration wins. Vendor ascending, NULL first.
     """
-    kept = _located(gps_trips).where(
-        trip_within_bounds("max_distance_km", "duration_min", (0.0, max_km), (0.0, max_minutes))
-    )
+    kept = _located_within(gps_trips, (0.0, max_km), (0.0, max_minutes))
     best = group_argmax(kept, ["vendor_id"], ["max_distance_km", "duration_min"])
     return best.orderBy(F.col("vendor_id").asc_nulls_first())
 
@@ -178,16 +184,15 @@ def gps_trip_bound_violations(gps_trips: DataFrame) -> DataFrame:
 def gps_hourly_speed(gps_trips: DataFrame, min_minutes: float = 1.0, max_minutes: float = 180.0) -> DataFrame:
     """Mean speed in km/h by pickup hour over plausible trips: located,
     in-range coordinates and a duration within [min_minutes, max_minutes]."""
-    mins = trip_minutes()
-    kept = gps_trips.where(
+    located = gps_trips.where(
         nonzero_coords(*GPS_COORDS)
         & coords_in_range("pickup_longitude", "pickup_latitude")
         & coords_in_range("dropoff_longitude", "dropoff_latitude")
-        & mins.between(min_minutes, max_minutes)
-    )
-    return kept.groupBy(hour_of_day("tpep_pickup_datetime").alias("hour_of_day")).agg(
+    ).select(hour_of_day("tpep_pickup_datetime").alias("hour_of_day"), trip_km().alias("km"), trip_minutes().alias("mins"))
+    kept = rows_where(located, F.col("mins").between(min_minutes, max_minutes), [F.col(c) for c in ("hour_of_day", "km", "mins")])
+    return kept.groupBy("hour_of_day").agg(
         F.count(F.lit(1)).alias("trips"),
-        F.avg(trip_km() / (mins / 60.0)).alias("avg_speed_kmh"),
+        F.avg(F.col("km") / (F.col("mins") / 60.0)).alias("avg_speed_kmh"),
     )
 
 
