@@ -110,7 +110,13 @@ def sliding_borough_demand(trips: DataFrame, zones: DataFrame, late_limit: str |
 def zone_sessions(trips: DataFrame) -> DataFrame:
     """Activity sessions per pickup zone: bursts of pickups separated by
     gaps of at least 30 minutes; a session ends 30 minutes after its last
-    pickup."""
+    pickup.
+
+    Sessions are merged per zone, so within one micro-batch all rows of a
+    zone meet in one task; a hot zone (an airport with a tenth of all
+    pickups) therefore costs a tenth of the batch in one task. Size the
+    batches with ``maxFilesPerTrigger`` so that share stays small.
+    """
     kept = trips.where(F.col(PICKUP).isNotNull() & F.col("PULocationID").isNotNull())
     return kept.groupBy(
         F.col("PULocationID").alias("location_id"), F.session_window(PICKUP, SESSION_GAP).alias("s")
