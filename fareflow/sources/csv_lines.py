@@ -109,6 +109,45 @@ def with_fields(lines: DataFrame, width: int) -> DataFrame:
     )
 
 
+# Field shapes for the whole-line fast path; each accepts only text that the
+# per-field checks also accept (the integer widths keep values in range).
+_FAST_FIELD = {
+    "int": r"[+-]?\d{1,9}",
+    "bigint": r"[+-]?\d{1,18}",
+    "double": r"[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?",
+    "string": r'[^,"]*',
+}
+
+
+def _fast_ok(layout: LineLayout, empty_timestamp_ok: bool) -> Column:
+    """Whether an unquoted line is well-formed, tested with one anchored
+    regular expression plus a real-date check of its time fields.
+
+    It accepts a subset of the lines the per-field rules accept, so a line
+    it accepts is ``ok``; every other line goes through the per-field
+    classification. Most lines of a feed take this path.
+    """
+    parts = []
+    for _, kind in layout.fields:
+        if kind == "timestamp_ntz":
+            shape = "|".join(p.strip("^$") for p in layout.timestamp_patterns)
+            parts.append(f"(?:{shape})?" if empty_timestamp_ok else f"(?:{shape})")
+        elif kind == "string":
+            parts.append(_FAST_FIELD[kind])
+        else:
+            parts.append(f"(?:{_FAST_FIELD[kind]})?")
+    ok = F.col("value").rlike("^" + ",".join(parts) + "$")
+    for i, (_, kind) in enumerate(layout.fields):
+        if kind == "timestamp_ntz":
+            real = _raw_field(i).try_cast("timestamp_ntz").isNotNull()
+            ok = ok & ((_raw_field(i) == "") | real if empty_timestamp_ok else real)
+    return ok
+
+
+def _raw_field(i: int) -> Column:
+    return F.get(F.col("_fields"), i)
+
+
 def line_class(layout: LineLayout, empty_timestamp_ok: bool = False) -> Column:
     """Class of a line (see ``LINE_CLASSES``) by its first defect.
 
@@ -134,7 +173,8 @@ def line_class(layout: LineLayout, empty_timestamp_ok: bool = False) -> Column:
         elif kind != "string":
             num_ok = num_ok & ((r == "") | _valid(t, kind, layout.timestamp_patterns))
     return (
-        F.when(value == layout.header, "header")
+        F.when(_fast_ok(layout, empty_timestamp_ok), "ok")
+        .when(value == layout.header, "header")
         .when(value.rlike(r"^\s*$"), "blank")
         .when(n < layout.width, "short")
         .when(n > layout.width, "long")
