@@ -66,3 +66,20 @@ def test_zone_lines_keep_quoted_commas_and_blanks(spark):
     assert [r.LocationID for r in rows] == [1, 7, 8]
     assert rows[1].Zone == "Mill Yard, North"
     assert rows[2].Zone == "Old Quay " and rows[2].service_zone is None
+
+
+def test_fast_path_edges(spark):
+    values = [
+        GOOD.replace("2024-01-01T08:45:20.000", "2024-02-30T08:45:20.000"),
+        GOOD.replace("2,2024", "9999999999,2024", 1),
+        GOOD.replace("2024-01-01T08:45:20.000", ""),
+        GOOD.replace(",195,", ",-195,"),
+        GOOD.replace("17.18", "1.5e3"),
+    ]
+    classes = {r.line_class: r.line_count for r in yellow_line_triage(lines(spark, values)).collect()}
+    assert classes["bad_timestamp"] == 2 and classes["bad_number"] == 1 and classes["ok"] == 2, classes
+    kept = yellow_lines_to_table(lines(spark, values)).collect()
+    assert len(kept) == 3
+    assert sorted(str(r.tpep_pickup_datetime) for r in kept)[0] == "2024-01-01 08:45:20"
+    assert any(r.tpep_pickup_datetime is None for r in kept)
+    assert any(r.fare_amount == 1500.0 for r in kept) and any(r.PULocationID == -195 for r in kept)
