@@ -1,0 +1 @@
+"""The session fixture of the parent folder serves these tests too."""
