@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import unicodedata
 from functools import lru_cache
 
@@ -33,16 +34,14 @@ def _byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
 
 
-class RunEncoder(dict):
-    """Maps a white-space run to its ids as little-endian unsigned 32-bit
-    numbers; computes and keeps what is missing."""
+class RunEncoder:
+    """The ids of texts as little-endian unsigned 32-bit numbers."""
 
     def __init__(self, path: str):
         import regex
         import tiktoken
         from tokenizers import Tokenizer
 
-        super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
@@ -50,45 +49,52 @@ class RunEncoder(dict):
             spec = json.load(file)
         split = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.pieces = regex.compile(split).findall
-        alphabet, suffix = _byte_alphabet(), spec["model"]["end_of_word_suffix"]
-        ranks = {}
-        for token, rank in spec["model"]["vocab"].items():
-            ended = token.endswith(suffix)
+        alphabet, suffix, vocab = _byte_alphabet(), spec["model"]["end_of_word_suffix"], spec["model"]["vocab"]
+        ranks, self.ends_word = {}, np.zeros(max(vocab.values()) + 1, bool)
+        for token, rank in vocab.items():
+            self.ends_word[rank] = ended = token.endswith(suffix)
             ranks[bytes(alphabet[c] for c in token.removesuffix(suffix)) + (_END.encode() if ended else b"")] = rank
         self.words = tiktoken.Encoding(
             "words", pat_str=f"[^{_END}]*{_END}", mergeable_ranks=ranks, special_tokens={}
         ).encode_ordinary
+        # Ids by run: those met since the last change of generation, and before.
+        self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
-    def __missing__(self, run: str) -> bytes:
-        ids = self.older.get(run)
-        if ids is None:
-            ids = np.array(self.encode(run), dtype="<u4").tobytes()
-        if len(self) >= CACHED_RUNS:
-            self.older = dict(self)
-            self.clear()
-        self[run] = ids
-        return ids
-
-    def encode(self, run: str) -> list[int]:
-        if max(run) > _LATIN or _END in run:
-            return self.tokenizer.encode(run, add_special_tokens=False).ids
-        text = run if run.isascii() else unicodedata.normalize("NFC", run)
-        text = text.lower()
-        marked = text + _END if text.isalpha() else "".join([p + _END for p in self.pieces(text)])
-        return self.words(marked)
-
-    def text_ids(self, text: str | None) -> bytes:
-        """The ids of a whole text (null and empty: none)."""
-        if not text:
-            return b""
+    def learn(self, runs: set[str]) -> None:
+        """Adds the ids of new runs, all in one call where that is possible."""
+        if len(self.known) >= CACHED_RUNS:
+            self.older, self.known = self.known, {}
+        marked, owners, words = [], [], []
+        for run in runs:
+            if run in self.older:
+                self.known[run] = self.older[run]
+            elif _END in run or max(run) > _LATIN:
+                ids = self.tokenizer.encode(run, add_special_tokens=False).ids
+                self.known[run] = np.array(ids, "<u4").tobytes()
+            else:
+                text = (run if run.isascii() else unicodedata.normalize("NFC", run)).lower()
+                pieces = [text] if text.isalpha() else self.pieces(text)
+                marked += pieces
+                owners.append(run)
+                words.append(len(pieces))
+        if owners:
+            ids = np.array(self.words(_END.join(marked) + _END) if marked else [], "<u4")
+            ends = np.append(0, np.flatnonzero(self.ends_word[ids]) + 1)[np.cumsum([0, *words])] * 4
+            data = ids.tobytes()
+            self.known.update(zip(owners, [data[a:b] for a, b in zip(ends.tolist(), ends[1:].tolist())]))
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of whole texts (null and empty: none)."""
         # Only ASCII white space splits here; other kinds stay inside a run,
         # where the tokenizer's own pattern deals with them.
-        runs = text.translate(_SPACES).split(" ")
-        return b"".join([self[r] for r in runs if r])
+        split = [_WHITE.split(t) if t else [] for t in texts]
+        self.learn({run for runs in split for run in runs}.difference(self.known, [""]))
+        known = self.known
+        return [b"".join([known[run] for run in runs if run]) for runs in split]
 
 
-_SPACES = {ord(c): " " for c in "\t\n\v\f\r"}
+_WHITE = re.compile("[ \t\n\v\f\r]+")
 
 
 @lru_cache(maxsize=2)

@@ -26,7 +26,7 @@ def tokenizer(path):
 
 def check(path, text):
     whole = tokenizer(path)
-    assert np.frombuffer(encoder(path).text_ids(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(encoder(path).encode(["a b", text])[1], "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
 def test_odd_texts(path):
