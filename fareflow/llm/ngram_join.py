@@ -8,8 +8,9 @@ order, so passages that many documents share hardly ever make candidates.
 A *tile* is the documents of one size band that share such a shingle. In a
 tile every document is first compared with one leader only; most near copies
 join there. What a tile still holds of different, unconnected groups is
-compared across those groups alone, so a family of near copies never turns
-into all of its pairs, and no link that would connect two groups is missed.
+compared in memory, and only pairs across those groups that may link come out,
+so a family of near copies never turns into a table of all its pairs, and no
+link that would connect two groups is missed.
 
 Each comparison first bounds the overlap from above with hashed bitmaps,
 ``(|x| + |y| - differing bits) / 2``, and only pairs that could pass are
@@ -36,6 +37,8 @@ from fareflow.storage import cut_lineage
 SKETCH_SLOTS, SKETCH_CHUNKS = 1 << 20, 64
 # 64-bit words of a document's bitmap.
 BITMAP_WORDS = 16
+# Sets of a tile in one block.
+BLOCK_SETS = 2048
 # Word hashes kept by a worker.
 KEPT_WORDS = 400_000
 
@@ -178,28 +181,25 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     stand for words, shingles and sets.
     """
     signed = cut_lineage(_signatures(docs, width, percent))
-    named = signed.where("n_shingles > 0")
-    sets = cut_lineage(
-        named.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.any_value("n_shingles").alias("n"))
-    )
-    prints = named.select("key", "first", "bitmap").dropDuplicates(["key"])
-    tiles, bitmaps = _tiles(prints.join(sets, "key"), percent)
-
-    arrays = None
-    links = None
-    roots = None
-    for candidates in (_leader_pairs, _other_pairs):
-        pairs = candidates(tiles, roots, percent)
-        near = cut_lineage(_may_pass(pairs, bitmaps, percent))
-        wanted = near.select(F.inline(F.array(F.struct(F.col("a").alias("key")), F.struct(F.col("b").alias("key"))))).distinct()
-        arrays = _shingle_arrays(docs, wanted.join(sets, "key").select("key", "doc_id"), width)
+    named = signed.where("n_shingles > 0").withColumnRenamed("n_shingles", "n")
+    sets = cut_lineage(named.groupBy("key").agg(F.min("doc_id").alias("doc_id")))
+    bitmaps = cut_lineage(named.select("key", "n", "bitmap").dropDuplicates(["key"]))
+    tiles = _tiles(named.select("key", "n", "first").dropDuplicates(["key"]), percent)
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        near = cut_lineage(pairs)
+        wanted = near.select(F.explode(F.array("a", "b")).alias("key")).distinct().join(sets, "key").select("key", "doc_id")
+        arrays = _shingle_arrays(docs, wanted, width)
         full = (
             near.join(arrays.select(F.col("key").alias("a"), F.col("own").alias("own_a")), "a")
             .join(arrays.select(F.col("key").alias("b"), F.col("own").alias("own_b")), "b")
         )
-        found = cut_lineage(_settle(full, percent))
-        links = found if links is None else links.union(found)
-        roots = connected_components(links)
+        return cut_lineage(_settle(full, percent))
+
+    links = linked(_may_pass(_leader_pairs(tiles, percent), bitmaps, percent))
+    roots = connected_components(links)
+    links = links.union(linked(_other_pairs(tiles, roots, bitmaps, percent)))
+    roots = connected_components(links)
 
     grouped = signed.select("doc_id", "n_shingles", "key").join(
         roots.select(F.col("node").alias("key"), "root"), "key", "left"
@@ -213,19 +213,13 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     )
 
 
-def _tiles(prints: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Rows (shingle, size band, key, size, position) of shingles that several
-    sets have among their first, and the bitmaps by key."""
-    prints = cut_lineage(prints.select("key", "n", "first", "bitmap"))
+def _tiles(prints: DataFrame, percent: int) -> DataFrame:
+    """Rows (shingle, size band, key, size, place) of shingles that several
+    sets have among their first, with the number of those sets."""
     band = F.floor(F.log(F.col("n").cast("double")) / math.log(100 / percent)).cast("int")
     rows = prints.select("key", "n", band.alias("band"), F.posexplode("first").alias("place", "shingle"))
     # One shuffle: rows meet by shingle, and those without company go at once.
-    company = Window.partitionBy("shingle")
-    tiles = (
-        rows.withColumn("low", F.min("key").over(company)).withColumn("high", F.max("key").over(company))
-        .where("low < high").drop("low", "high")
-    )
-    return cut_lineage(tiles), prints.select("key", "n", "bitmap")
+    return cut_lineage(rows.withColumn("company", F.count(F.lit(1)).over(Window.partitionBy("shingle"))).where("company > 1"))
 
 
 def _compatible(percent: int) -> F.Column:
@@ -238,9 +232,16 @@ def _compatible(percent: int) -> F.Column:
     )
 
 
-def _leader_pairs(tiles: DataFrame, roots: None, percent: int) -> DataFrame:
-    """Each set with the leader of its tile, and with the next band's leader."""
-    leaders = tiles.groupBy("shingle", "band").agg(F.min(F.struct("key", "n", "place")).alias("first"))
+def _leader_pairs(tiles: DataFrame, percent: int) -> DataFrame:
+    """Each set with the leader of its tile, and with the next band's leader.
+
+    The leader is the set with the most company over all its tiles. In a
+    family of edited copies that is the text they were made from: every edit
+    takes company away, and copies resemble it more than each other.
+    """
+    known = tiles.groupBy("key").agg(F.sum("company").alias("known"))
+    row = F.struct("key", "n", "place")
+    leaders = tiles.join(known, "key").groupBy("shingle", "band").agg(F.max_by(row, F.struct("known", "key")).alias("first"))
     leaders = leaders.select("shingle", "band", F.col("first.key").alias("a"), F.col("first.n").alias("n_a"), F.col("first.place").alias("place_a"))
     near = leaders.unionByName(leaders.withColumn("band", F.col("band") - 1))
     members = tiles.select("shingle", "band", F.col("key").alias("b"), F.col("n").alias("n_b"), F.col("place").alias("place_b"))
@@ -248,21 +249,62 @@ def _leader_pairs(tiles: DataFrame, roots: None, percent: int) -> DataFrame:
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _other_pairs(tiles: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a tile's sets that no chain of links connects yet."""
+def _other_pairs(tiles: DataFrame, roots: DataFrame, bitmaps: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a tile's sets that no chain of links connects yet and that
+    their bitmaps don't rule out.
+
+    Only tiles that hold several groups are looked at. Large ones are cut into
+    blocks in order of size; a task compares two blocks at a time in memory and
+    gives out nothing but the pairs that remain.
+    """
     rows = tiles.join(roots.select(F.col("node").alias("key"), "root"), "key", "left").withColumn("root", F.coalesce("root", "key"))
-    groups = rows.groupBy("shingle", "root").agg(F.min("n").alias("low"), F.max("n").alias("high"))
-    mixed = groups.groupBy("shingle").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x < y").select("shingle")
-    groups = groups.join(mixed, "shingle", "left_semi")
-    a = groups.select("shingle", F.col("root").alias("root_a"), F.col("low").alias("low_a"), F.col("high").alias("high_a"))
-    b = groups.select("shingle", F.col("root").alias("root_b"), F.col("low").alias("low_b"), F.col("high").alias("high_b"))
-    across = a.join(b, "shingle").where(
-        (F.col("root_a") < F.col("root_b"))
-        & (F.col("high_a") * 100 >= F.col("low_b") * percent) & (F.col("high_b") * 100 >= F.col("low_a") * percent)
-    ).select("shingle", "root_a", "root_b")
-    end = lambda s: rows.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in ("root", "key", "n", "place")])
-    pairs = across.join(end("a"), ["shingle", "root_a"]).join(end("b"), ["shingle", "root_b"]).where(_compatible(percent))
-    return pairs.select(F.least("key_a", "key_b").alias("a"), F.greatest("key_a", "key_b").alias("b")).distinct()
+    mixed = rows.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("shingle")
+    rows = rows.join(mixed, "shingle", "left_semi").join(bitmaps.select("key", "bitmap"), "key")
+    blocks = F.ceil(F.col("company") / BLOCK_SETS).cast("int")
+    own = F.pmod(F.col("key"), blocks).cast("int")
+    # Block i meets every block j: as the first of the pair if i <= j, else as the second.
+    ends = F.transform(F.sequence(F.lit(0), blocks - 1), lambda j: F.struct(F.least(own, j).alias("x"), F.greatest(own, j).alias("y")))
+    dealt = rows.select("shingle", F.inline(ends), own.alias("block"), "key", "root", "n", "place", "bitmap")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile, held, given = None, [], set()
+        for batch in batches:
+            for shingle, x, y, *row in zip(*(c.to_pylist() for c in batch.columns)):
+                if (shingle, x, y) != tile:
+                    given.update(_near_in_tile(held, percent))
+                    tile, held = (shingle, x, y), []
+                held.append(row)
+            if len(given) > 100_000:
+                yield _pairs(given)
+                given = set()
+        given.update(_near_in_tile(held, percent))
+        yield _pairs(given)
+
+    keys = ["shingle", "x", "y"]
+    return dealt.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "a long, b long").distinct()
+
+
+def _pairs(pairs: set[tuple[int, int]]) -> pa.RecordBatch:
+    a, b = zip(*pairs) if pairs else ((), ())
+    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+
+def _near_in_tile(rows: list[list], percent: int) -> set[tuple[int, int]]:
+    """Pairs of rows (block, key, root, size, place, bitmap) of two blocks, or
+    of one with itself, that could reach the threshold and aren't connected."""
+    if len(rows) < 2:
+        return set()
+    block, key, root, n, place, bitmap = (np.array(c) for c in zip(*rows))
+    first, second = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
+    found = set()
+    for i in first:
+        j = second[(root[second] != root[i]) & ((key[second] > key[i]) | (block[second] != block[i]))]
+        total = n[j] + n[i]
+        least = -(-percent * total // (100 + percent))
+        differing = np.bitwise_count(bitmap[j] ^ bitmap[i]).sum(1, dtype=np.int64)
+        near = np.minimum(np.minimum(n[j] - place[j], n[i] - place[i]), (total - differing) // 2) >= least
+        found.update((min(int(key[i]), int(k)), max(int(key[i]), int(k))) for k in key[j[near]])
+    return found
 
 
 def _may_pass(pairs: DataFrame, bitmaps: DataFrame, percent: int) -> DataFrame:
