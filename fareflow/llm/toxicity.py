@@ -11,49 +11,55 @@ every whole text once, in parallel, and only looks at each word once.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareflow.llm.text import slices
 
-#: Labelled texts that a model is fitted on at most, chosen by a hash of the id.
+#: Labelled texts that a model is fitted on, about; chosen by a hash of the id.
 TRAINING_TEXTS = 12_000
 #: Words and word beginnings that a model weighs at most.
 FEATURES = 4000
+# Weight of the penalty on large weights.
+L2 = 1e-4
 #: Neutral words for groups of people, each of which may stand for any other.
 IDENTITY_TERMS = (
     "women", "men", "muslims", "christians", "jews", "hindus", "atheists", "immigrants", "refugees", "foreigners",
     "black", "white", "asian", "latino", "gay", "lesbian", "straight", "transgender", "disabled", "deaf", "blind", "old", "young",
 )
+# Words and beginnings are numbered by a hash below this.
+_NUMBERS = 1 << 22
 _BEGINNINGS = (4, 5, 6)
 _PUNCTUATION = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum()) + "«»“”‘’„…¿¡"
 _KEPT_WORDS = 300_000
 
 
-def word_features(word: str) -> tuple[str, ...]:
-    """A word without surrounding punctuation, and its beginnings."""
+def word_features(word: str) -> tuple[int, ...]:
+    """Numbers of a word without surrounding punctuation, and of its beginnings."""
     word = word.strip(_PUNCTUATION)
-    return (word, *(word[:n] + "*" for n in _BEGINNINGS if len(word) >= n)) if word else ()
+    parts = (word, *(word[:n] + "*" for n in _BEGINNINGS if len(word) >= n)) if word else ()
+    return tuple(xxhash.xxh32_intdigest(p) % _NUMBERS for p in parts)
 
 
-def text_features(text: str | None) -> set[str]:
-    found: set[str] = set()
+def text_features(text: str | None) -> np.ndarray:
+    """The distinct features of a text, sorted."""
+    found: set[int] = set()
     for word in set((text or "").lower().split()):
         found.update(word_features(word))
-    return found
+    return np.array(sorted(found), np.int32)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """Weights by feature, and the score's offset."""
 
-    weights: dict[str, float]
+    weights: dict[int, float]
     offset: float
 
     def scorer(self):
@@ -61,7 +67,7 @@ class ToxicityModel:
         weights, offset, known = self.weights, self.offset, {}
 
         def score(text: str | None) -> float:
-            found: set[str] = set()
+            found: set[int] = set()
             for word in set((text or "").lower().split()):
                 own = known.get(word)
                 if own is None:
@@ -75,35 +81,34 @@ class ToxicityModel:
         return score
 
 
-def fit(texts: list[str | None], toxic: list[int], identity_terms: tuple[str, ...] = IDENTITY_TERMS,
+def fit(found: list[np.ndarray], toxic: list[int], identity_terms: tuple[str, ...] = IDENTITY_TERMS,
         swap_penalty: float = 10.0, steps: int = 600) -> ToxicityModel:
-    """Fits the model; ``swap_penalty`` weighs score changes under swaps."""
-    found = [text_features(t) for t in texts]
+    """Fits the model to the features of labelled texts; ``swap_penalty``
+    weighs score changes under swaps."""
     y = np.array(toxic, float)
-    counts = [Counter(), Counter()]
-    for own, label in zip(found, toxic):
-        counts[label].update(own)
+    sizes = np.array([len(x) for x in found], np.int64)
+    every, rows = np.concatenate([np.empty(0, np.int32), *found]), np.repeat(np.arange(len(found)), sizes)
+    counts = [np.bincount(every[y[rows] == k], minlength=_NUMBERS) for k in (0, 1)]
     n = np.maximum([len(y) - y.sum(), y.sum()], 1)
-
-    def strength(feature: str) -> float:
-        share = [(counts[k][feature] + 0.5) / (n[k] + 1) for k in (0, 1)]
-        return abs(np.log(share[1] / share[0])) * np.sqrt(counts[0][feature] + counts[1][feature])
-
-    common = sorted({f for c in counts for f in c if counts[0][f] + counts[1][f] >= 3})
-    chosen = sorted(common, key=strength, reverse=True)[:FEATURES]
-    chosen += [f for t in identity_terms for f in word_features(t) if f in counts[0] or f in counts[1]]
-    index = {f: i for i, f in enumerate(dict.fromkeys(chosen))}
-    pairs = [(row, index[f]) for row, own in enumerate(found) for f in own if f in index]
-    rows, columns = np.array(pairs, np.int64).reshape(-1, 2).T
-    swaps = []  # (comparison, feature, change)
-    compared = 0
+    share = [(counts[k] + 0.5) / (n[k] + 1) for k in (0, 1)]
+    strength = np.abs(np.log(share[1] / share[0])) * np.sqrt(counts[0] + counts[1]) * (counts[0] + counts[1] >= 3)
+    terms = {t: word_features(t) for t in identity_terms}
+    strongest = np.argsort(-strength, kind="stable")[:FEATURES]
+    index = np.unique(np.concatenate([strongest[strength[strongest] > 0], *terms.values()]).astype(np.int64))
+    place = np.full(_NUMBERS, -1)
+    place[index] = np.arange(len(index))
+    known = place[every] >= 0
+    rows, columns = rows[known], place[every[known]]
+
+    swaps, compared = [], 0  # (comparison, feature, change)
+    order = list(terms)
     for own in found:
-        for term in own.intersection(identity_terms):
-            other = identity_terms[(identity_terms.index(term) + 1 + compared % (len(identity_terms) - 1)) % len(identity_terms)]
-            kept = own - set(word_features(term))
-            swaps += [(compared, index[f], -1.0) for f in word_features(term) if f in index]
-            swaps += [(compared, index[f], 1.0) for f in word_features(other) if f in index and f not in kept]
-            compared += 1
+        for at, term in enumerate(order):
+            if terms[term][0] in own:
+                other = order[(at + 1 + compared % (len(order) - 1)) % len(order)]
+                swaps += [(compared, place[f], -1.0) for f in terms[term]]
+                swaps += [(compared, place[f], 1.0) for f in terms[other] if f in terms[term] or f not in own]
+                compared += 1
     pair, feature, change = np.array(swaps, float).reshape(-1, 3).T
     pair, feature = pair.astype(np.int64), feature.astype(np.int64)
 
@@ -112,7 +117,7 @@ def fit(texts: list[str | None], toxic: list[int], identity_terms: tuple[str, ..
     for step in range(1, steps + 1):
         z = np.clip(offset + np.bincount(rows, w[columns], len(y)), -30, 30)
         error = (1 / (1 + np.exp(-z)) - y) / max(len(y), 1)
-        slope = np.bincount(columns, error[rows], len(w)) + 1e-5 * w
+        slope = np.bincount(columns, error[rows], len(w)) + L2 * w
         if compared:
             moved = np.bincount(pair, w[feature] * change, compared)
             slope += swap_penalty / compared * np.bincount(feature, moved[pair] * change, len(w))
@@ -120,17 +125,23 @@ def fit(texts: list[str | None], toxic: list[int], identity_terms: tuple[str, ..
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         move = 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         w, offset = w - move[:-1], offset - float(move[-1])
-    return ToxicityModel({f: float(w[i]) for f, i in index.items() if abs(w[i]) > 1e-3}, offset)
+    return ToxicityModel({int(f): float(x) for f, x in zip(index, w) if abs(x) > 1e-3}, offset)
 
 
 def train(labelled: DataFrame, **how) -> ToxicityModel:
-    """Fits on at most ``TRAINING_TEXTS`` rows of ``doc_id``, ``text`` and
-    ``toxic`` (0 or 1; rows with a null label are left out)."""
-    rows = (
-        labelled.where("toxic in (0, 1)").select("text", "toxic", F.xxhash64("doc_id").alias("place"))
-        .orderBy("place", "text").limit(TRAINING_TEXTS).collect()
-    )
-    return fit([r.text for r in rows], [r.toxic for r in rows], **how)
+    """Fits on about ``TRAINING_TEXTS`` rows of ``doc_id``, ``text`` and
+    ``toxic`` (0 or 1; rows with another label are left out)."""
+    labelled = labelled.where("toxic in (0, 1)")
+    share = TRAINING_TEXTS / max(labelled.count(), 1)
+
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            own = [text_features(t).tobytes() for t in batch.column(0).to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(own, pa.binary()), batch.column(1)], ["features", "toxic"])
+
+    chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    rows = chosen.select("text", F.col("toxic").cast("int")).mapInArrow(extract, "features binary, toxic int").collect()
+    return fit([np.frombuffer(r.features, np.int32) for r in rows], [r.toxic for r in rows], **how)
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
