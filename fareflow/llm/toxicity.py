@@ -34,7 +34,7 @@ IDENTITY_TERMS = (
     "black", "white", "asian", "latino", "gay", "lesbian", "straight", "transgender", "disabled", "deaf", "blind", "old", "young",
 )
 # Words and beginnings are numbered by a hash below this.
-_NUMBERS = 1 << 22
+_NUMBERS = 1 << 21
 _BEGINNINGS = (4, 5, 6)
 _PUNCTUATION = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum()) + "«»“”‘’„…¿¡"
 _KEPT_WORDS = 300_000
@@ -86,19 +86,19 @@ def fit(found: list[np.ndarray], toxic: list[int], identity_terms: tuple[str, ..
     """Fits the model to the features of labelled texts; ``swap_penalty``
     weighs score changes under swaps."""
     y = np.array(toxic, float)
-    sizes = np.array([len(x) for x in found], np.int64)
-    every, rows = np.concatenate([np.empty(0, np.int32), *found]), np.repeat(np.arange(len(found)), sizes)
-    counts = [np.bincount(every[y[rows] == k], minlength=_NUMBERS) for k in (0, 1)]
+    counts = np.zeros((2, _NUMBERS), np.int32)
+    for own, label in zip(found, toxic):
+        counts[label, own] += 1
     n = np.maximum([len(y) - y.sum(), y.sum()], 1)
     share = [(counts[k] + 0.5) / (n[k] + 1) for k in (0, 1)]
     strength = np.abs(np.log(share[1] / share[0])) * np.sqrt(counts[0] + counts[1]) * (counts[0] + counts[1] >= 3)
     terms = {t: word_features(t) for t in identity_terms}
     strongest = np.argsort(-strength, kind="stable")[:FEATURES]
     index = np.unique(np.concatenate([strongest[strength[strongest] > 0], *terms.values()]).astype(np.int64))
-    place = np.full(_NUMBERS, -1)
+    place = np.full(_NUMBERS, -1, np.int32)
     place[index] = np.arange(len(index))
-    known = place[every] >= 0
-    rows, columns = rows[known], place[every[known]]
+    known = [place[own[place[own] >= 0]] for own in found]
+    rows, columns = np.repeat(np.arange(len(found)), [len(x) for x in known]), np.concatenate([np.empty(0, np.int32), *known])
 
     swaps, compared = [], 0  # (comparison, feature, change)
     order = list(terms)
