@@ -217,9 +217,10 @@ def _tiles(prints: DataFrame, percent: int) -> DataFrame:
     """Rows (shingle, size band, key, size, place) of shingles that several
     sets have among their first, with the number of those sets."""
     band = F.floor(F.log(F.col("n").cast("double")) / math.log(100 / percent)).cast("int")
-    rows = prints.select("key", "n", band.alias("band"), F.posexplode("first").alias("place", "shingle"))
+    rows = prints.select("key", F.col("n").cast("int"), F.posexplode("first").alias("place", "shingle"))
     # One shuffle: rows meet by shingle, and those without company go at once.
-    return cut_lineage(rows.withColumn("company", F.count(F.lit(1)).over(Window.partitionBy("shingle"))).where("company > 1"))
+    company = F.count(F.lit(1)).over(Window.partitionBy("shingle"))
+    return cut_lineage(rows.withColumn("company", company).where("company > 1").withColumn("band", band))
 
 
 def _compatible(percent: int) -> F.Column:

@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from fareflow.llm import tokens
 from fareflow.llm.tokens import encoder
 
 
@@ -39,3 +40,10 @@ def test_odd_texts(path):
 @given(st.text(alphabet=st.one_of(st.characters(max_codepoint=0x24F), st.characters(exclude_categories=["Cs"])), max_size=60))
 def test_any_text(path, text):
     check(path, text)
+
+
+def test_forgotten_runs_come_back(path, monkeypatch):
+    monkeypatch.setattr(tokens, "CACHED_RUNS", 3)
+    own = tokens.RunEncoder(path)
+    for text in ["a b c d", "c d e f", "a f", "a b c d e f"]:
+        assert own.encode([text]) == encoder(path).encode([text])
