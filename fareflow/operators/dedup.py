@@ -7,49 +7,41 @@ repeated a million times crosses the network once per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import add
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
-    """Each distinct row once, values exactly as they were.
+    """Each distinct row once, values as they came.
 
-    Spark normalises floating-point grouping keys (``-0.0`` becomes
-    ``0.0``), so a refund's ``-0.0`` would come out as ``0.0``. One extra
-    key, a bit mask of the float columns that hold ``-0.0``, keeps such rows
-    apart and lets the sign be restored after the grouping. The sign test
-    (the value's text starts with ``-``) runs only on values equal to zero.
+    ``-0.0`` equals ``0.0``, and Spark writes both as ``0.0`` in grouping keys.
+    So that a refund's ``-0.0`` isn't changed where no equal row holds ``0.0``,
+    the smallest sign mask of a group's rows (a bit for each float column that
+    holds ``-0.0``, 62 columns to a mask) is carried along and put back.
     """
     floats = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
     if not floats:
         return df.distinct()
-    if len(floats) > 63:
-        return _distinct_rows_carrying_floats(df, floats)
-    mask = F.lit(0).cast("bigint")
-    for i, c in enumerate(floats):
-        negative_zero = (F.col(c) == 0) & F.col(c).cast("string").startswith("-")
-        mask = mask + F.when(negative_zero, F.lit(1 << i)).otherwise(F.lit(0)).cast("bigint")
-    grouped = df.withColumn("__negative_zero", mask).distinct()
-    restored = [
-        F.when(F.col("__negative_zero").bitwiseAND(F.lit(1 << floats.index(c))) != 0, F.lit(-0.0).cast(df.schema[c].dataType))
-        .otherwise(F.col(c))
-        .alias(c)
-        if c in floats
-        else F.col(c)
-        for c in df.columns
-    ]
-    return grouped.select(*restored)
-
-
-def _distinct_rows_carrying_floats(df: DataFrame, floats: list[str]) -> DataFrame:
-    """``distinct_rows`` for very wide tables: the float values ride along
-    the grouping through ``first``."""
-    keys = [F.col(c).alias(f"__k{i}") for i, c in enumerate(df.columns)]
-    grouped = df.groupBy(*keys).agg(*[F.first(c).alias(f"__v{c}") for c in floats])
-    return grouped.select(
-        *[(F.col(f"__v{c}") if c in floats else F.col(f"__k{i}")).alias(c) for i, c in enumerate(df.columns)]
-    )
+    # The cotangent is one over the tangent: minus infinity for -0.0.
+    negative_zero = lambda c: (F.col(c) == 0) & (F.cot(F.col(c).cast("double")) < 0)
+    masks = []
+    for start in range(0, len(floats), 62):
+        bits = [F.when(negative_zero(c), F.lit(1 << i)).otherwise(F.lit(0)).cast("bigint") for i, c in enumerate(floats[start : start + 62])]
+        masks.append(F.min(reduce(add, bits)).alias(f"__mask{start // 62}"))
+    grouped = df.groupBy(*df.columns).agg(*masks)
+
+    def restored(c: str) -> Column:
+        if c not in floats:
+            return F.col(c)
+        mask, bit = divmod(floats.index(c), 62)
+        was_negative = F.col(f"__mask{mask}").bitwiseAND(F.lit(1 << bit)) != 0
+        return F.when(was_negative, F.lit(-0.0).cast(df.schema[c].dataType)).otherwise(F.col(c)).alias(c)
+
+    return grouped.select(*map(restored, df.columns))
 
 
 def row_counts(df: DataFrame) -> DataFrame:

@@ -80,33 +80,55 @@ def pagerank(
             checked = prev
             if delta < tol * total:
                 break
+    else:
+        raise RuntimeError(f"PageRank has not converged after {max_iter} iterations (damping {damping})")
     total = checked.agg(F.sum("x")).first()[0]
     return checked.select("node", (F.col("x") / F.lit(total)).alias("rank"))
 
 
-def label_propagation(edges: DataFrame, max_iter: int = 20) -> DataFrame:
-    """Communities by weighted label propagation on an undirected graph.
+def modularity_communities(edges: DataFrame) -> DataFrame:
+    """Communities of an undirected weighted graph by greedy modularity.
 
-    ``edges`` has ``src``, ``dst`` and ``weight`` (direction is ignored).
-    Every node starts with its own id as label and repeatedly adopts the
-    label with the greatest total edge weight among its neighbours (ties to
-    the smallest label) until no label changes. Returns ``node`` and
-    ``label``.
+    ``edges`` has ``src``, ``dst`` and ``weight`` (direction and self-links
+    don't matter). Every node starts alone. Two communities gain by merging
+    when the weight between them exceeds what their total weights would give
+    by chance, so a hub that links to everything draws nobody in particular.
+    In each round all pairs that are each other's best partner merge (ties: the
+    partner with the smaller id); there is one as long as any merger gains, and
+    every merger raises modularity, so the rounds end. Returns ``node``,
+    ``community`` (its smallest node) and ``modularity`` of the whole partition.
     """
-    both = edges.select("src", "dst", "weight").union(edges.select(F.col("dst"), F.col("src"), F.col("weight")))
-    adj = cut_lineage(both.where(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(F.sum("weight").alias("w")))
-    labels = cut_lineage(adj.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")))
-    for i in range(1, max_iter + 1):
-        votes = (
-            adj.join(labels.select(F.col("node").alias("dst"), "label"), "dst")
-            .groupBy(F.col("src").alias("node"), "label")
-            .agg(F.sum("w").alias("score"))
-        )
-        best = votes.groupBy("node").agg(F.max(F.struct("score", (-F.col("label")).alias("neg"))).alias("b"))
-        new = best.select("node", (-F.col("b.neg")).alias("label"))
-        new = cut_lineage(new)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).count()
-        labels = new
-        if changed == 0:
+    ends = edges.where(F.col("src") != F.col("dst")).select(
+        F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"), F.col("weight").cast("double").alias("w")
+    )
+    between = cut_lineage(ends.groupBy("a", "b").agg(F.sum("w").alias("w")))
+    sides = F.inline(F.array(F.struct("a", "b", "w"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"), "w")))
+    total = between.agg(F.sum("w")).first()[0] or 1.0
+    # Share of all link ends that lie in each community.
+    shares = cut_lineage(between.select(sides).groupBy("a").agg((F.sum("w") / (2 * total)).alias("share")))
+    members = shares.select(F.col("a").alias("node"), F.col("a").alias("community"))
+    while True:
+        other = shares.select(F.col("a").alias("b"), F.col("share").alias("share_b"))
+        gains = between.select(sides).join(shares, "a").join(other, "b").select(
+            "a", "b", (F.col("w") / total - 2 * F.col("share") * F.col("share_b")).alias("gain")
+        ).where("gain > 1e-12")
+        # Ties must be broken alike from both sides: by the pair, not the partner.
+        order = F.struct("gain", -F.least("a", "b"), -F.greatest("a", "b"))
+        best = gains.groupBy("a").agg(F.max_by("b", order).alias("b"))
+        mutual = best.join(best.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"]).where("a < b")
+        moves = cut_lineage(mutual.select(F.col("b").alias("old"), F.col("a").alias("new")))
+        if not moves.limit(1).count():
             break
-    return labels
+
+        def moved(df: DataFrame, column: str) -> DataFrame:
+            return df.join(moves, df[column] == moves["old"], "left").withColumn(column, F.coalesce("new", column)).drop("old", "new")
+
+        members = cut_lineage(moved(members, "community"))
+        shares = cut_lineage(moved(shares, "a").groupBy("a").agg(F.sum("share").alias("share")))
+        merged = moved(moved(between, "a"), "b").where("a != b")
+        between = cut_lineage(
+            merged.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.sum("w").alias("w"))
+        )
+    outside = between.agg(F.coalesce(F.sum("w"), F.lit(0.0))).first()[0]
+    chance = shares.agg(F.coalesce(F.sum(F.col("share") ** 2), F.lit(0.0))).first()[0]
+    return members.withColumn("modularity", F.lit(1 - outside / total - chance))

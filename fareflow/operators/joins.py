@@ -20,7 +20,7 @@ DEFAULT_BROADCAST_ROWS = 200_000
 # Zone attributes attached to a trip end, and the snake_case names they get.
 ZONE_ATTRIBUTES = {"Borough": "borough", "Zone": "zone", "service_zone": "service_zone"}
 
-JOIN_STRATEGIES = ("broadcast", "merge", "shuffle_hash", "shuffle_replicate_nl")
+JOIN_STRATEGIES = ("broadcast", "merge", "shuffle_hash")
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
@@ -92,11 +92,10 @@ def origin_destination_join(
 def limited_lookup_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, n: int = 50) -> DataFrame:
     """Join facts to only the first ``n`` dimension rows by key; all columns.
 
-    The limited side has at most ``n`` rows by construction, so it is always
-    broadcast.
+    The limited side is broadcast if ``n`` is within the bound for that.
     """
     first = dim.orderBy(F.col(dim_key).asc_nulls_last()).limit(n)
-    return fact.join(F.broadcast(first), fact[fact_key] == first[dim_key], "inner")
+    return fact.join(F.broadcast(first) if n <= DEFAULT_BROADCAST_ROWS else first, fact[fact_key] == first[dim_key], "inner")
 
 
 def lookup_join_with_strategy(
@@ -109,8 +108,8 @@ def lookup_join_with_strategy(
 ) -> DataFrame:
     """An inner equi-join with the caller's choice of algorithm.
 
-    ``strategy`` is one of ``broadcast``, ``merge``, ``shuffle_hash`` or
-    ``shuffle_replicate_nl``; all give the same rows. A broadcast is refused
+    ``strategy`` is ``broadcast``, ``merge`` or ``shuffle_hash``; all give the
+    same rows. A broadcast is refused
     for a dimension over ``max_broadcast_rows`` rows.
     """
     if strategy not in JOIN_STRATEGIES:

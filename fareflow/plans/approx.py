@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareflow.functions.money import money
+from fareflow.operators.joins import bounded_broadcast
 from fareflow.plans.gps import trip_minutes
 from fareflow.plans.zones import pickup_zone_join
 
@@ -69,23 +70,28 @@ def approx_heavy_zone_pairs(trips: DataFrame, share: float = 0.01) -> DataFrame:
     return pairs.where(F.col("trips") >= F.lit(share * total))
 
 
-def sampled_borough_revenue(trips: DataFrame, zones: DataFrame, fraction: float = 0.05, seed: int = 7) -> DataFrame:
-    """Revenue per pickup borough estimated from a Bernoulli sample of trips.
+def sampled_borough_revenue(
+    trips: DataFrame, zones: DataFrame, fraction: float = 0.05, seed: int = 7, certain_amount: float = 200.0, least_trips: int = 500
+) -> DataFrame:
+    """Revenue per pickup borough estimated from a random sample of trips.
 
-    Each trip is kept with probability ``fraction``; the Horvitz-Thompson
-    estimate is the sample sum over ``fraction`` and its standard error is
-    ``sqrt((1 - f) / f² · Σ y²)`` over the sampled amounts.
+    A few large totals carry much of the revenue, so a trip is drawn with a
+    probability in proportion to its amount: at least ``fraction``, and 1 from
+    ``certain_amount`` on. Zones are drawn more densely where that is needed to
+    expect ``least_trips`` of them, so small boroughs are there too, down to
+    those summed exactly. The estimate is the sum of amount over probability
+    ``p``; its standard error is the root of the sum of ``(1 - p) * (y / p)^2``.
     """
-    sample = trips.sample(withReplacement=False, fraction=fraction, seed=seed)
-    joined = pickup_zone_join(sample, zones)
-    y = money("total_amount").cast("double")
-    f = float(fraction)
-    return joined.groupBy("borough").agg(
+    per_zone = trips.groupBy(F.col("PULocationID").alias("_zone")).agg(F.count(F.lit(1)).alias("_trips"))
+    dense = bounded_broadcast(per_zone.select("_zone", (F.lit(float(least_trips)) / F.col("_trips")).alias("_density")))
+    y = F.coalesce(money("total_amount").cast("double"), F.lit(0.0))
+    p = F.least(F.lit(1.0), F.greatest(F.lit(float(fraction)), F.abs(y) / certain_amount, F.col("_density")))
+    drawn = trips.join(dense, F.col("PULocationID") == F.col("_zone")).withColumns({"_y": y, "_p": p}).where(F.rand(seed) < F.col("_p"))
+    return pickup_zone_join(drawn, zones).groupBy("borough").agg(
         F.count(F.lit(1)).alias("sampled_trips"),
-        (F.count(F.lit(1)) / f).alias("estimated_trips"),
-        (F.sum(y) / f).alias("estimated_revenue"),
-        F.sqrt(F.sum(y * y) * ((1 - f) / (f * f))).alias("standard_error"),
-        F.lit(f).alias("fraction"),
+        F.sum(1 / F.col("_p")).alias("estimated_trips"),
+        F.sum(F.col("_y") / F.col("_p")).alias("estimated_revenue"),
+        F.sqrt(F.sum((1 - F.col("_p")) * (F.col("_y") / F.col("_p")) ** 2)).alias("standard_error"),
     )
 
 

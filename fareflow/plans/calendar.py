@@ -7,7 +7,7 @@ session time zone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareflow.functions.money import money_sum
@@ -68,9 +68,8 @@ def weekday_hour_trips(trips: DataFrame) -> DataFrame:
 def month_over_month_trips(trips: DataFrame) -> DataFrame:
     """Trips per calendar month with the change from the preceding month.
 
-    The preceding month is found by joining the small monthly table to
-    itself on a month index, so a missing month gives NULL rather than the
-    nearest earlier month.
+    The row before it in the monthly table counts only if it is the month
+    before, so a missing month gives NULL rather than the nearest earlier one.
     """
     monthly = (
         trips.where(F.col(PICKUP).isNotNull())
@@ -78,9 +77,11 @@ def month_over_month_trips(trips: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("trips"))
         .withColumn("idx", F.col("year") * 12 + F.col("month"))
     )
-    prev = monthly.select((F.col("idx") + 1).alias("idx"), F.col("trips").alias("previous_trips"))
-    joined = monthly.join(prev, "idx", "left")
-    return joined.select(
+    # One row per calendar month: a single window is small whatever the feed.
+    in_order = Window.orderBy("idx")
+    adjacent = F.lag("idx").over(in_order) == F.col("idx") - 1
+    compared = monthly.withColumn("previous_trips", F.when(adjacent, F.lag("trips").over(in_order)))
+    return compared.select(
         "year",
         "month",
         "trips",

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fareflow.functions.text import parse_decimal
+from fareflow.functions.time import ISO_MILLIS_PATTERN, ISO_SECONDS_PATTERN, parse_timestamp
 from fareflow.sources.csv_lines import (
     GPS_LINES,
     GPS_LINES_STRICT,
@@ -26,7 +28,7 @@ from fareflow.sources.csv_lines import (
     malformed_lines,
     parse_lines,
     parse_zone_lines,
-    strings_by_position,
+    split_csv_line,
     well_formed_rows,
 )
 from fareflow.sources.files import csv_scan_typed, parquet_sink
@@ -110,14 +112,16 @@ def monthly_trip_stats_csv(trip_lines: DataFrame) -> DataFrame:
 
     Lines are split by header position; the distance and pickup are then
     converted, and text that does not convert is NULL. Other fields are not
-    looked at, so a line with a bad fare still counts.
+    looked at, so a line with a bad fare still counts, as does one with any
+    number of fields too many.
     """
-    text = strings_by_position(trip_lines, YELLOW_LINES)
-    distance = F.col("trip_distance").try_cast("double")
-    typed = text.select(
-        distance.alias("trip_distance"),
-        F.col("tpep_pickup_datetime").try_cast("timestamp_ntz").alias("tpep_pickup_datetime"),
-    ).where(~F.isnan("trip_distance") & (F.col("trip_distance") < float("inf")))
+    fields = split_csv_line(F.col("value"))
+    names = [name for name, _ in YELLOW_LINES.fields]
+    text = lambda name: F.regexp_replace(F.get(fields, names.index(name)), '^"|"$', "")
+    typed = trip_lines.select(
+        parse_decimal(text("trip_distance")).alias("trip_distance"),
+        parse_timestamp(text("tpep_pickup_datetime"), (ISO_MILLIS_PATTERN, ISO_SECONDS_PATTERN)).alias("tpep_pickup_datetime"),
+    )
     return calendar.monthly_trip_stats(typed)
 
 

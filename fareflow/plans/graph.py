@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareflow.operators.graph import label_propagation, pagerank
+from fareflow.operators.graph import modularity_communities, pagerank
 
 
 def zone_flow_edges(trips: DataFrame) -> DataFrame:
@@ -28,15 +28,15 @@ def zone_flow_pagerank(trips: DataFrame, damping: float = 0.85) -> DataFrame:
 
 
 def zone_communities(trips: DataFrame) -> DataFrame:
-    """Communities of zones that exchange many trips, by label propagation.
+    """Communities of zones that exchange more trips than chance would give.
 
-    Columns: ``location_id``, ``community`` (the smallest-id label the
-    community converged to) and ``community_size``.
+    Columns: ``location_id``, ``community`` (its smallest zone id),
+    ``community_size`` and ``modularity`` of the partition.
     """
-    labels = label_propagation(zone_flow_edges(trips))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("community_size"))
-    return labels.join(sizes, "label").select(
-        F.col("node").alias("location_id"), F.col("label").alias("community"), "community_size"
+    found = modularity_communities(zone_flow_edges(trips))
+    sizes = found.groupBy("community").agg(F.count(F.lit(1)).alias("community_size"))
+    return found.join(sizes, "community").select(
+        F.col("node").alias("location_id"), "community", "community_size", "modularity"
     )
 
 

@@ -183,26 +183,43 @@ def pickup_hotspot_clusters(gps_trips: DataFrame, k: int = 8, seed: int = 5) ->
     return centre_df.join(sizes, "cluster").orderBy(F.col("pickups").desc(), "cluster")
 
 
-def zone_demand_forecast(trips: DataFrame, zones: DataFrame, weeks: int = 4, horizon_days: int = 7) -> DataFrame:
+def zone_demand_forecast(trips: DataFrame, zones: DataFrame, fading: float = 0.85, horizon_days: int = 7) -> DataFrame:
     """Hourly pickups per borough for the ``horizon_days`` after the data ends.
 
-    A seasonal profile: for each borough, weekday and hour, the mean pickups
-    of that slot over the last ``weeks`` weeks before the latest pickup of the
-    feed's main year (hours without pickups count as zero). A borough-slot
-    with no pickups in those weeks has no row: its forecast is zero.
+    A seasonal profile over all whole weeks of the feed's main year up to its
+    latest pickup: for each borough, weekday and hour, the weighted mean of
+    that slot's pickups, each week counting ``fading`` times as much as the one
+    after it and hours without pickups as zero. Every borough has a row for
+    every hour. ``last_week_error`` is the mean absolute error per hour when the
+    last week is forecast from the weeks before it (NULL if there are none).
     """
     joined = pickup_zone_join(trips, zones).where(F.col(PICKUP).isNotNull())
-    per_year = joined.groupBy(F.year(PICKUP).alias("y")).agg(F.count(F.lit(1)).alias("n"), F.max(PICKUP).alias("last"))
-    end = per_year.orderBy(F.col("n").desc(), "y").first()["last"]
-    end_hour = hour_start(ntz_literal(end))
-    start = end_hour - F.make_dt_interval(days=F.lit(7 * weeks))
-    recent = joined.where((F.col(PICKUP) > start) & (F.col(PICKUP) <= ntz_literal(end)))
-    profile = recent.groupBy(
-        "borough", F.weekday(PICKUP).alias("weekday"), F.hour(PICKUP).alias("hour")
-    ).agg((F.count(F.lit(1)) / F.lit(float(weeks))).alias("expected_pickups"))
-    spark = trips.sparkSession
-    horizon = spark.range(1, horizon_days * 24 + 1).select(
-        (end_hour + F.make_dt_interval(hours=F.col("id").cast("int"))).alias("forecast_hour")
-    ).select("forecast_hour", F.weekday("forecast_hour").alias("weekday"), F.hour("forecast_hour").alias("hour"))
-    forecast = horizon.join(profile, ["weekday", "hour"], "inner")
-    return forecast.select("borough", "forecast_hour", "expected_pickups").orderBy("borough", "forecast_hour")
+    per_year = joined.groupBy(F.year(PICKUP).alias("y")).agg(F.count(F.lit(1)).alias("n"), F.min(PICKUP).alias("first"), F.max(PICKUP).alias("last"))
+    main = per_year.orderBy(F.col("n").desc(), "y").first()
+    hours = int((main["last"] - main["first"]).total_seconds() // 3600) + 1
+    weeks = max(1, hours // 168)
+    end = hour_start(ntz_literal(main["last"])) + F.make_dt_interval(hours=F.lit(1))
+    # 0 is the last week; slots are hours counted back from the end.
+    back = F.floor(F.timestamp_diff("HOUR", F.col("hour_start"), end) - 1)
+    start = end - F.make_dt_interval(days=F.lit(7 * weeks))
+    hourly = (
+        joined.where((F.col(PICKUP) >= start) & (F.col(PICKUP) < end))
+        .groupBy("borough", hour_start(PICKUP).alias("hour_start")).agg(F.count(F.lit(1)).alias("pickups"))
+        .select("borough", (167 - back % 168).alias("slot"), F.floor(back / 168).alias("age"), "pickups")
+    )
+    weight = lambda age: F.pow(F.lit(float(fading)), age)
+    of_all = sum(fading**age for age in range(weeks))
+    earlier = F.sum(F.when(F.col("age") > 0, F.col("pickups") * weight(F.col("age"))).otherwise(0.0)) / max(of_all - 1, 1e-300)
+    slots = hourly.groupBy("borough", "slot").agg(
+        (F.sum(F.col("pickups") * weight(F.col("age"))) / of_all).alias("expected_pickups"),
+        F.abs(earlier - F.sum(F.when(F.col("age") == 0, F.col("pickups")).otherwise(0))).alias("miss"),
+    )
+    errors = slots.groupBy("borough").agg((F.sum("miss") / 168 if weeks > 1 else F.lit(None).cast("double")).alias("last_week_error"))
+    horizon = trips.sparkSession.range(horizon_days * 24).select(
+        (end + F.make_dt_interval(hours=F.col("id").cast("int"))).alias("forecast_hour"), (F.col("id") % 168).alias("slot")
+    )
+    grid = errors.select("*", F.explode(F.expr("sequence(0L, 167L)")).alias("slot"))
+    forecast = grid.join(slots.select("borough", "slot", "expected_pickups"), ["borough", "slot"], "left").join(horizon, "slot")
+    return forecast.select(
+        "borough", "forecast_hour", F.coalesce("expected_pickups", F.lit(0.0)).alias("expected_pickups"), "last_week_error"
+    ).orderBy("borough", "forecast_hour")

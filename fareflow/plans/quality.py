@@ -7,10 +7,12 @@ measure each fault and split a feed into clean and quarantined rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareflow.functions.time import duration_seconds
+from fareflow.functions.time import duration_seconds, ntz_literal
 from fareflow.operators.aggregates import category_counts
 from fareflow.operators.dedup import distinct_rows, row_counts
 from fareflow.operators.joins import bounded_broadcast
@@ -43,7 +45,9 @@ def out_of_period_trips(tables: dict[str, tuple[DataFrame, int]]) -> DataFrame:
     (NULL pickups form a NULL year)."""
     parts = []
     for name, (df, year) in tables.items():
-        stray = df.where(F.col(PICKUP).isNull() | (F.year(PICKUP) != year))
+        # Ranges of the column itself, so that the scan skips row groups inside the year.
+        start, end = (ntz_literal(dt.datetime(y, 1, 1)) for y in (year, year + 1))
+        stray = df.where(F.col(PICKUP).isNull() | (F.col(PICKUP) < start) | (F.col(PICKUP) >= end))
         parts.append(
             stray.groupBy(F.lit(name).alias("table_name"), F.year(PICKUP).alias("pickup_year")).agg(
                 F.count(F.lit(1)).alias("trips")

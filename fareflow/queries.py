@@ -14,7 +14,7 @@ from fareflow.plans import approx, calendar, centroids, conversion, gps, graph,
 from fareflow.sources.csv_lines import GPS_LINES
 from fareflow.sources.tables import TripTables
 from fareflow.storage import run_folder
-from fareflow.streaming import ingest, jobs, runner, sources
+from fareflow.streaming import ingest, jobs, lateness, runner, sources
 
 
 def _t(spark: SparkSession, data_dir: str) -> TripTables:
@@ -400,80 +400,94 @@ def zone_flow_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Communities of zones that exchange many trips, by label propagation."""
+    """Communities of zones that exchange more trips than chance would give."""
     return graph.zone_communities(_t(spark, data_dir).yellow_trips())
 
 
 # Streaming reports: each runs its stream over the table's files until no
-# input is left, then returns the sink's contents. Checkpoints and outputs
-# live under the session's checkpoint folder, a fresh run folder per call.
+# input is left, then returns the sink's contents. Checkpoint and output live
+# in the ``state`` folder; a later call with the same folder goes on where the
+# last one stopped. Without one, a run starts anew under the session's
+# checkpoint folder.
 
+# Files in one micro-batch at most, so that a failure repeats no more than that.
+FILES_PER_BATCH = 1000
 
-def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
-    folder = run_folder(spark, name)
+
+def _stream_folders(spark: SparkSession, name: str, state: str | None) -> tuple[str, str]:
+    folder = state or run_folder(spark, name)
     return f"{folder}/checkpoint", f"{folder}/output"
 
 
-def _yellow_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sources.yellow_trip_stream(spark, _t(spark, data_dir).path("yellow_trips"))
+def _yellow_stream(spark: SparkSession, data_dir: str, files: int) -> DataFrame:
+    return sources.yellow_trip_stream(spark, _t(spark, data_dir).path("yellow_trips"), files)
 
 
-def stream_hourly_zone_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_zone_pickups(spark: SparkSession, data_dir: str, state: str | None = None, files: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the zoned trips and keep pickups per zone and hour window."""
-    ckpt, out = _stream_folders(spark, "stream_hourly_zone_pickups")
-    runner.run_updates(jobs.hourly_zone_pickups(_yellow_stream(spark, data_dir)), ckpt, out).awaitTermination()
+    ckpt, out = _stream_folders(spark, "stream_hourly_zone_pickups", state)
+    runner.run_updates(jobs.hourly_zone_pickups(_yellow_stream(spark, data_dir, files)), ckpt, out).awaitTermination()
     return runner.read_latest(spark, out, ["window_start", "location_id"])
 
 
-def stream_borough_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_borough_revenue(spark: SparkSession, data_dir: str, state: str | None = None, files: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the zoned trips and keep trips and revenue per pickup borough."""
-    ckpt, out = _stream_folders(spark, "stream_borough_revenue")
+    ckpt, out = _stream_folders(spark, "stream_borough_revenue", state)
     zones_df = _t(spark, data_dir).taxi_zones()
-    runner.run_updates(jobs.borough_revenue(_yellow_stream(spark, data_dir), zones_df), ckpt, out).awaitTermination()
+    runner.run_updates(jobs.borough_revenue(_yellow_stream(spark, data_dir, files), zones_df), ckpt, out).awaitTermination()
     return runner.read_latest(spark, out, ["borough"])
 
 
-def stream_night_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_night_trips(spark: SparkSession, data_dir: str, state: str | None = None, files: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the zoned trips and keep night pickups per vendor."""
-    ckpt, out = _stream_folders(spark, "stream_night_trips")
-    runner.run_updates(jobs.night_trips(_yellow_stream(spark, data_dir)), ckpt, out).awaitTermination()
+    ckpt, out = _stream_folders(spark, "stream_night_trips", state)
+    runner.run_updates(jobs.night_trips(_yellow_stream(spark, data_dir, files)), ckpt, out).awaitTermination()
     return runner.read_latest(spark, out, ["vendor_id"])
 
 
-def stream_dedup_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_trips(spark: SparkSession, data_dir: str, state: str | None = None, files: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the zoned trips and append each distinct row once."""
-    ckpt, out = _stream_folders(spark, "stream_dedup_trips")
-    runner.run_append(jobs.distinct_trips(_yellow_stream(spark, data_dir)), ckpt, out).awaitTermination()
+    ckpt, out = _stream_folders(spark, "stream_dedup_trips", state)
+    runner.run_append(jobs.distinct_trips(_yellow_stream(spark, data_dir, files)), ckpt, out).awaitTermination()
     return spark.read.parquet(out)
 
 
-def stream_sliding_borough_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_borough_demand(spark: SparkSession, data_dir: str, state: str | None = None, files: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the zoned trips and keep pickups per borough in sliding hour windows."""
-    ckpt, out = _stream_folders(spark, "stream_sliding_borough_demand")
+    ckpt, out = _stream_folders(spark, "stream_sliding_borough_demand", state)
     zones_df = _t(spark, data_dir).taxi_zones()
-    result = jobs.sliding_borough_demand(_yellow_stream(spark, data_dir), zones_df)
+    result = jobs.sliding_borough_demand(_yellow_stream(spark, data_dir, files), zones_df)
     runner.run_updates(result, ckpt, out).awaitTermination()
     return runner.read_latest(spark, out, ["window_start", "borough"])
 
 
-def stream_zone_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_zone_sessions(spark: SparkSession, data_dir: str, state: str | None = None, files: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the zoned trips and keep activity sessions per pickup zone."""
-    ckpt, out = _stream_folders(spark, "stream_zone_sessions")
-    result = jobs.zone_sessions(_yellow_stream(spark, data_dir))
+    ckpt, out = _stream_folders(spark, "stream_zone_sessions", state)
+    result = jobs.zone_sessions(_yellow_stream(spark, data_dir, files))
     runner.run_complete(result, ckpt, out, transform=jobs.session_rows).awaitTermination()
     return spark.read.parquet(out)
 
 
-def stream_gps_line_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_gps_line_ingest(spark: SparkSession, data_dir: str, state: str | None = None, files: int = FILES_PER_BATCH) -> DataFrame:
     """Stream raw GPS lines into a typed trip table and a quarantine."""
-    folder = run_folder(spark, "stream_gps_line_ingest")
+    folder = state or run_folder(spark, "stream_gps_line_ingest")
     table, quarantine = f"{folder}/trips", f"{folder}/quarantine"
-    lines = sources.line_stream(spark, _t(spark, data_dir).path("gps_trip_lines"))
+    lines = sources.line_stream(spark, _t(spark, data_dir).path("gps_trip_lines"), files)
     handler = ingest.line_ingest_handler(GPS_LINES, table, quarantine)
     runner.run_batches(lines, f"{folder}/checkpoint", handler).awaitTermination()
     return ingest.read_ingested(spark, table, GPS_LINES)
 
 
+def stream_late_trip_count(spark: SparkSession, data_dir: str, state: str | None = None, files: int = 1, delay_seconds: int = 3600) -> DataFrame:
+    """Stream the zoned trips file by file and count, per hour window, those
+    that arrive more than the delay behind the latest earlier pickup."""
+    folder = state or run_folder(spark, "stream_late_trip_count")
+    handler = lateness.late_trip_handler(f"{folder}/output", f"{folder}/latest", delay_seconds)
+    runner.run_batches(_yellow_stream(spark, data_dir, files), f"{folder}/checkpoint", handler).awaitTermination()
+    return lateness.read_late_trip_counts(spark, f"{folder}/output")
+
+
 # Models
 
 

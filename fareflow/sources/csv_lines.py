@@ -34,8 +34,9 @@ from fareflow.schemas import (
 # A comma and the CSV field after it: either a quoted string (inner quotes
 # doubled) or a run of characters other than commas. Matched against the line
 # with a comma put in front, every match consumes its comma, so empty fields
-# (including leading ones) are never skipped.
-CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# (including leading ones) are never skipped. The possessive repeat keeps the
+# matcher from going one level deeper for every quoted character.
+CSV_FIELD = r',("(?:[^"]|"")*+"|[^,]*)'
 
 # Line classes, in the order the checks apply.
 LINE_CLASSES = ("header", "blank", "short", "long", "bad_timestamp", "bad_number", "ok")
@@ -248,15 +249,3 @@ def parse_zone_lines(lines: DataFrame) -> DataFrame:
         for i, (name, kind) in enumerate(ZONE_FIELDS)
     ]
     return parsed.select(*cols).where(F.col("LocationID").isNotNull())
-
-
-def strings_by_position(lines: DataFrame, layout: LineLayout) -> DataFrame:
-    """Every non-header line split by header position into string columns,
-    as a headed CSV read with all columns as text would give: missing fields
-    are NULL, empty fields are NULL, extra fields are ignored."""
-    schema = ", ".join(f"`{name}` string" for name, _ in layout.fields)
-    return (
-        lines.where(F.col("value") != layout.header)
-        .select(F.from_csv(F.col("value"), schema, {"mode": "PERMISSIVE"}).alias("r"))
-        .select("r.*")
-    )

@@ -32,7 +32,9 @@ def late_trip_handler(output: str, state: str, delay_seconds: int = 3600) -> Cal
             prior = (
                 spark.read.parquet(state).where(F.col("batch_id") < batch_id).agg(F.max("max_pickup")).first()[0]
             )
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             prior = None
         parquet_sink(late_trip_counts(batch, prior, delay_seconds), f"{output}/batch_id={batch_id}")
         parquet_sink(batch.agg(F.max(PICKUP).alias("max_pickup")), f"{state}/batch_id={batch_id}")
@@ -44,6 +46,8 @@ def read_late_trip_counts(spark: SparkSession, output: str) -> DataFrame:
     """Late trips per hour window over all batches processed so far."""
     try:
         per_batch = spark.read.schema(f"{LATE_SCHEMA}, batch_id int").parquet(output)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], LATE_SCHEMA)
     return per_batch.groupBy("window_start").agg(F.sum("late_trips").cast("bigint").alias("late_trips"))

@@ -7,9 +7,10 @@ import math
 import os
 
 import numpy as np
+import pytest
 
 from fareflow import queries as q
-from fareflow.operators.graph import label_propagation, pagerank
+from fareflow.operators.graph import modularity_communities, pagerank
 from tests.compare import duckdb_rows
 
 
@@ -40,14 +41,42 @@ def test_pagerank_with_dangling_node(spark):
         assert math.isclose(got[k], want[k], rel_tol=1e-6)
 
 
-def test_label_propagation_finds_two_cliques(spark):
-    a = [(i, j, 5) for i in (1, 2, 3) for j in (1, 2, 3) if i < j]
-    b = [(i, j, 5) for i in (7, 8, 9) for j in (7, 8, 9) if i < j]
-    df = spark.createDataFrame(a + b + [(3, 7, 1)], "src long, dst long, weight long")
-    labels = {r.node: r.label for r in label_propagation(df).collect()}
-    assert labels[1] == labels[2] == labels[3]
-    assert labels[7] == labels[8] == labels[9]
-    assert labels[1] != labels[7]
+def test_pagerank_that_does_not_converge_is_an_error(spark):
+    df = spark.createDataFrame([(1, 2, 1), (2, 1, 1), (2, 3, 1), (3, 1, 1)], "src long, dst long, weight long")
+    with pytest.raises(RuntimeError):
+        pagerank(df, damping=0.99999, max_iter=10).count()
+
+
+def test_communities_around_a_hub(spark):
+    """Three made-up groups of five, and a hub with a strong link to every node."""
+    inside = [(5 * g + i, 5 * g + j, 10) for g in range(3) for i in range(5) for j in range(i)]
+    df = spark.createDataFrame(inside + [(99, i, 12) for i in range(15)] + [(4, 5, 1)], "src long, dst long, weight long")
+    rows = modularity_communities(df).collect()
+    found = {r.node: r.community for r in rows}
+    assert all(len({found[5 * g + i] for i in range(5)}) == 1 for g in range(3))
+    assert len({found[0], found[5], found[10]}) == 3
+    share, inner, total = {}, 0, 0
+    for a, b, w in [tuple(r) for r in df.collect()]:
+        total += w
+        inner += w * (found[a] == found[b])
+        for node in (a, b):
+            share[found[node]] = share.get(found[node], 0) + w
+    assert math.isclose(rows[0].modularity, inner / total - sum((s / 2 / total) ** 2 for s in share.values()), abs_tol=1e-9)
+
+
+def test_two_linked_nodes_are_one_community(spark):
+    df = spark.createDataFrame([(1, 2, 3)], "src long, dst long, weight long")
+    assert {(r.node, r.community) for r in modularity_communities(df).collect()} == {(1, 1), (2, 1)}
+
+
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])
+def test_sampled_revenue_is_within_its_error(spark, data_root, size):
+    d = os.path.join(data_root, size)
+    estimates = {r.borough: r for r in q.sampled_borough_revenue(spark, d).collect()}
+    _, exact = duckdb_rows(d, "SELECT Borough, sum(total_amount) FROM yellow_trips JOIN taxi_zones ON PULocationID = LocationID GROUP BY 1")
+    assert set(estimates) == {b for b, _ in exact}
+    for borough, revenue in exact:
+        assert abs(estimates[borough].estimated_revenue - revenue) <= 4 * estimates[borough].standard_error + 0.01
 
 
 def test_approximate_answers_within_bounds(spark, data_root):

@@ -105,8 +105,9 @@ def test_forecast_repeats_the_weekly_profile(spark):
     )
     trips = base.select(F.col("t").alias("tpep_pickup_datetime"), F.lit(1).cast("bigint").alias("PULocationID"))
     trips = trips.unionByName(trips).unionByName(base.select(F.col("t").alias("tpep_pickup_datetime"), F.lit(6).cast("bigint").alias("PULocationID")))
-    got = zone_demand_forecast(trips, zones(spark), weeks=4, horizon_days=2).collect()
-    assert len(got) == 2 * 48
-    assert {r.expected_pickups for r in got if r.borough == "North"} == {2.0}
-    assert {r.expected_pickups for r in got if r.borough == "South"} == {1.0}
+    got = zone_demand_forecast(trips, zones(spark), horizon_days=7).collect()
+    assert len(got) == 2 * 168
+    assert {round(r.expected_pickups, 9) for r in got if r.borough == "North"} == {2.0}
+    assert {round(r.expected_pickups, 9) for r in got if r.borough == "South"} == {1.0}
+    assert max(r.last_week_error for r in got) < 1e-9
     assert min(r.forecast_hour for r in got) == dt.datetime(2024, 4, 15, 0, 0)
