@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow.llm.text import slices
+from fareflow.storage import cut_lineage
 
 # What lies between two records: the end of one and the start of the next.
 _RECORD_END = "\r\n\r\n"
@@ -171,8 +172,10 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     is_capture = F.col("type").isin(*_CAPTURES)
     body = [c for c in records.columns if c != "record_id"]
     captures = records.where(is_capture).dropDuplicates(["record_id"]).select("record_id", F.struct("record_id", *body).alias("response"))
-    named = records.select("record_id", is_capture.alias("x"), F.explode("concurrent_to").alias("other"))
-    ids = records.select(F.col("record_id").alias("other"), is_capture.alias("y")).distinct()
+    # Everything but the captures' payloads, so that those are read only once more.
+    light = cut_lineage(records.withColumn("payload", F.when(~is_capture, F.col("payload"))))
+    named = light.select("record_id", is_capture.alias("x"), F.explode("concurrent_to").alias("other"))
+    ids = light.select(F.col("record_id").alias("other"), is_capture.alias("y")).distinct()
     met = named.join(ids, "other")
     to_capture = met.where("y and not x").select("record_id", F.col("other").alias("owner")).union(
         met.where("x and not y").select(F.col("other").alias("record_id"), F.col("record_id").alias("owner"))
@@ -183,7 +186,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
         .groupBy("record_id").agg(F.min("via").alias("via"))
     )
     rest = (
-        records.where(~is_capture).dropDuplicates(["record_id"]).join(to_capture, "record_id", "left").join(through, "record_id", "left")
+        light.where(~is_capture).dropDuplicates(["record_id"]).join(to_capture, "record_id", "left").join(through, "record_id", "left")
         .withColumn("capture_id", F.coalesce("owner", "via", F.col("concurrent_to")[0], "record_id"))
     )
     own = F.struct("record_id", *body)
