@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareflow.functions.geo import coords_in_range, haversine_km, nonzero_coords
-from fareflow.functions.time import duration_minutes, hour_start, ntz_literal
+from fareflow.functions.time import duration_minutes, duration_seconds, hour_start, ntz_literal
 from fareflow.plans.zones import pickup_zone_join
 
 PICKUP, DROPOFF = "tpep_pickup_datetime", "tpep_dropoff_datetime"
@@ -200,7 +200,7 @@ def zone_demand_forecast(trips: DataFrame, zones: DataFrame, fading: float = 0.8
     weeks = max(1, hours // 168)
     end = hour_start(ntz_literal(main["last"])) + F.make_dt_interval(hours=F.lit(1))
     # 0 is the last week; slots are hours counted back from the end.
-    back = F.floor(F.timestamp_diff("HOUR", F.col("hour_start"), end) - 1)
+    back = F.floor(duration_seconds("hour_start", end) / 3600) - 1
     start = end - F.make_dt_interval(days=F.lit(7 * weeks))
     hourly = (
         joined.where((F.col(PICKUP) >= start) & (F.col(PICKUP) < end))
