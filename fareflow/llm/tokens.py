@@ -67,7 +67,7 @@ class RunEncoder:
         for run in runs:
             if run in self.older:
                 self.known[run] = self.older[run]
-            elif _END in run or max(run) > _LATIN:
+            elif _END in run or (not run.isascii() and max(run) > _LATIN):
                 ids = self.tokenizer.encode(run, add_special_tokens=False).ids
                 self.known[run] = np.array(ids, "<u4").tobytes()
             else:
@@ -84,9 +84,7 @@ class RunEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of whole texts (null and empty: none)."""
-        # Only ASCII white space splits here; other kinds stay inside a run,
-        # where the tokenizer's own pattern deals with them.
-        split = [_WHITE.split(t) if t else [] for t in texts]
+        split = [_runs(t) if t else [] for t in texts]
         if len(self.known) >= CACHED_RUNS:
             self.older, self.known = self.known, {}
         self.learn({run for runs in split for run in runs}.difference(self.known, [""]))
@@ -97,6 +95,15 @@ class RunEncoder:
 _WHITE = re.compile("[ \t\n\v\f\r]+")
 
 
+def _runs(text: str) -> list[str]:
+    """A text cut at white space. Python also splits at four control characters
+    that the vocabulary's pattern takes for symbols; texts with them are cut at
+    plain white space only, and the pattern deals with other kinds."""
+    if "\x1c" in text or "\x1d" in text or "\x1e" in text or "\x1f" in text:
+        return _WHITE.split(text)
+    return text.split()
+
+
 @lru_cache(maxsize=2)
 def encoder(path: str) -> RunEncoder:
     """One encoder per vocabulary and worker process."""
