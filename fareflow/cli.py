@@ -1,12 +1,13 @@
 """Command line: run a job over a data folder and keep its result.
 
     python -m fareflow list
-    python -m fareflow run NAME --data DIR --out PATH
+    python -m fareflow run NAME --data DIR --out PATH [--csv]
 
 Each report is written the way it is meant to be kept: small ranked reports
 as one headed CSV file (some refuse to overwrite an earlier result), text
 reports as one text file, tables as Parquet (replaced on rerun), and raw
-feed conversions as a typed table plus a quarantine of malformed lines.
+feed conversions as a typed table plus a quarantine of malformed lines. With
+``--csv`` a batch job reads headed ``<table>.csv`` files instead of Parquet.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from fareflow import queries
-from fareflow.plans import conversion, quality
+from fareflow.plans import conversion, quality, warehouse
 from fareflow.plans.centroids import centroid_text_line
 from fareflow.plans.gps import report_line
 from fareflow.sources.csv_lines import GPS_LINES, YELLOW_LINES
@@ -47,9 +48,15 @@ def available() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def run(spark: SparkSession, name: str, data_dir: str, out: str) -> None:
+def run(spark: SparkSession, name: str, data_dir: str, out: str, file_type: str = "parquet") -> None:
     """Run job ``name`` over ``data_dir`` and write its result under ``out``."""
-    tables = TripTables(spark, data_dir)
+    tables = TripTables(spark, data_dir, file_type)
+    if name == "trip_warehouse_load":
+        warehouse.load_trip_warehouse(tables.yellow_trip_lines(), tables.taxi_zones(), out)
+        return
+    if name == "current_trip_records":
+        warehouse.apply_messages(tables.trip_messages(), out)
+        return
     if name == "yellow_lines_to_parquet":
         conversion.write_lines_as_parquet(tables.yellow_trip_lines(), YELLOW_LINES, f"{out}/table", f"{out}/quarantine")
         return
@@ -60,7 +67,7 @@ def run(spark: SparkSession, name: str, data_dir: str, out: str) -> None:
         quality.write_trip_quarantine(tables.yellow_trips(), tables.taxi_zones(), f"{out}/clean", f"{out}/quarantine")
         csv_sink(quality.yellow_trip_quarantine(tables.yellow_trips(), tables.taxi_zones()), f"{out}/counts")
         return
-    result = available()[name](spark, data_dir)
+    result = available()[name](spark, tables)
     if name in CSV_ONCE:
         csv_sink(result, out, mode="errorifexists")
     elif name in CSV_REPLACE:
@@ -83,10 +90,11 @@ def main(argv: list[str] | None = None) -> None:
     run_p.add_argument("name")
     run_p.add_argument("--data", required=True, help="folder holding <table>.parquet datasets")
     run_p.add_argument("--out", required=True, help="output path")
+    run_p.add_argument("--csv", action="store_true", help="read headed <table>.csv files")
     args = parser.parse_args(argv)
     if args.command == "list":
         for name in sorted(available()):
             print(name)
         return
     spark = SparkSession.builder.appName(f"fareflow-{args.name}").getOrCreate()
-    run(spark, args.name, args.data, args.out)
+    run(spark, args.name, args.data, args.out, "csv" if args.csv else "parquet")

@@ -93,3 +93,10 @@ def hour_start(ts: Column | str) -> Column:
     (``date_trunc`` would return a zone-dependent ``TIMESTAMP``)."""
     ts = as_col(ts)
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
+def quarter_hour_start(ts: Column | str) -> Column:
+    """The quarter hour at or before a wall-clock time, still ``TIMESTAMP_NTZ``."""
+    ts = as_col(ts)
+    minute = F.minute(ts) - F.minute(ts) % 15
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), minute, F.lit(0))

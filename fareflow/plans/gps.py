@@ -25,10 +25,12 @@ from fareflow.functions.filters import mask_rejected_trips, trip_within_bounds,
 from fareflow.functions.geo import coords_in_range, haversine_km, nonzero_coords, trip_speed
 from fareflow.functions.text import parse_decimal, split_fields
 from fareflow.functions.time import SPACE_SECONDS_PATTERN, duration_minutes, hour_of_day, parse_timestamp
+from fareflow.functions.udfs import register_sql_functions
 from fareflow.operators.aggregates import category_counts, group_argmax
 from fareflow.operators.joins import rows_at_group_max
 from fareflow.operators.ranking import rows_where, spread_small_input
 from fareflow.plans._sql import GPS_KM, TRIP_MINUTES, haversine_sql, minutes_sql
+from fareflow.sources.views import sql_over_views
 
 GPS_COORDS = ("pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude")
 
@@ -43,6 +45,32 @@ def trip_minutes() -> Column:
     return duration_minutes("tpep_pickup_datetime", "tpep_dropoff_datetime")
 
 
+GPS_DETOUR_RATIO_SPARK_SQL = """
+WITH located AS (
+  SELECT VendorID, tpep_pickup_datetime, trip_distance * 1.609344D AS metered_km,
+    CAST(CAST(tpep_dropoff_datetime - tpep_pickup_datetime AS DECIMAL(24, 6)) AS DOUBLE) / 60 AS minutes,
+    haversine(pickup_longitude, pickup_latitude, dropoff_longitude, dropoff_latitude) AS direct_km
+  FROM fareflow_gps_trips
+  WHERE pickup_longitude <> 0 AND pickup_latitude <> 0 AND dropoff_longitude <> 0 AND dropoff_latitude <> 0
+    AND trip_distance > 0
+)
+SELECT VendorID AS vendor_id, hour(tpep_pickup_datetime) AS hour_of_day, count(*) AS trips,
+  sum(metered_km) AS metered_km, sum(direct_km) AS direct_km, sum(metered_km) / sum(direct_km) AS detour_ratio
+FROM located
+WHERE direct_km > 0 AND direct_km < 50 AND minutes > 0 AND minutes < 1000
+GROUP BY vendor_id, hour_of_day
+"""
+
+
+def gps_detour_ratio(gps_trips: DataFrame) -> DataFrame:
+    """Per vendor and pickup hour, metered kilometres over those of the
+    straight line, from plausible located trips. Written in SQL, with the
+    distance called by name."""
+    spark = gps_trips.sparkSession
+    register_sql_functions(spark)
+    return sql_over_views(spark, GPS_DETOUR_RATIO_SPARK_SQL, fareflow_gps_trips=gps_trips)
+
+
 def gps_trip_metrics(gps_trips: DataFrame) -> DataFrame:
     """Per trip row: distance (km), duration (min) and speed (km per minute)."""
     return gps_trips.select(
@@ -373,3 +401,14 @@ WHERE pickup_longitude <> 0 AND pickup_latitude <> 0
   AND pickup_latitude BETWEEN -90 AND 90 AND pickup_longitude BETWEEN -180 AND 180
 GROUP BY 1, 2 ORDER BY 3 DESC, 1, 2
 """
+
+GPS_DETOUR_RATIO_SQL = f"""
+WITH t AS (
+  SELECT VendorID, hour(tpep_pickup_datetime) AS h, trip_distance * 1.609344 AS m, {GPS_KM} AS km, {TRIP_MINUTES} AS minutes
+  FROM gps_trips
+  WHERE pickup_longitude <> 0 AND pickup_latitude <> 0 AND dropoff_longitude <> 0 AND dropoff_latitude <> 0 AND trip_distance > 0
+)
+SELECT VendorID AS vendor_id, CAST(h AS INTEGER) AS hour_of_day, count(*) AS trips, sum(m) AS metered_km, sum(km) AS direct_km,
+  sum(m) / sum(km) AS detour_ratio
+FROM t WHERE km > 0 AND km < 50 AND minutes > 0 AND minutes < 1000 GROUP BY 1, 2
+"""

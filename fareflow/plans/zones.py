@@ -60,9 +60,9 @@ def intra_borough_trips(trips: DataFrame, zones: DataFrame, exclude: tuple[str,
 # ``zones`` (Spark SQL).
 INTRA_BOROUGH_TRIPS_SPARK_SQL = """
 SELECT pz.Borough AS borough, count(*) AS total_trips
-FROM trips t
-JOIN zones pz ON t.PULocationID = pz.LocationID
-JOIN zones dz ON t.DOLocationID = dz.LocationID
+FROM fareflow_trips t
+JOIN fareflow_zones pz ON t.PULocationID = pz.LocationID
+JOIN fareflow_zones dz ON t.DOLocationID = dz.LocationID
 WHERE pz.Borough = dz.Borough AND pz.Borough NOT IN ('Unknown', 'N/A')
 GROUP BY pz.Borough
 ORDER BY total_trips DESC, borough
@@ -73,7 +73,7 @@ def intra_borough_trips_sql(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """``intra_borough_trips`` written in SQL over named views. The zone view
     carries the broadcast decision made after its size check."""
     spark = trips.sparkSession
-    return sql_over_views(spark, INTRA_BOROUGH_TRIPS_SPARK_SQL, trips=trips, zones=bounded_broadcast(zones))
+    return sql_over_views(spark, INTRA_BOROUGH_TRIPS_SPARK_SQL, fareflow_trips=trips, fareflow_zones=bounded_broadcast(zones))
 
 
 def zone_pair_flows(

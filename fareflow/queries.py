@@ -3,22 +3,23 @@
 Each function takes a ``SparkSession`` and the folder (any Hadoop-compatible
 URI) holding ``<table>.parquet`` datasets, and returns the job's result as a
 lazy DataFrame. The caller decides when to act on it (``collect``, ``write``)
-and acts once.
+and acts once. In place of the folder, batch jobs also take ``TripTables``, for
+example over CSV files.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareflow.plans import approx, calendar, centroids, conversion, gps, graph, models, quality, vendors, zones
+from fareflow.plans import approx, calendar, centroids, conversion, fleet, gps, graph, models, quality, vendors, warehouse, zones
 from fareflow.sources.csv_lines import GPS_LINES
 from fareflow.sources.tables import TripTables
 from fareflow.storage import run_folder
 from fareflow.streaming import ingest, jobs, lateness, runner, sources
 
 
-def _t(spark: SparkSession, data_dir: str) -> TripTables:
-    return TripTables(spark, data_dir)
+def _t(spark: SparkSession, data_dir: str | TripTables) -> TripTables:
+    return data_dir if isinstance(data_dir, TripTables) else TripTables(spark, data_dir)
 
 
 # GPS trips (2015)
@@ -81,6 +82,11 @@ def gps_hourly_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     return gps.gps_hourly_speed(_t(spark, data_dir).gps_trips())
 
 
+def gps_detour_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vendor and pickup hour, how much longer the metered route is than the straight line."""
+    return gps.gps_detour_ratio(_t(spark, data_dir).gps_trips())
+
+
 def gps_coordinate_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip endpoints by coordinate defect: null, zero, out_of_range or ok."""
     return gps.gps_coordinate_quality(_t(spark, data_dir).gps_trips())
@@ -366,6 +372,39 @@ def monthly_trip_stats_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversion.monthly_trip_stats_csv(_t(spark, data_dir).yellow_trip_lines())
 
 
+# Tables that are loaded and kept
+
+
+def trip_warehouse_load(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Load the raw trip lines as distinct trips with zone names, divided by pickup month, into
+    ``folder`` (a fresh one by default); returns the loaded table."""
+    t = _t(spark, data_dir)
+    folder = folder or run_folder(spark, "trip_warehouse")
+    warehouse.load_trip_warehouse(t.yellow_trip_lines(), t.taxi_zones(), folder)
+    return warehouse.read_trip_warehouse(spark, folder)
+
+
+def current_trip_records(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Apply the trip messages to the records kept at the path ``table`` (a fresh one by default);
+    returns the current record of every trip."""
+    table = table or run_folder(spark, "trip_records")
+    warehouse.apply_messages(_t(spark, data_dir).trip_messages(), table)
+    return warehouse.current_records(spark, table)
+
+
+# Use of the fleet
+
+
+def shareable_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup borough, trips that could have shared a taxi with another on the same route."""
+    return fleet.shareable_trips(*_yz(spark, data_dir))
+
+
+def taxis_underway(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Taxis on a trip at every quarter hour."""
+    return fleet.taxis_underway(_t(spark, data_dir).yellow_trips())
+
+
 # Approximate, sampled and graph summaries
 
 

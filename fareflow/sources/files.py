@@ -1,8 +1,9 @@
 """File scans and sinks: CSV, text and Parquet.
 
-Sinks write through Spark's commit protocol, so a failed or restarted job
-never leaves half a result: ``overwrite`` replaces the output atomically per
-job, and ``errorifexists`` refuses to touch an existing path.
+Sinks write through Spark's commit protocol, so a failed task never adds half
+its rows. ``overwrite`` removes the earlier output before the job starts: after
+a failure the output is missing until a rerun. ``errorifexists`` refuses to
+touch an existing path.
 """
 
 from __future__ import annotations
@@ -10,6 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
+# What the CSV reader puts for an empty field. With its own default, an empty
+# text, quoted in the file, would be NULL too.
+CSV_NULL = "\0"
+
 
 def csv_scan_typed(
     spark: SparkSession, path: str, schema: T.StructType | str | None = None
@@ -17,8 +22,12 @@ def csv_scan_typed(
     """Headed CSV. With a schema, fields bind by position and the header is
     checked against the schema's names (case-insensitively), so two layouts
     with the same column count cannot be confused silently. Without one, types
-    are inferred (an extra pass over the data)."""
-    reader = spark.read.option("header", True)
+    are inferred (an extra pass over the data).
+
+    A quote inside a quoted field is doubled; an empty field is NULL and a
+    quoted one an empty text. A value that doesn't fit the schema fails the
+    job, since it would otherwise become NULL unnoticed."""
+    reader = spark.read.options(header=True, escape='"', nullValue=CSV_NULL, mode="FAILFAST")
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
     return reader.schema(schema).option("enforceSchema", False).csv(path)
@@ -26,7 +35,7 @@ def csv_scan_typed(
 
 def csv_scan_strings(spark: SparkSession, path: str) -> DataFrame:
     """Headed CSV with every column read as a string."""
-    return spark.read.option("header", True).csv(path)
+    return spark.read.options(header=True, escape='"', nullValue=CSV_NULL).csv(path)
 
 
 def text_scan(spark: SparkSession, path: str) -> DataFrame:

@@ -6,6 +6,9 @@ A folder holds one Parquet dataset per table, named ``<table>.parquet``:
 ``gps_trip_lines`` and ``zone_lines`` (one string column ``value``). Readers
 return lazy DataFrames; Catalyst prunes the columns and pushes filters into
 the scan of whatever a job uses.
+
+The same tables can be read where they arrive, as headed files ``<table>.csv``.
+The raw-line tables are then the lines of those files.
 """
 
 from __future__ import annotations
@@ -14,6 +17,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fareflow.schemas import GPS_TRIP_SCHEMA, YELLOW_TRIP_SCHEMA, ZONE_SCHEMA
+from fareflow.sources.files import csv_scan_typed, text_scan
+
+SCHEMAS = {"yellow_trips": YELLOW_TRIP_SCHEMA, "gps_trips": GPS_TRIP_SCHEMA, "taxi_zones": ZONE_SCHEMA}
+# The file that holds the lines of each raw-line table.
+LINE_FILES = {"yellow_trip_lines": "yellow_trips", "gps_trip_lines": "gps_trips", "zone_lines": "taxi_zones"}
+
 
 @dataclass(frozen=True)
 class TripTables:
@@ -21,12 +31,17 @@ class TripTables:
 
     spark: SparkSession
     base: str
+    file_type: str = "parquet"
 
     def path(self, name: str) -> str:
-        return f"{self.base.rstrip('/')}/{name}.parquet"
+        return f"{self.base.rstrip('/')}/{name}.{self.file_type}"
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        if self.file_type == "parquet":
+            return self.spark.read.parquet(self.path(name))
+        if name in LINE_FILES:
+            return text_scan(self.spark, self.path(LINE_FILES[name]))
+        return csv_scan_typed(self.spark, self.path(name), SCHEMAS[name])
 
     def yellow_trips(self) -> DataFrame:
         return self.table("yellow_trips")
@@ -45,3 +60,6 @@ class TripTables:
 
     def zone_lines(self) -> DataFrame:
         return self.table("zone_lines")
+
+    def trip_messages(self) -> DataFrame:
+        return self.table("trip_messages")

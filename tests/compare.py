@@ -13,7 +13,7 @@ import os
 
 import duckdb
 
-TABLES = ("yellow_trips", "gps_trips", "taxi_zones", "yellow_trip_lines", "gps_trip_lines", "zone_lines")
+TABLES = ("yellow_trips", "gps_trips", "taxi_zones", "yellow_trip_lines", "gps_trip_lines", "zone_lines", "trip_messages")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -9,11 +9,16 @@ import os
 import pytest
 
 from fareflow import queries as q
-from fareflow.plans import approx, calendar, centroids, conversion, gps, quality, vendors, zones
+from fareflow.plans import approx, calendar, centroids, conversion, fleet, gps, quality, vendors, warehouse, zones
 from fareflow.streaming import jobs
 from tests.compare import assert_same_rows
 
 CASES = {
+    "trip_warehouse_load": warehouse.TRIP_WAREHOUSE_LOAD_SQL,
+    "current_trip_records": warehouse.CURRENT_TRIP_RECORDS_SQL,
+    "shareable_trips": fleet.SHAREABLE_TRIPS_SQL,
+    "taxis_underway": fleet.TAXIS_UNDERWAY_SQL,
+    "gps_detour_ratio": gps.GPS_DETOUR_RATIO_SQL,
     "hourly_pickup_centroid": centroids.HOURLY_PICKUP_CENTROID_SQL,
     "hourly_pickup_centroid_text": centroids.HOURLY_PICKUP_CENTROID_TEXT_SQL,
     "hourly_pickup_centroid_udf": centroids.HOURLY_PICKUP_CENTROID_SQL,
