@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from fareflow.llm.text import slices
 from fareflow.llm.tokens import encoder
+from fareflow.storage import run_folder
 
 _ROUNDS = 4
 
@@ -55,43 +56,38 @@ def training_slots(numbers: np.ndarray, total: int, key: int) -> np.ndarray:
 def write_training_order(docs: DataFrame, folder: str, tokenizer: str, length: int = 2048, end_id: int = 1, key: int = 0, shard_sequences: int = 4096) -> int:
     """Writes the shards and returns the number of sequences.
 
-    ``docs`` has ``text`` and must come straight from files, so that reading it
-    again gives the same rows in the same partitions: a first pass only counts
-    tokens, a second one knows where each partition starts in the stream. Every
-    document is followed by ``end_id``, null and empty ones too; the last
-    sequence is filled up with it. ``folder`` must not exist.
+    ``docs`` has ``text``. Every document is followed by ``end_id``, null and
+    empty ones too; the last sequence is filled up with it. The ids are first
+    kept as a table in the checkpoint folder: only when all are counted is it
+    known where each part of the stream starts and how many slots there are.
+    ``folder`` must not exist.
     """
-    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        encode = encoder(tokenizer).encode
-        for batch in slices(batches):
-            ids = b"".join([x for own in encode(batch.column(0).to_pylist()) for x in (own, end)])
-            yield np.frombuffer(ids, "<u4").astype("<u2")
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n = sum(map(len, tokens(batches)))
-        yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId()]), pa.array([n])], ["part", "n"])
+    spark, end = docs.sparkSession, np.array([end_id], "<u4").tobytes()
 
-    end, texts = np.array([end_id], "<u4").tobytes(), docs.select("text")
-    # One row of two numbers per input partition.
-    counts = {r.part: r.n for r in texts.mapInArrow(count, "part long, n long").collect()}
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, at, encode_texts = TaskContext.get().partitionId(), 0, encoder(tokenizer).encode
+        for batch in slices(batches):
+            ids = b"".join([x for own in encode_texts(batch.column(0).to_pylist()) for x in (own, end)])
+            short = np.frombuffer(ids, "<u4").astype("<u2")
+            yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([at]), pa.array([len(short)]), pa.array([short.tobytes()])], ["part", "at", "n", "ids"])
+            at += len(short)
+
+    stored = run_folder(spark, "token-ids")
+    docs.select("text").mapInArrow(encode, "part long, at long, n long, ids binary").write.option("compression", "zstd").parquet(stored)
+    chunks = spark.read.parquet(stored)
+    # One row of two numbers per part, that is per task that encoded texts.
+    counts = {r.part: r.n for r in chunks.groupBy("part").agg(F.sum("n").alias("n")).collect()}
     starts = dict(zip(sorted(counts), np.cumsum([0, *(counts[p] for p in sorted(counts))]).tolist()))
-    stream = sum(counts.values())
-    total = -(-stream // length)
+    total = -(-sum(counts.values()) // length)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part = TaskContext.get().partitionId()
-        at = starts[part]
-        for ids in tokens(batches):
-            edges = np.unique([0, *range(-at % length, len(ids), length), len(ids)])
+        for part, at, data in (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns))):
+            start, n = starts[part] + at, len(data) // 2
+            edges = np.unique([0, *range(-start % length, n, length), n])
             if len(edges) > 1:
-                numbers = (at + edges[:-1]) // length
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(training_slots(numbers, total, key)), pa.array((at + edges[:-1]) % length), pa.array([ids[a:b].tobytes() for a, b in zip(edges, edges[1:])])],
-                    ["slot", "place", "ids"],
-                )
-            at += len(ids)
-        if at != starts[part] + counts.get(part, 0):
-            raise ValueError("the documents changed between two passes; write them to a table first")
+                numbers, places = np.divmod(start + edges[:-1], length)
+                own = [data[2 * a : 2 * b] for a, b in zip(edges.tolist(), edges[1:].tolist())]
+                yield pa.RecordBatch.from_arrays([pa.array(training_slots(numbers, total, key)), pa.array(places), pa.array(own)], ["slot", "place", "ids"])
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slot, parts = None, []
@@ -109,7 +105,7 @@ def write_training_order(docs: DataFrame, folder: str, tokenizer: str, length: i
             yield pa.RecordBatch.from_arrays([pa.array([record()])], ["value"])
 
     shards = max(1, -(-total // shard_sequences))
-    pieces = texts.mapInArrow(cut, "slot long, place long, ids binary")
+    pieces = chunks.select("part", "at", "ids").mapInArrow(cut, "slot long, place long, ids binary")
     ranged = pieces.repartitionById(shards, F.floor(F.col("slot") / shard_sequences).cast("int")).sortWithinPartitions("slot", "place")
     ranged.select("slot", "ids").mapInArrow(join, "value binary").select(F.col("value").cast("string")).write.text(folder)
     return total
