@@ -1,7 +1,8 @@
 """Joins of trip facts to dimensions.
 
 The zone lookup is small, but "small" is checked, not assumed: a dimension is
-broadcast only after a bounded count shows it has at most ``max_rows`` rows.
+broadcast only after a bounded look shows that it has at most ``max_rows`` rows
+and that these hold at most ``BROADCAST_BYTES`` of values.
 Beyond that the join is left to Spark's shuffle join, where adaptive
 execution splits skewed partitions (one pickup zone, an airport, can hold a
 tenth of all trips).
@@ -10,12 +11,16 @@ tenth of all trips).
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import add
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Largest dimension, in rows, that is broadcast to every executor.
 DEFAULT_BROADCAST_ROWS = 200_000
+# Most bytes of values, as text, in a dimension that is broadcast.
+BROADCAST_BYTES = 64 << 20
 
 # Zone attributes attached to a trip end, and the snake_case names they get.
 ZONE_ATTRIBUTES = {"Borough": "borough", "Zone": "zone", "service_zone": "service_zone"}
@@ -23,14 +28,16 @@ ZONE_ATTRIBUTES = {"Borough": "borough", "Zone": "zone", "service_zone": "servic
 JOIN_STRATEGIES = ("broadcast", "merge", "shuffle_hash")
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows; reads no more than needed."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = BROADCAST_BYTES) -> bool:
+    """Whether ``df`` is small in rows and in bytes; reads at most ``max_rows + 1`` rows."""
+    width = reduce(add, [F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)).cast("long") for c in df.columns])
+    size = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(width), F.lit(0)).alias("bytes")).first()
+    return size["rows"] <= max_rows and size["bytes"] <= max_bytes
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint if its row count is within ``max_rows``."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
+    """``df`` with a broadcast hint if it is small enough for that."""
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
 def lookup_join(
@@ -77,7 +84,7 @@ def origin_destination_join(
     """
     attributes = attributes or ZONE_ATTRIBUTES
     side = zones.select(F.col("LocationID").alias("__k"), *[F.col(c).alias(n) for c, n in attributes.items()])
-    small = has_at_most(side, max_broadcast_rows)
+    small = fits_broadcast(side, max_broadcast_rows)
 
     def end(prefix: str) -> DataFrame:
         s = side.select(F.col("__k").alias(f"__{prefix}_k"), *[F.col(n).alias(f"{prefix}_{n}") for n in attributes.values()])
@@ -92,10 +99,10 @@ def origin_destination_join(
 def limited_lookup_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, n: int = 50) -> DataFrame:
     """Join facts to only the first ``n`` dimension rows by key; all columns.
 
-    The limited side is broadcast if ``n`` is within the bound for that.
+    The limited side is broadcast if it is small enough for that.
     """
     first = dim.orderBy(F.col(dim_key).asc_nulls_last()).limit(n)
-    return fact.join(F.broadcast(first) if n <= DEFAULT_BROADCAST_ROWS else first, fact[fact_key] == first[dim_key], "inner")
+    return fact.join(bounded_broadcast(first), fact[fact_key] == first[dim_key], "inner")
 
 
 def lookup_join_with_strategy(
@@ -110,12 +117,12 @@ def lookup_join_with_strategy(
 
     ``strategy`` is ``broadcast``, ``merge`` or ``shuffle_hash``; all give the
     same rows. A broadcast is refused
-    for a dimension over ``max_broadcast_rows`` rows.
+    for a dimension that is too large for it.
     """
     if strategy not in JOIN_STRATEGIES:
         raise ValueError(f"strategy must be one of {JOIN_STRATEGIES}")
-    if strategy == "broadcast" and not has_at_most(dim, max_broadcast_rows):
-        raise ValueError(f"dimension has more than {max_broadcast_rows} rows; not broadcasting it")
+    if strategy == "broadcast" and not fits_broadcast(dim, max_broadcast_rows):
+        raise ValueError("the dimension is too large to broadcast")
     hinted = dim.hint(strategy)
     return fact.join(hinted, fact[fact_key] == hinted[dim_key], "inner")
 

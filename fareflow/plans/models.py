@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame
@@ -35,13 +35,26 @@ def _time_features(df: DataFrame) -> DataFrame:
     )
 
 
-def _regression_metrics(predictions: DataFrame, label: str, train_rows: int, test_rows: int, model: str) -> DataFrame:
-    ev = RegressionEvaluator(labelCol=label, predictionCol="prediction")
-    spark = predictions.sparkSession
-    metrics = {m: ev.setMetricName(m).evaluate(predictions) for m in ("rmse", "mae", "r2")}
-    return spark.createDataFrame(
-        [(model, train_rows, test_rows, metrics["rmse"], metrics["mae"], metrics["r2"])],
-        "model string, train_rows long, test_rows long, rmse double, mae double, r2 double",
+def _with_held_out(rows: DataFrame, test_share: float, seed: int) -> DataFrame:
+    """Marks a share of the rows as held out, by a hash of their values: the
+    choice doesn't depend on how files are laid out, and copies of one trip are
+    all on the same side."""
+    bucket = F.pmod(F.xxhash64(F.lit(seed), *rows.columns), F.lit(10_000))
+    return rows.withColumn("held_out", bucket < round(test_share * 10_000))
+
+
+def _regression_metrics(predictions: DataFrame, model: str) -> DataFrame:
+    """Rows on both sides and the held-out error, in one pass."""
+    own = F.col("held_out")
+    held = lambda c: F.when(own, c)
+    error = F.col("prediction") - F.col("label")
+    return predictions.agg(
+        F.lit(model).alias("model"),
+        F.count(F.when(~own, 1)).alias("train_rows"),
+        F.count(held(F.lit(1))).alias("test_rows"),
+        F.sqrt(F.avg(held(error * error))).alias("rmse"),
+        F.avg(held(F.abs(error))).alias("mae"),
+        (1 - F.avg(held(error * error)) / F.nullif(F.var_pop(held(F.col("label"))), F.lit(0.0))).alias("r2"),
     )
 
 
@@ -65,7 +78,7 @@ def fare_model(trips: DataFrame, zones: DataFrame, test_share: float = 0.2, seed
         F.col("PULocationID").cast("double").alias("pu"),
         F.col("DOLocationID").cast("double").alias("do"),
     )
-    train, test = rows.randomSplit([1 - test_share, test_share], seed=seed)
+    rows = _with_held_out(rows, test_share, seed)
     pipeline = Pipeline(
         stages=[
             OneHotEncoder(
@@ -80,14 +93,18 @@ def fare_model(trips: DataFrame, zones: DataFrame, test_share: float = 0.2, seed
             LinearRegression(labelCol="label", regParam=0.01, elasticNetParam=0.0, maxIter=50),
         ]
     )
-    model = pipeline.fit(train)
-    return _regression_metrics(model.transform(test), "label", train.count(), test.count(), "linear_regression")
+    model = pipeline.fit(rows.where("NOT held_out"))
+    return _regression_metrics(model.transform(rows), "linear_regression")
 
 
 def tip_classifier(trips: DataFrame, zones: DataFrame, test_share: float = 0.2, seed: int = 13) -> DataFrame:
-    """Logistic model of whether a card-paid trip carries a tip; returns
-    held-out accuracy, area under ROC and the majority-class accuracy it
-    should beat."""
+    """Logistic model of whether a card-paid trip carries a tip.
+
+    Nearly every such trip does, so that a model could be right by always
+    saying yes. Trips of both kinds weigh the same in training, and the
+    held-out result gives, besides accuracy and area under ROC, the accuracy
+    of always saying yes or no and the share found of each kind.
+    """
     rows = _time_features(pickup_zone_join(trips, zones)).where(
         (F.col("payment_type") == 1)
         & (F.col("fare_amount") > 0)
@@ -106,7 +123,7 @@ def tip_classifier(trips: DataFrame, zones: DataFrame, test_share: float = 0.2,
         F.col("PULocationID").cast("double").alias("pu"),
         F.coalesce(F.col("passenger_count"), F.lit(0)).cast("double").alias("passengers"),
     )
-    train, test = rows.randomSplit([1 - test_share, test_share], seed=seed)
+    rows = _with_held_out(rows, test_share, seed)
     pipeline = Pipeline(
         stages=[
             OneHotEncoder(
@@ -118,20 +135,26 @@ def tip_classifier(trips: DataFrame, zones: DataFrame, test_share: float = 0.2,
                 inputCols=["fare_amount", "trip_distance", "duration_min", "passengers", "hour_v", "weekday_v", "vendor_v", "pu_v"],
                 outputCol="features",
             ),
-            LogisticRegression(labelCol="label", regParam=0.01, maxIter=50),
+            LogisticRegression(labelCol="label", weightCol="weight", regParam=0.01, maxIter=50),
         ]
     )
-    predictions = pipeline.fit(train).transform(test)
+    train = F.col("held_out") == F.lit(False)
+    n = rows.agg(F.count(F.when(train, 1)).alias("all"), F.count(F.when(train & (F.col("label") == 1), 1)).alias("tipped")).first()
+    weight = F.when(F.col("label") == 1, n["all"] / max(n.tipped, 1)).otherwise(n["all"] / max(n["all"] - n.tipped, 1))
+    predictions = pipeline.fit(rows.where(train).withColumn("weight", weight)).transform(rows.where("held_out"))
+    right = (F.col("prediction") == F.col("label")).cast("double")
+    tipped = F.col("label") == 1
     stats = predictions.agg(
         F.count(F.lit(1)).alias("n"),
-        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
-        F.avg("label").alias("tipped_share"),
+        F.avg(right).alias("accuracy"),
+        F.greatest(F.avg("label"), 1 - F.avg("label")).alias("majority"),
+        F.avg(F.when(tipped, right)).alias("tipped_recall"),
+        F.avg(F.when(~tipped, right)).alias("untipped_recall"),
     ).first()
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(predictions)
-    majority = max(stats.tipped_share or 0.0, 1 - (stats.tipped_share or 0.0))
     return predictions.sparkSession.createDataFrame(
-        [("logistic_regression", train.count(), stats.n, stats.accuracy, auc, majority)],
-        "model string, train_rows long, test_rows long, accuracy double, auc double, majority_accuracy double",
+        [("logistic_regression", n["all"], stats.n, stats.accuracy, auc, stats.majority, stats.tipped_recall, stats.untipped_recall)],
+        "model string, train_rows long, test_rows long, accuracy double, auc double, majority_accuracy double, tipped_recall double, untipped_recall double",
     )
 
 
@@ -154,15 +177,15 @@ def trip_duration_model(gps_trips: DataFrame, test_share: float = 0.2, seed: int
         "weekday",
         F.col("VendorID").cast("double").alias("vendor"),
     ).where(F.col("km") < 100)
-    train, test = rows.randomSplit([1 - test_share, test_share], seed=seed)
+    rows = _with_held_out(rows, test_share, seed)
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=[*coords, "km", "hour", "weekday", "vendor"], outputCol="features"),
             GBTRegressor(labelCol="label", maxIter=30, maxDepth=5, seed=seed),
         ]
     )
-    model = pipeline.fit(train)
-    return _regression_metrics(model.transform(test), "label", train.count(), test.count(), "gradient_boosted_trees")
+    model = pipeline.fit(rows.where("NOT held_out"))
+    return _regression_metrics(model.transform(rows), "gradient_boosted_trees")
 
 
 def pickup_hotspot_clusters(gps_trips: DataFrame, k: int = 8, seed: int = 5) -> DataFrame:

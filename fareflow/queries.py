@@ -538,7 +538,7 @@ def fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tip_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic model of whether a card-paid trip carries a tip; returns held-out accuracy, area
-    under ROC and the majority-class accuracy it should beat."""
+    under ROC, the majority-class accuracy and the share found of each class."""
     return models.tip_classifier(*_yz(spark, data_dir))
 
 

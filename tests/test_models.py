@@ -57,6 +57,7 @@ def test_fare_model_fits_held_out_trips(spark):
 def test_tip_classifier_beats_majority(spark):
     row = tip_classifier(zoned_trips(spark), zones(spark)).first()
     assert row.accuracy > row.majority_accuracy and row.accuracy > 0.9
+    assert row.tipped_recall > 0.9 and row.untipped_recall > 0.9
 
 
 def test_trip_duration_model_learns_distance(spark):
