@@ -22,7 +22,6 @@ from fareflow.operators.ranking import (
     rows_where,
     sort_by_key,
     sort_by_measure_desc,
-    spread_small_input,
     top_k_per_group,
     top_n,
     top_row_per_group,
@@ -47,7 +46,6 @@ __all__ = [
     "rows_where",
     "sort_by_key",
     "sort_by_measure_desc",
-    "spread_small_input",
     "top_k_per_group",
     "top_n",
     "top_row_per_group",

@@ -96,12 +96,15 @@ def origin_destination_join(
     return out.drop("__pickup_k", "__dropoff_k")
 
 
-def limited_lookup_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, n: int = 50) -> DataFrame:
+def limited_lookup_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, n: int = 50, strategy: str | None = None) -> DataFrame:
     """Join facts to only the first ``n`` dimension rows by key; all columns.
 
-    The limited side is broadcast if it is small enough for that.
+    The limited side is broadcast if it is small enough for that, unless a
+    ``strategy`` (see ``lookup_join_with_strategy``) is named.
     """
     first = dim.orderBy(F.col(dim_key).asc_nulls_last()).limit(n)
+    if strategy:
+        return lookup_join_with_strategy(fact, first, fact_key, dim_key, strategy)
     return fact.join(bounded_broadcast(first), fact[fact_key] == first[dim_key], "inner")
 
 

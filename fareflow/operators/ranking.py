@@ -50,18 +50,6 @@ def rows_where(df: DataFrame, condition: Column, columns: Sequence[Column]) -> D
     return df.select(F.inline(F.when(condition, F.array(F.struct(*columns)))))
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """``df`` spread over the session's parallelism when it arrives in fewer
-    partitions than that (a few large files or row groups), so CPU-heavy
-    per-row work such as parsing raw lines runs on every core. An input that
-    already has enough partitions is returned untouched: no shuffle is added
-    where the scan alone is parallel."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
-
-
 def top_row_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The first row of each group in ``order`` (ties broken by the later
     order columns); each task forwards one candidate per group."""

@@ -310,9 +310,10 @@ def cumulative_monthly_revenue(trips: DataFrame, zones: DataFrame, year: int = 2
     return monthly.withColumn("cumulative_revenue", F.sum("monthly_revenue").over(w).cast("decimal(18,2)"))
 
 
-def first_zones_join(trips: DataFrame, zones: DataFrame, n: int = 50) -> DataFrame:
-    """Trips joined to only the ``n`` zones with the smallest ids; all columns."""
-    return limited_lookup_join(trips, zones, "PULocationID", "LocationID", n)
+def first_zones_join(trips: DataFrame, zones: DataFrame, n: int = 50, strategy: str | None = None) -> DataFrame:
+    """Trips joined to only the ``n`` zones with the smallest ids; all columns.
+    ``strategy`` names the join algorithm; the rows don't depend on it."""
+    return limited_lookup_join(trips, zones, "PULocationID", "LocationID", n, strategy)
 
 
 def unmatched_zone_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:

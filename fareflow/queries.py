@@ -208,6 +208,12 @@ def first_zones_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.first_zones_join(*_yz(spark, data_dir))
 
 
+def first_zones_merge_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``first_zones_join`` by sorting and merging both sides, as needed for a lookup that is too
+    large to broadcast; same rows."""
+    return zones.first_zones_join(*_yz(spark, data_dir), strategy="merge")
+
+
 def unmatched_zone_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips whose pickup or dropoff id is NULL or not in the lookup."""
     return zones.unmatched_zone_trips(*_yz(spark, data_dir))

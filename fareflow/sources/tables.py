@@ -27,11 +27,17 @@ LINE_FILES = {"yellow_trip_lines": "yellow_trips", "gps_trip_lines": "gps_trips"
 
 @dataclass(frozen=True)
 class TripTables:
-    """The trip tables under one base path (any Hadoop-compatible URI)."""
+    """The trip tables under one base path (any Hadoop-compatible URI).
+
+    ``line_partitions`` deals the raw lines of trips to that many partitions
+    before they are parsed. That pays where they lie in fewer large files than
+    there are cores; without it they stay as the scan divides them.
+    """
 
     spark: SparkSession
     base: str
     file_type: str = "parquet"
+    line_partitions: int | None = None
 
     def path(self, name: str) -> str:
         return f"{self.base.rstrip('/')}/{name}.{self.file_type}"
@@ -43,6 +49,9 @@ class TripTables:
             return text_scan(self.spark, self.path(LINE_FILES[name]))
         return csv_scan_typed(self.spark, self.path(name), SCHEMAS[name])
 
+    def _dealt(self, lines: DataFrame) -> DataFrame:
+        return lines.repartition(self.line_partitions) if self.line_partitions else lines
+
     def yellow_trips(self) -> DataFrame:
         return self.table("yellow_trips")
 
@@ -53,10 +62,10 @@ class TripTables:
         return self.table("taxi_zones")
 
     def yellow_trip_lines(self) -> DataFrame:
-        return self.table("yellow_trip_lines")
+        return self._dealt(self.table("yellow_trip_lines"))
 
     def gps_trip_lines(self) -> DataFrame:
-        return self.table("gps_trip_lines")
+        return self._dealt(self.table("gps_trip_lines"))
 
     def zone_lines(self) -> DataFrame:
         return self.table("zone_lines")

@@ -1,10 +1,9 @@
-"""Scans, input spreading and the checkpoint folder."""
+"""Scans, raw lines dealt to tasks and the checkpoint folder."""
 
 from __future__ import annotations
 
 import os
 
-from fareflow.operators.ranking import spread_small_input
 from fareflow.sources.files import csv_scan_typed, parquet_scan, text_scan
 from fareflow.sources.tables import TripTables
 from fareflow.storage import checkpoint_root, cut_lineage, run_folder
@@ -22,13 +21,12 @@ def test_scans(spark, data_root, scratch):
     assert text_scan(spark, out).count() == zones.count() + len([f for f in os.listdir(out) if f.endswith(".csv")])
 
 
-def test_spreading_leaves_partitioned_input_alone(spark):
-    wide = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism * 2)
-    assert "Exchange" not in spread_small_input(wide)._jdf.queryExecution().executedPlan().toString()
-    narrow = spark.range(0, 1000, numPartitions=1)
-    spread = spread_small_input(narrow)
-    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert sorted(r.id for r in spread.collect()) == list(range(1000))
+def test_raw_lines_are_dealt_only_on_request(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    as_scanned, dealt = TripTables(spark, folder), TripTables(spark, folder, line_partitions=5)
+    assert "Exchange" not in as_scanned.gps_trip_lines()._jdf.queryExecution().executedPlan().toString()
+    assert dealt.gps_trip_lines().rdd.getNumPartitions() == 5
+    assert sorted(dealt.gps_trip_lines().collect()) == sorted(as_scanned.gps_trip_lines().collect())
 
 
 def test_checkpoint_folder_comes_from_the_session(spark):

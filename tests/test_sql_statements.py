@@ -50,6 +50,7 @@ CASES = {
     "cumulative_monthly_revenue": zones.CUMULATIVE_MONTHLY_REVENUE_SQL,
     "trips_with_zones": zones.TRIPS_WITH_ZONES_SQL,
     "first_zones_join": zones.FIRST_ZONES_JOIN_SQL,
+    "first_zones_merge_join": zones.FIRST_ZONES_JOIN_SQL,
     "unmatched_zone_trips": zones.UNMATCHED_ZONE_TRIPS_SQL,
     "night_trips_by_vendor": calendar.NIGHT_TRIPS_BY_VENDOR_SQL,
     "monthly_trip_stats": calendar.MONTHLY_TRIP_STATS_SQL,
