@@ -214,13 +214,22 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
 
 
 def _tiles(prints: DataFrame, percent: int) -> DataFrame:
-    """Rows (shingle, size band, key, size, place) of shingles that several
-    sets have among their first, with the number of those sets."""
+    """Rows (tile, size band, key, size, place) of sets that share a shingle
+    among their first, with the number of sets in the tile (``company``) and
+    over all shingles of the set (``known``).
+
+    The shingles of a shared passage mostly bring the same sets together; they
+    are one tile, in which a set stands at the place of its earliest shingle.
+    """
     band = F.floor(F.log(F.col("n").cast("double")) / math.log(100 / percent)).cast("int")
     rows = prints.select("key", F.col("n").cast("int"), F.posexplode("first").alias("place", "shingle"))
     # One shuffle: rows meet by shingle, and those without company go at once.
-    company = F.count(F.lit(1)).over(Window.partitionBy("shingle"))
-    return cut_lineage(rows.withColumn("company", company).where("company > 1").withColumn("band", band))
+    sharing = Window.partitionBy("shingle")
+    met = rows.select(
+        "key", "n", "place", F.count(F.lit(1)).over(sharing).alias("company"), F.bit_xor("key").over(sharing).alias("members")
+    ).where("company > 1").select("key", "n", "place", "company", F.xxhash64("members", "company").alias("tile"))
+    own = met.repartition("key").groupBy("key", "n", "company", "tile").agg(F.min("place").alias("place"), F.sum("company").alias("known"))
+    return cut_lineage(own.withColumn("known", F.sum("known").over(Window.partitionBy("key"))).withColumn("band", band))
 
 
 def _compatible(percent: int) -> F.Column:
@@ -240,13 +249,12 @@ def _leader_pairs(tiles: DataFrame, percent: int) -> DataFrame:
     family of edited copies that is the text they were made from: every edit
     takes company away, and copies resemble it more than each other.
     """
-    known = tiles.groupBy("key").agg(F.sum("company").alias("known"))
     row = F.struct("key", "n", "place")
-    leaders = tiles.join(known, "key").groupBy("shingle", "band").agg(F.max_by(row, F.struct("known", "key")).alias("first"))
-    leaders = leaders.select("shingle", "band", F.col("first.key").alias("a"), F.col("first.n").alias("n_a"), F.col("first.place").alias("place_a"))
+    leaders = tiles.groupBy("tile", "band").agg(F.max_by(row, F.struct("known", "key")).alias("first"))
+    leaders = leaders.select("tile", "band", F.col("first.key").alias("a"), F.col("first.n").alias("n_a"), F.col("first.place").alias("place_a"))
     near = leaders.unionByName(leaders.withColumn("band", F.col("band") - 1))
-    members = tiles.select("shingle", "band", F.col("key").alias("b"), F.col("n").alias("n_b"), F.col("place").alias("place_b"))
-    pairs = members.join(near, ["shingle", "band"]).where(F.col("a") != F.col("b")).where(_compatible(percent))
+    members = tiles.select("tile", "band", F.col("key").alias("b"), F.col("n").alias("n_b"), F.col("place").alias("place_b"))
+    pairs = members.join(near, ["tile", "band"]).where(F.col("a") != F.col("b")).where(_compatible(percent))
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
@@ -259,21 +267,21 @@ def _other_pairs(tiles: DataFrame, roots: DataFrame, bitmaps: DataFrame, percent
     gives out nothing but the pairs that remain.
     """
     rows = tiles.join(roots.select(F.col("node").alias("key"), "root"), "key", "left").withColumn("root", F.coalesce("root", "key"))
-    mixed = rows.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("shingle")
-    rows = rows.join(mixed, "shingle", "left_semi").join(bitmaps.select("key", "bitmap"), "key")
+    mixed = rows.groupBy("tile").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("tile")
+    rows = rows.join(mixed, "tile", "left_semi").join(bitmaps.select("key", "bitmap"), "key")
     blocks = F.ceil(F.col("company") / BLOCK_SETS).cast("int")
     own = F.pmod(F.col("key"), blocks).cast("int")
     # Block i meets every block j: as the first of the pair if i <= j, else as the second.
     ends = F.transform(F.sequence(F.lit(0), blocks - 1), lambda j: F.struct(F.least(own, j).alias("x"), F.greatest(own, j).alias("y")))
-    dealt = rows.select("shingle", F.inline(ends), own.alias("block"), "key", "root", "n", "place", "bitmap")
+    dealt = rows.select("tile", F.inline(ends), own.alias("block"), "key", "root", "n", "place", "bitmap")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile, held, given = None, [], set()
+        now, held, given = None, [], set()
         for batch in batches:
-            for shingle, x, y, *row in zip(*(c.to_pylist() for c in batch.columns)):
-                if (shingle, x, y) != tile:
+            for tile, x, y, *row in zip(*(c.to_pylist() for c in batch.columns)):
+                if (tile, x, y) != now:
                     given.update(_near_in_tile(held, percent))
-                    tile, held = (shingle, x, y), []
+                    now, held = (tile, x, y), []
                 held.append(row)
             if len(given) > 100_000:
                 yield _pairs(given)
@@ -281,7 +289,7 @@ def _other_pairs(tiles: DataFrame, roots: DataFrame, bitmaps: DataFrame, percent
         given.update(_near_in_tile(held, percent))
         yield _pairs(given)
 
-    keys = ["shingle", "x", "y"]
+    keys = ["tile", "x", "y"]
     return dealt.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "a long, b long").distinct()
 
 
