@@ -1,15 +1,13 @@
-"""Near-duplicate embeddings by refining a neighbour graph (NN-descent).
-
-Every vector keeps a short list of its nearest known neighbours. Vectors are
-first sorted by random-hyperplane codes and compared with those around them;
-then, round by round, the neighbours of a vector are compared with each other,
-because neighbours of neighbours tend to be neighbours. A list whose entries
-all pass the threshold is *saturated* and gets more places, since there may be
-further links it had no room for. An audit compares a bounded sample with all
-vectors; the descent goes on while it finds links missing.
-
-Links connect vectors into components. A component may be a family of very many
-near copies, so its links are counted in blocks of vectors and never listed.
+"""Near-duplicate embeddings by comparing all vectors of a label exactly.
+
+The vectors of a label are dealt into blocks, and every block meets every block
+of its label in a task of its own, as one matrix product after the other. So no
+link can be missed, however large a family of near copies is and however small
+a group. The work grows with the square of a label's vectors; blocks grow with
+them, so each vector is sent to few tasks.
+
+A family of very many near copies has more links than can be listed. Each task
+only counts them per vector, and passes on as many as connect what they connect.
 """
 
 from __future__ import annotations
@@ -18,38 +16,31 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareflow.llm.components import connected_components
 from fareflow.storage import cut_lineage
 
-# Random orders for the first lists, and vectors compared at a time in them.
-ORDERS, WINDOW_VECTORS = 4, 64
-# Places in a list at first, and after it was saturated.
-PLACES, MORE_PLACES = 8, 24
-# Vectors of a component in one block.
+# Vectors of a block at least, and rows and columns of one matrix product.
 BLOCK_VECTORS = 1024
-# Vectors that the audit compares with all others, and the share of their
-# links that must be found.
-AUDIT_VECTORS, AUDIT_RECALL = 256, 0.98
-
-_PAIR = "a long, b long, sim double"
+# Blocks of a label, unless that makes them larger than so many bytes.
+BLOCKS, BLOCK_BYTES = 16, 32 << 20
 
 
 def unit_vectors(vectors: DataFrame) -> DataFrame:
-    """``vec_id``, ``kind`` (label and length), ``unit`` (doubles) and ``codes``.
+    """``vec_id``, ``kind`` (label and length) and ``unit`` (doubles).
 
-    Vectors that can link with nothing are left out: those without a label,
-    null, empty or zero ones, and those with a null or non-finite component.
+    Vectors that can link with nothing are left out: those without an id or a
+    label, null, empty or zero ones, and those with a null or non-finite
+    component.
     """
 
     def scale(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        planes: dict[int, np.ndarray] = {}
         for batch in batches:
             rows = []
             for vec_id, label, values in zip(*(c.to_pylist() for c in batch.columns)):
-                if label is None or not values or None in values:
+                if vec_id is None or label is None or not values or None in values:
                     continue
                 x = np.array(values, np.float64)
                 top = np.abs(x).max()
@@ -57,144 +48,69 @@ def unit_vectors(vectors: DataFrame) -> DataFrame:
                     continue
                 x = x / top  # keeps squares in range
                 x /= np.sqrt(x @ x)
-                if len(x) not in planes:
-                    planes[len(x)] = np.random.default_rng(len(x)).standard_normal((ORDERS, 32, len(x)))
-                codes = (planes[len(x)] @ x > 0) @ (1 << np.arange(32, dtype=np.int64))
-                rows.append((vec_id, f"{label}/{len(x)}", x.tobytes(), codes))
-            columns = list(zip(*rows)) or [()] * 4
-            kinds = [pa.int64(), pa.string(), pa.binary(), pa.list_(pa.int64())]
-            yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(columns, kinds)], ["vec_id", "kind", "unit", "codes"])
+                rows.append((vec_id, f"{label}/{len(x)}", x.tobytes()))
+            columns = list(zip(*rows)) or [()] * 3
+            yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(columns, [pa.int64(), pa.string(), pa.binary()])], ["vec_id", "kind", "unit"])
 
     return vectors.select(F.col("vec_id").cast("long"), F.col("label").cast("string"), F.col("embedding").cast("array<double>")).mapInArrow(
-        scale, "vec_id long, kind string, unit binary, codes array<long>"
+        scale, "vec_id long, kind string, unit binary"
     )
 
 
-def _batch(a, b, sim) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(sim, pa.float64())], ["a", "b", "sim"])
-
+def _block_pairs(units: DataFrame) -> DataFrame:
+    """Each vector once for every block of its kind that its own block meets."""
+    n, size = F.count(F.lit(1)), F.max(F.octet_length("unit"))
+    blocks = F.greatest(F.least(F.ceil(n / BLOCK_VECTORS), F.lit(BLOCKS)), F.ceil(n * size / BLOCK_BYTES))
+    dealt = units.join(units.groupBy("kind").agg(blocks.cast("int").alias("blocks")), "kind")
+    block = F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int")
+    met = dealt.select("kind", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"), "vec_id", "unit")
+    return met.select("kind", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "block", "vec_id", "unit")
 
-def _nearest(ids: np.ndarray, units: np.ndarray, places: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ``places`` nearest of each vector among the others."""
-    sims = units @ units.T
-    sims[ids[:, None] == ids[None]] = -2
-    best = np.argsort(-sims, axis=1, kind="stable")[:, :places]
-    a, b, sim = np.repeat(ids, best.shape[1]), ids[best].ravel(), np.take_along_axis(sims, best, 1).ravel()
-    keep = sim > -2
-    return a[keep], b[keep], sim[keep]
 
+def _connect(links: np.ndarray, rows: np.ndarray, columns: np.ndarray, group: np.ndarray) -> list[tuple[int, int]]:
+    """Joins the groups that ``links`` connect; returns the links it took.
 
-def _first_lists(units: DataFrame, order: int) -> DataFrame:
-    """Neighbours among vectors that are close in one random order. A crowded
-    place in the order simply spans several windows."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind, ids, units = None, [], []
-        for batch in batches:
-            for vec_id, own, unit in zip(*(c.to_pylist() for c in batch.columns)):
-                if own != kind or len(ids) == WINDOW_VECTORS:
-                    if len(ids) > 1:
-                        yield _batch(*_nearest(np.array(ids), np.array(units), PLACES))
-                    kind, ids, units = own, [], []
-                ids.append(vec_id)
-                units.append(np.frombuffer(unit))
-        if len(ids) > 1:
-            yield _batch(*_nearest(np.array(ids), np.array(units), PLACES))
-
-    keys = ["kind", F.col("codes")[order], F.hash("vec_id", F.lit(order))]
-    return units.repartitionByRange(*keys).sortWithinPartitions(*keys).select("vec_id", "kind", "unit").mapInArrow(compare, _PAIR)
-
-
-def _keep_nearest(pairs: DataFrame, threshold: float) -> DataFrame:
-    """The nearest of each list; more of them where all of those pass."""
-    nearest = Window.partitionBy("a").orderBy(F.col("sim").desc(), "b")
-    ranked = pairs.groupBy("a", "b").agg(F.max("sim").alias("sim")).withColumn("place", F.row_number().over(nearest))
-    return ranked.where((F.col("place") <= PLACES) | ((F.col("place") <= MORE_PLACES) & (F.col("sim") >= threshold))).drop("place")
-
-
-def _refine(lists: DataFrame, units: DataFrame) -> DataFrame:
-    """Compares the neighbours of each vector with each other."""
-    some = Window.partitionBy("a").orderBy(F.hash("a", "b"))
-    back = lists.select(F.col("b").alias("a"), F.col("a").alias("b")).withColumn("n", F.row_number().over(some)).where(F.col("n") <= PLACES)
-    around = lists.select("a", "b").union(back.select("a", "b")).distinct()
-    # A vector belongs to its own neighbourhood.
-    around = around.union(lists.select("a", F.col("a").alias("b")).distinct())
-    loaded = around.join(units.select(F.col("vec_id").alias("b"), "unit"), "b").select("a", "b", "unit")
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        centre, ids, units, out = None, [], [], []
-        for batch in batches:
-            for a, b, unit in zip(*(c.to_pylist() for c in batch.columns)):
-                if a != centre:
-                    if len(ids) > 1:
-                        out.append(_nearest(np.array(ids), np.array(units), 3))
-                    centre, ids, units = a, [], []
-                ids.append(b)
-                units.append(np.frombuffer(unit))
-            if out:
-                yield _batch(*map(np.concatenate, zip(*out)))
-                out = []
-        if len(ids) > 1:
-            yield _batch(*_nearest(np.array(ids), np.array(units), 3))
-
-    return loaded.repartition("a").sortWithinPartitions("a", "b").mapInArrow(compare, _PAIR)
-
-
-def audit(units: DataFrame, roots: DataFrame, threshold: float) -> float:
-    """The share of a bounded sample's links that lie inside found components."""
-    sample = units.orderBy(F.xxhash64("vec_id", F.lit(7)), "vec_id").limit(AUDIT_VECTORS).select("vec_id", "kind", "unit").collect()
-    ids = np.array([r.vec_id for r in sample])
-    kinds = np.array([r.kind for r in sample])
-    own = {k: np.array([np.frombuffer(r.unit) for r in sample if r.kind == k]) for k in set(kinds)}
-
-    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vec_ids, of, values = np.array(batch.column(0).to_pylist()), np.array(batch.column(1).to_pylist()), batch.column(2).to_pylist()
-            for kind in set(of) & set(own):
-                rows = np.flatnonzero(of == kind)
-                sims = np.array([np.frombuffer(values[i]) for i in rows]) @ own[kind].T
-                x, y = np.nonzero(sims >= threshold)
-                a, b = vec_ids[rows[x]], ids[kinds == kind][y]
-                yield _batch(a[a != b], b[a != b], sims[x, y][a != b])
-
-    root = lambda c: roots.select(F.col("node").alias(c), F.col("root").alias(f"root_{c}"))
-    found = units.select("vec_id", "kind", "unit").mapInArrow(links, _PAIR).join(root("a"), "a", "left").join(root("b"), "b", "left")
-    n, same = found.agg(F.count(F.lit(1)), F.count_if(F.col("root_a") == F.col("root_b"))).first()
-    return same / n if n else 1.0
-
-
-def _count_links(units: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
-    """Each vector's links inside its component, counted block by block."""
-    members = cut_lineage(roots.select(F.col("node").alias("vec_id"), "root").join(units.select("vec_id", "unit").dropDuplicates(["vec_id"]), "vec_id"))
-    blocks = members.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK_VECTORS).cast("int").alias("blocks"))
-    dealt = members.join(blocks, "root").withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
-    # Every block of counted vectors meets every block of its component.
-    others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    left = dealt.select("root", F.col("block").alias("x"), others.alias("y"), "vec_id", "unit", F.lit(True).alias("counted"))
-    right = dealt.select("root", others.alias("x"), F.col("block").alias("y"), "vec_id", "unit", F.lit(False).alias("counted"))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def links() -> pa.RecordBatch:
-            if not (own and rest):
-                return None
-            ids, other = np.array([i for i, _ in own]), np.array([i for i, _ in rest])
-            sims = np.array([u for _, u in own]) @ np.array([u for _, u in rest]).T
-            n = ((sims >= threshold) & (ids[:, None] != other[None])).sum(1)
-            return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(n, pa.int64())], ["vec_id", "n"])
-
-        key, own, rest = None, [], []
-        for batch in batches:
-            for root, x, y, vec_id, unit, counted in zip(*(c.to_pylist() for c in batch.columns)):
-                if (root, x, y) != key:
-                    if done := links():
-                        yield done
-                    key, own, rest = (root, x, y), [], []
-                (own if counted else rest).append((vec_id, np.frombuffer(unit)))
-        if done := links():
-            yield done
-
-    keys = ["root", "x", "y"]
-    return left.union(right).repartition(*keys).sortWithinPartitions(*keys, "vec_id").mapInArrow(count, "vec_id long, n long").groupBy("vec_id").agg(F.sum("n").alias("n_links"))
+    In every pass each row and column takes one link to another group, so the
+    number of groups that still have such links halves at least.
+    """
+    taken = []
+    while True:
+        apart = links & (group[rows][:, None] != group[columns])
+        i, j = np.flatnonzero(apart.any(1)), np.flatnonzero(apart.any(0))
+        if not len(i):
+            return taken
+        for a, b in zip(rows[np.r_[i, apart[:, j].argmax(0)]], columns[np.r_[apart[i].argmax(1), j]]):
+            if group[a] != group[b]:
+                group[group == group[b]] = group[a]
+                taken.append((a, b))
+
+
+def _links(pairs: DataFrame, threshold: float) -> DataFrame:
+    """Rows with ``n``, links of the vector ``a`` in one pair of blocks, and
+    rows with ``b``, links that connect what all links connect."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids, block = table["vec_id"].to_numpy(), table["block"].to_numpy()
+        units = np.frombuffer(b"".join(table["unit"].to_pylist())).reshape(len(ids), -1)
+        own, other = np.flatnonzero(block == table["x"][0].as_py()), np.flatnonzero(block == table["y"][0].as_py())
+        one = table["x"][0] == table["y"][0]
+        n, group, taken = np.zeros(len(ids), np.int64), np.arange(len(ids)), []
+        for i in range(0, len(own), BLOCK_VECTORS):
+            for j in range(i if one else 0, len(other), BLOCK_VECTORS):
+                rows, columns = own[i : i + BLOCK_VECTORS], other[j : j + BLOCK_VECTORS]
+                links = units[rows] @ units[columns].T >= threshold
+                if one and i == j:
+                    links = np.triu(links, 1)  # each pair once
+                if links.any():
+                    n[rows] += links.sum(1)
+                    n[columns] += links.sum(0)
+                    taken += _connect(links, rows, columns, group)
+        linked, (a, b) = np.flatnonzero(n), np.array(taken, np.int64).reshape(-1, 2).T
+        none = lambda k: pa.nulls(k, pa.int64())
+        counts = pa.table({"a": ids[linked], "b": none(len(linked)), "n": n[linked]})
+        return pa.concat_tables([counts, pa.table({"a": ids[a], "b": ids[b], "n": none(len(a))})])
+
+    return pairs.groupBy("kind", "x", "y").applyInArrow(compare, "a long, b long, n long")
 
 
 def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
@@ -202,28 +118,17 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataF
 
     ``vectors`` has ``vec_id``, ``embedding`` and ``label``; other columns are
     ignored. Vectors link when their labels and lengths are equal and their
-    cosine in double precision is at least ``threshold``; the result holds no
-    other links, and the audit bounds how many may be missing. Returns one row
-    per input row: ``vec_id``, ``n_links``, ``component_id`` (the smallest id
-    reachable by links) and ``kept`` (whether that is the row's own). Vectors
-    that can't link (see ``unit_vectors``) are alone. Rows that repeat an id
-    count as one vector, the first to be found.
+    cosine in double precision is at least ``threshold``; all links are found.
+    Returns one row per input row: ``vec_id``, ``n_links``, ``component_id``
+    (the smallest id reachable by links) and ``kept`` (whether that is the
+    row's own). Vectors that can't link (see ``unit_vectors``) are alone. Rows
+    that repeat an id count as one vector, the first to be found.
     """
-    units = cut_lineage(unit_vectors(vectors))
-    pairs = _first_lists(units, 0)
-    for order in range(1, ORDERS):
-        pairs = pairs.union(_first_lists(units, order))
-    lists = cut_lineage(_keep_nearest(pairs, threshold))
-    recall, before = 0.0, -1.0
-    while True:
-        lists = cut_lineage(_keep_nearest(lists.union(_refine(lists, units)), threshold))
-        roots = connected_components(lists.where(F.col("sim") >= threshold))
-        before, recall = recall, audit(units, roots, threshold)
-        # Another round as long as links are missing and rounds still find some.
-        if recall >= AUDIT_RECALL or recall <= before:
-            break
-    counts = _count_links(units, roots, threshold)
-    known = roots.select(F.col("node").alias("vec_id"), "root").join(counts, "vec_id", "left")
+    units = cut_lineage(unit_vectors(vectors).dropDuplicates(["vec_id"]))
+    links = cut_lineage(_links(_block_pairs(units), threshold))
+    roots = connected_components(links.where("b is not null").select("a", "b"))
+    counts = links.where("n is not null").groupBy(F.col("a").alias("vec_id")).agg(F.sum("n").alias("n_links"))
+    known = roots.select(F.col("node").alias("vec_id"), "root").join(counts, "vec_id")
     component = F.coalesce("root", "vec_id")
     return vectors.select(F.col("vec_id").cast("long")).join(known, "vec_id", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), (F.col("vec_id") == component).alias("kept")

@@ -39,6 +39,15 @@ def test_near_duplicates(spark, vectors):
     assert all(r.component_id <= r.vec_id and r.kept == (r.component_id == r.vec_id) for r in got.values())
 
 
+def test_families_near_each_other(spark):
+    """Made-up vectors: two families of 30 near copies each, all of them linked."""
+    rng = np.random.default_rng(5)
+    centre, step = np.linalg.qr(rng.standard_normal((64, 2)))[0].T
+    x = np.repeat([centre, 0.95 * centre + (1 - 0.95**2) ** 0.5 * step], 30, 0) + 0.001 * rng.standard_normal((60, 64))
+    got = near_duplicate_vectors(spark.createDataFrame([(i, v.tolist(), 0, "") for i, v in enumerate(x)], SCHEMA)).collect()
+    assert {(r.n_links, r.component_id) for r in got} == {(59, 0)}
+
+
 @pytest.mark.parametrize("k", [1, 10])
 def test_top_inner_products(spark, vectors, k):
     vectors = [v for v in vectors if v[0] != 10_006]  # its scores don't fit a long
