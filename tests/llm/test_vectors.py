@@ -48,6 +48,20 @@ def test_families_near_each_other(spark):
     assert {(r.n_links, r.component_id) for r in got} == {(59, 0)}
 
 
+def test_pairs_beside_a_large_family(spark):
+    """Made-up vectors: a family of 500 near copies, 1,000 pairs and 2,500 single ones."""
+    rng = np.random.default_rng(6)
+    x = rng.standard_normal((5000, 64))
+    x[:500] = x[0] + 0.02 * rng.standard_normal((500, 64))
+    x[2000:3000] = x[1000:2000] + 0.3 * rng.standard_normal((1000, 64))
+    got = {r.vec_id: r for r in near_duplicate_vectors(spark.createDataFrame([(i, v.tolist(), 0, "") for i, v in enumerate(x)], SCHEMA)).collect()}
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    links = x @ x.T >= 0.93
+    assert links[range(1000, 2000), range(2000, 3000)].sum() > 900
+    assert [got[i].n_links for i in range(5000)] == (links.sum(1) - 1).tolist()
+    assert [got[i].component_id for i in range(5000)] == links.argmax(1).tolist()
+
+
 @pytest.mark.parametrize("k", [1, 10])
 def test_top_inner_products(spark, vectors, k):
     vectors = [v for v in vectors if v[0] != 10_006]  # its scores don't fit a long
