@@ -1,7 +1,9 @@
 """Secrets in texts: candidates, and a random forest that drops false findings.
 
-A candidate is a long run of letters and digits with at least one digit. What
-tells a credential from an order number or a checksum is its make-up (length,
+A candidate is a long run of letters and digits with at least one digit, a value
+in an issuer's format, a value assigned to a word for secrets, or a password in
+an address; the last three whatever their length and characters. A value ends
+at white space. What tells a credential from an order number or a checksum is its make-up (length,
 changes between kinds of characters, how much of it is dictionary words), the
 path or address it stands in, and the words before it. A random forest learns
 that from labelled findings.
@@ -32,10 +34,22 @@ DICTIONARY = (
     "date", "value", "type", "class", "model", "version", "release", "build", "config", "table", "report", "photo", "video", "product", "article", "section",
 )
 #: Formats that issuers document: a finding of this form is a credential.
-ISSUED_FORMATS = r"^(AKIA|ASIA)[0-9A-Z]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$|^xox[abprs]-[A-Za-z0-9-]{10,}$|^sk_live_[A-Za-z0-9]{16,}$|^AIza[A-Za-z0-9_-]{35}$"
+ISSUED_FORMATS = (
+    r"(?<![A-Za-z0-9])((AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}|sk_live_[A-Za-z0-9]{16,}|AIza[A-Za-z0-9_-]{35})(?![A-Za-z0-9])"
+)
 
+# What stands before an assigned value, and before a password in an address.
+# Bounded, since look-behinds must be.
+_ASSIGNED = "(?i:" + "|".join(SECRET_WORDS) + r")[\"']?\s{0,9}[=:]\s{0,9}[\"']?"
+_ADDRESS = r"://[^\s/@:]{0,255}:"
 # Matches start only where a run starts, so long runs take time in proportion.
 _RUN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+={0,2}"
+_VALUE = "|".join([
+    rf"(?<=[=:\s\"'])(?<={_ASSIGNED})[^\s\"'<>\x01]*[^\s\"'<>\x01.,;:)\]}}]",
+    rf"(?<=:)(?<={_ADDRESS})[^\s/\"'<>\x01]+(?=@)",
+    ISSUED_FORMATS,
+    _RUN,
+])
 FEATURES = ["length", "transitions", "digits", "capitals", "dictionary", "slashes", "in_address", "assigned", "secret_word", "harmless_word"]
 
 
@@ -44,12 +58,13 @@ def find_candidates(docs: DataFrame, kept: list[Column]) -> DataFrame:
     (the white-space run it stands in), ``value``, ``word`` and ``before`` (the
     two runs before it, and what stands before it in its own)."""
     words = F.split("text", r"[\x20\x09-\x0D]+")
+    may_hold = lambda own, w, i: (F.length(w) >= 15) | w.rlike("[=:]") | F.get(own, i - 1).rlike("[=:][\"']?$")
     # A lambda keeps the array of words computed once per text.
     near = F.transform(
         F.array(words),
         lambda own: F.filter(
             F.transform(own, lambda w, i: F.when(
-                (F.length(w) >= 16) & w.rlike(_RUN),
+                may_hold(own, w, i),
                 F.struct(i.alias("word_no"), w.alias("word"), F.array_join(F.slice(own, F.greatest(i - 1, F.lit(1)), F.least(i, F.lit(2))), " ").alias("words_before")),
             )),
             lambda x: x.isNotNull(),
@@ -57,9 +72,15 @@ def find_candidates(docs: DataFrame, kept: list[Column]) -> DataFrame:
     )[0]
     rows = docs.select(*kept, F.inline(near))
     names = [c for c in rows.columns if c not in ("words_before",)]
-    found = rows.select("*", F.explode(F.regexp_extract_all("word", F.lit(_RUN), F.lit(0))).alias("value"))
-    before = F.lower(F.concat_ws(" ", "words_before", F.expr("substring_index(word, value, 1)")))
-    return found.where(F.col("value").rlike("[0-9]")).select(*names, "value", before.alias("before"))
+    # An assignment may begin in the words before. Values are set off by a
+    # control character, so every second part is one.
+    lead = F.concat(F.regexp_extract("words_before", "(?i:" + "|".join(SECRET_WORDS) + ")[\"']?\\s*[=:]?\\s*[\"']?$", 0), F.lit(" "))
+    marked = F.regexp_replace(F.concat("lead", F.translate("word", "\x01", "\x02")), F.lit(_VALUE), F.lit("\x01$0\x01"))
+    parts = rows.withColumn("lead", lead).withColumn("parts", F.split(marked, "\x01")).where(F.size("parts") > 1)
+    found = parts.select("*", F.posexplode("parts").alias("place", "value")).where("place % 2 = 1")
+    in_word = F.expr("substring(array_join(slice(parts, 1, place), ''), length(lead) + 1)")
+    found = found.select(*names, "value", F.lower(F.concat_ws(" ", "words_before", in_word)).alias("before"))
+    return found.where(F.col("value").rlike("[0-9]") | F.col("value").rlike(ISSUED_FORMATS) | F.col("before").rlike(f"({_ASSIGNED}|{_ADDRESS})$"))
 
 
 def describe(findings: DataFrame) -> DataFrame:
@@ -82,17 +103,27 @@ def describe(findings: DataFrame) -> DataFrame:
     })
 
 
+def _plain_verdict() -> Column:
+    """1 for an issuer's format, a password in an address and a value assigned
+    to a word for secrets; 0 if what is assigned is a placeholder or, after a
+    colon and a space, an ordinary word; null for all others."""
+    value, before = F.col("value"), F.col("before")
+    password = before.rlike(_ADDRESS + "$") & F.col("word").contains("@")
+    empty = value.rlike(r"^[$%#]?[{(]|^[*.]+$|^(?i:null|none|nil|true|false|undefined)$") | (value.rlike(r"^\p{L}\p{Ll}*$") & before.rlike(r":\s$"))
+    return F.when(value.rlike(ISSUED_FORMATS) | password, 1).when(before.rlike(_ASSIGNED + "$"), F.when(empty, 0).otherwise(1))
+
+
 def label_by_evidence(findings: DataFrame) -> DataFrame:
     """Findings whose nature is plain, with ``is_secret`` 0 or 1.
 
-    Real: an issuer's format, or an assignment to a word for secrets. False:
-    digits alone, parts of addresses, and what follows a word for harmless
-    things. All others are left out; the forest has to judge them.
+    Real: an issuer's format, a password in an address, or an assignment to a
+    word for secrets. False: placeholders, digits alone, parts of addresses, and
+    what follows a word for harmless things. All others are left out; the forest
+    has to judge them.
     """
     value, before = F.col("value"), F.col("before")
-    assigned = before.rlike("(" + "|".join(SECRET_WORDS) + ")\\s*[=:]\\s*[\"']?$")
     harmless = value.rlike("^[0-9/_+-]+$") | F.col("word").rlike("://|@") | before.rlike("|".join(HARMLESS_WORDS))
-    label = F.when(value.rlike(ISSUED_FORMATS) | assigned, 1).when(harmless, 0)
+    label = F.coalesce(_plain_verdict(), F.when(harmless, 0))
     return findings.withColumn("is_secret", label).where(F.col("is_secret").isNotNull())
 
 
@@ -111,14 +142,14 @@ def train_forest(labelled: DataFrame, trees: int = 30, depth: int = 6) -> Model
     return RandomForestClassifier(labelCol="is_secret", numTrees=trees, maxDepth=depth, seed=1).fit(_with_vector(rows))
 
 
-def judge(findings: DataFrame, forest: Model | None) -> DataFrame:
-    """``findings`` with ``probability`` of being a secret. Without a forest,
-    an issuer's format or an assignment decides."""
+def judge(findings: DataFrame, forest: Model | None, by_evidence: bool = True) -> DataFrame:
+    """``findings`` with ``probability`` of being a secret. The forest judges
+    what isn't plain by itself; unless ``by_evidence``, all but issuers' formats."""
+    plain = _plain_verdict() if by_evidence or forest is None else F.when(F.col("value").rlike(ISSUED_FORMATS), 1)
     if forest is None:
-        certain = F.col("value").rlike(ISSUED_FORMATS) | F.col("before").rlike("(" + "|".join(SECRET_WORDS) + ")\\s*[=:]\\s*[\"']?$")
-        return findings.withColumn("probability", F.when(certain, 1.0).otherwise(0.0))
+        return findings.withColumn("probability", F.coalesce(plain, F.lit(0)).cast("double"))
     judged = forest.transform(_with_vector(describe(findings)))
-    return judged.select(*findings.columns, vector_to_array("probability")[1].alias("probability"))
+    return judged.select(*findings.columns, F.coalesce(plain.cast("double"), vector_to_array("probability")[1]).alias("probability"))
 
 
 def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
@@ -132,19 +163,28 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFram
     """
     found = cut_lineage(find_candidates(docs, [F.col("doc_id")]))
     forest = train_forest(label_by_evidence(found) if labelled is None else labelled)
-    judged = judge(found, forest)
+    judged = judge(found, forest, by_evidence=labelled is None)
     return judged.select("doc_id", "word_no", "value", "before", "probability", (F.col("probability") >= 0.5).alias("is_secret"))
 
 
 def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     """``docs`` with every found secret replaced in ``text``; all rows and
-    columns stay. Equal texts share their findings, whatever their ids."""
+    columns stay. Equal texts share their findings, whatever their ids.
+
+    A long secret is replaced wherever it stands in its text, a shorter one of
+    letters and digits wherever it stands alone, and any other only where it is
+    assigned or part of an address, since it may be an ordinary word."""
     found = cut_lineage(find_candidates(docs, [F.xxhash64("text").alias("doc_id")]))
     judged = judge(found, train_forest(label_by_evidence(found))).where("probability >= 0.5")
     secrets = cut_lineage(judged.groupBy(F.col("doc_id").alias("key")).agg(F.collect_set("value").alias("secrets")))
     # Longest first, so that no secret is cut by a shorter one inside it.
     longest = F.array_sort("secrets", lambda a, b: F.length(b) - F.length(a))
-    hidden = F.aggregate(longest, F.col("row.text"), lambda text, secret: F.replace(text, secret, F.lit(mask)))
+    quoted = lambda secret: F.regexp_replace(secret, "([^A-Za-z0-9])", r"\\$1")
+    alone = lambda secret: F.when(secret.rlike("^(?=.*[0-9])(?=.*[A-Za-z]).{6,}$"), "(?<![A-Za-z0-9])").otherwise(f"(?<={_ASSIGNED}|{_ADDRESS})")
+    new = mask.replace("\\", "\\\\").replace("$", "\\$")
+    hidden = F.aggregate(longest, F.col("row.text"), lambda text, secret: F.when(F.length(secret) >= 16, F.replace(text, secret, F.lit(mask))).otherwise(
+        F.regexp_replace(text, F.concat(alone(secret), quoted(secret), F.lit("(?![A-Za-z0-9])")), F.lit(new))
+    ))
     rows = docs.select(F.xxhash64("text").alias("key"), F.struct(*docs.columns).alias("row")).join(secrets, "key", "left")
     text = F.when(F.col("secrets").isNull(), F.col("row.text")).otherwise(hidden)
     return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
