@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from fareflow.storage import cut_lineage
 
-#: Labelled findings that a forest is trained on at most, chosen by a hash.
+#: Distinct labelled findings that a forest is trained on at most, half of them
+#: of each kind, chosen by a hash.
 TRAINING_FINDINGS = 20_000
 
 #: Words that tend to name a secret, and words that tend to name something harmless.
@@ -133,10 +134,12 @@ def _with_vector(described: DataFrame) -> DataFrame:
 
 def train_forest(labelled: DataFrame, trees: int = 30, depth: int = 6) -> Model | None:
     """A forest from findings with ``is_secret``, or None unless both kinds
-    are there. Uses at most ``TRAINING_FINDINGS`` rows."""
-    place = F.xxhash64("value", "before")
-    rows = describe(labelled).withColumn("place", place).orderBy("place", "value", "before").limit(TRAINING_FINDINGS)
-    rows = cut_lineage(rows.select(*FEATURES, F.col("is_secret").cast("double").alias("is_secret")))
+    are there. Uses at most ``TRAINING_FINDINGS`` distinct findings."""
+    label = F.col("is_secret").cast("double").alias("is_secret")
+    # A finding in a passage that many texts share counts once.
+    once = labelled.groupBy("value", "before", label).agg(F.min("word").alias("word"))
+    drawn = lambda kind: once.where(F.col("is_secret") == kind).orderBy(F.xxhash64("value", "before"), "value", "before").limit(TRAINING_FINDINGS // 2)
+    rows = cut_lineage(describe(drawn(0).union(drawn(1))).select(*FEATURES, "is_secret"))
     if rows.select("is_secret").distinct().count() < 2:
         return None
     return RandomForestClassifier(labelCol="is_secret", numTrees=trees, maxDepth=depth, seed=1).fit(_with_vector(rows))
