@@ -14,7 +14,7 @@ from fareflow.llm.packing import pack_documents
 from fareflow.llm.queries import toxicity_model, word_tokenizer
 from fareflow.llm.secrets import mask_secrets
 from fareflow.llm.toxicity import score_documents
-from fareflow.storage import run_folder
+from fareflow.storage import cut_lineage, run_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -24,10 +24,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps one document of each group of similar ones, that with the smallest id."""
-    groups = similar_documents(docs)
-    dropped = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keeps one document of each group of similar ones, that with the smallest id.
+
+    Rows are told apart by id and text, so an id may repeat. Texts without
+    words are similar to none and all stay."""
+    row = F.xxhash64("doc_id", "text")
+    groups = cut_lineage(similar_documents(docs.select(row.alias("doc_id"), "text")).where("n_shingles > 0").groupBy(F.col("doc_id").alias("row"), "component_id").agg(F.count(F.lit(1)).alias("n")))
+    ids = docs.select(row.alias("row"), "doc_id").distinct()
+    first = groups.join(ids, "row").groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("first"))
+    marked = cut_lineage(groups.join(first, "component_id").select("row", (F.col("row") == F.col("first")).alias("kept"), "n").where("not kept or n > 1"))
+    keyed = docs.withColumn("row", row)
+    single = keyed.join(marked, "row", "left_anti")
+    repeated = marked.where("kept").select("row")
+    if repeated.isEmpty():
+        return single.select(*docs.columns)
+    return single.union(keyed.join(repeated, "row", "left_semi").select(*single.columns).dropDuplicates(["row"])).select(*docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
