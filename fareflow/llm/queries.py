@@ -12,13 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow.llm import toxicity
+from fareflow.llm.byte_bpe import encode_documents
 from fareflow.llm.mixing import mixing_schedule, word_count
 from fareflow.llm.near_vectors import near_duplicate_vectors
 from fareflow.llm.ngram_join import similar_documents
 from fareflow.llm.packing import pack_documents
+from fareflow.llm.phrases import collocations
 from fareflow.llm.secrets import scan_secrets
 from fareflow.llm.training_order import read_training_order, write_training_order
 from fareflow.llm.vector_search import top_inner_products
+from fareflow.llm.whitening import whiten
 from fareflow.storage import cut_lineage, run_folder
 
 
@@ -88,3 +91,18 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"))
     schedule = mixing_schedule(cut_lineage(docs)).orderBy("finish", "doc_id")
     return schedule.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "finish")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations(_table(spark, folder, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings on their eight strongest components, whitened."""
+    return whiten(_table(spark, folder, "embeddings")).withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Checksums of every document's byte-level tokens, and of what they decode to."""
+    return encode_documents(_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
