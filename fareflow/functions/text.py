@@ -29,9 +29,11 @@ def field(fields: Column, i: int) -> Column:
 
 
 def parse_decimal(text: Column | str) -> Column:
-    """Text to double when it is a plain decimal number, else NULL."""
+    """Text to double when it is a plain decimal number that a double can
+    hold, else NULL."""
     text = as_col(text)
-    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+    value = text.try_cast("double")
+    return F.when(text.rlike(DECIMAL_PATTERN) & (F.abs(value) < float("inf")), value)
 
 
 def hour_label(ts_text: Column | str) -> Column:

@@ -11,10 +11,12 @@ a couple of scalars per checkpoint (the convergence check).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareflow.storage import cut_lineage
+from fareflow.storage import cut_lineage, stored
 
 # Cut lineage every this many iterations.
 CHECKPOINT_EVERY = 10
@@ -93,42 +95,54 @@ def modularity_communities(edges: DataFrame) -> DataFrame:
     don't matter). Every node starts alone. Two communities gain by merging
     when the weight between them exceeds what their total weights would give
     by chance, so a hub that links to everything draws nobody in particular.
-    In each round all pairs that are each other's best partner merge (ties: the
-    partner with the smaller id); there is one as long as any merger gains, and
-    every merger raises modularity, so the rounds end. Returns ``node``,
-    ``community`` (its smallest node) and ``modularity`` of the whole partition.
+
+    In each round a fair half of the communities, chosen by a hash, may join
+    the other half. Each turns to the partner with the highest gain, if that is
+    in the other half. A partner takes several at once, from the highest gain
+    down, as long as each still gains with all those before it in. So every
+    round raises modularity and merges a good share of what can be merged; the
+    rounds end when no merger gains. Returns ``node``, ``community`` (its
+    smallest node) and ``modularity`` of the whole partition.
     """
     ends = edges.where(F.col("src") != F.col("dst")).select(
         F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"), F.col("weight").cast("double").alias("w")
     )
-    between = cut_lineage(ends.groupBy("a", "b").agg(F.sum("w").alias("w")))
+    between = stored(ends.groupBy("a", "b").agg(F.sum("w").alias("w")))
     sides = F.inline(F.array(F.struct("a", "b", "w"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"), "w")))
     total = between.agg(F.sum("w")).first()[0] or 1.0
     # Share of all link ends that lie in each community.
-    shares = cut_lineage(between.select(sides).groupBy("a").agg((F.sum("w") / (2 * total)).alias("share")))
+    shares = stored(between.select(sides).groupBy("a").agg((F.sum("w") / (2 * total)).alias("share")))
     members = shares.select(F.col("a").alias("node"), F.col("a").alias("community"))
-    while True:
+    for turn in count():
         other = shares.select(F.col("a").alias("b"), F.col("share").alias("share_b"))
         gains = between.select(sides).join(shares, "a").join(other, "b").select(
-            "a", "b", (F.col("w") / total - 2 * F.col("share") * F.col("share_b")).alias("gain")
+            "a", "b", "share", (F.col("w") / total - 2 * F.col("share") * F.col("share_b")).alias("gain")
         ).where("gain > 1e-12")
-        # Ties must be broken alike from both sides: by the pair, not the partner.
-        order = F.struct("gain", -F.least("a", "b"), -F.greatest("a", "b"))
-        best = gains.groupBy("a").agg(F.max_by("b", order).alias("b"))
-        mutual = best.join(best.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"]).where("a < b")
-        moves = cut_lineage(mutual.select(F.col("b").alias("old"), F.col("a").alias("new")))
-        if not moves.limit(1).count():
+        best = stored(gains.groupBy("a").agg(F.max(F.struct("gain", -F.col("b"), "share")).alias("best")).select(
+            "a", (-F.col("best.col2")).alias("b"), "best.gain", "best.share"
+        ))
+        if best.isEmpty():
             break
+        may_join = lambda c: F.pmod(F.xxhash64(c, F.lit(turn)), F.lit(2)) == 1
+        queue = Window.partitionBy("b").orderBy(F.desc("gain"), "a").rowsBetween(Window.unboundedPreceding, -1)
+        # Those before in the queue may be strangers: by chance alone, each
+        # would lower the gain by this much.
+        crowded = 2 * F.col("share") * F.coalesce(F.sum("share").over(queue), F.lit(0.0))
+        asked = best.where(may_join("a") & ~may_join("b")).withColumn("left", F.col("gain") - crowded)
+        moves = stored(asked.where("left > 1e-12").select(F.col("a").alias("old"), F.col("b").alias("new")))
 
         def moved(df: DataFrame, column: str) -> DataFrame:
             return df.join(moves, df[column] == moves["old"], "left").withColumn(column, F.coalesce("new", column)).drop("old", "new")
 
-        members = cut_lineage(moved(members, "community"))
-        shares = cut_lineage(moved(shares, "a").groupBy("a").agg(F.sum("share").alias("share")))
+        members = moved(members, "community")
+        if turn % CHECKPOINT_EVERY == CHECKPOINT_EVERY - 1:
+            members = stored(members)
+        shares = stored(moved(shares, "a").groupBy("a").agg(F.sum("share").alias("share")))
         merged = moved(moved(between, "a"), "b").where("a != b")
-        between = cut_lineage(
+        between = stored(
             merged.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.sum("w").alias("w"))
         )
     outside = between.agg(F.coalesce(F.sum("w"), F.lit(0.0))).first()[0]
     chance = shares.agg(F.coalesce(F.sum(F.col("share") ** 2), F.lit(0.0))).first()[0]
-    return members.withColumn("modularity", F.lit(1 - outside / total - chance))
+    named = members.join(members.groupBy("community").agg(F.min("node").alias("first")), "community")
+    return named.select("node", F.col("first").alias("community"), F.lit(1 - outside / total - chance).alias("modularity"))

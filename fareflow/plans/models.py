@@ -14,12 +14,14 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareflow.functions.geo import coords_in_range, haversine_km, nonzero_coords
 from fareflow.functions.time import duration_minutes, duration_seconds, hour_start, ntz_literal
+from fareflow.operators.periods import main_period
 from fareflow.plans.zones import pickup_zone_join
 
 PICKUP, DROPOFF = "tpep_pickup_datetime", "tpep_dropoff_datetime"
@@ -97,13 +99,28 @@ def fare_model(trips: DataFrame, zones: DataFrame, test_share: float = 0.2, seed
     return _regression_metrics(model.transform(rows), "linear_regression")
 
 
+def _best_limit(scored: DataFrame, steps: int = 1000) -> float:
+    """The probability ``p`` from which on ``hit`` is told best, by F1.
+
+    Only a count for each thousandth comes to the driver."""
+    counts = scored.groupBy(F.floor(F.col("p") * steps).alias("step")).agg(F.count(F.lit(1)).alias("n"), F.count_if("hit").alias("hits")).collect()
+    every, best, limit, n, hits = sum(r.hits for r in counts), 0.0, 2.0, 0, 0
+    for r in sorted(counts, key=lambda r: -r.step):
+        n, hits = n + r.n, hits + r.hits
+        if 2 * hits / (n + every) > best:
+            best, limit = 2 * hits / (n + every), r.step / steps
+    return limit
+
+
 def tip_classifier(trips: DataFrame, zones: DataFrame, test_share: float = 0.2, seed: int = 13) -> DataFrame:
     """Logistic model of whether a card-paid trip carries a tip.
 
     Nearly every such trip does, so that a model could be right by always
-    saying yes. Trips of both kinds weigh the same in training, and the
-    held-out result gives, besides accuracy and area under ROC, the accuracy
-    of always saying yes or no and the share found of each kind.
+    saying yes. Trips of both kinds weigh the same in training. How sure the
+    model must be to call a trip untipped is chosen on the training rows, where
+    untipped trips are told best (by F1). The held-out result gives, besides
+    accuracy and area under ROC, the accuracy of always saying yes or no, the
+    share found of each kind, and how many trips called untipped are.
     """
     rows = _time_features(pickup_zone_join(trips, zones)).where(
         (F.col("payment_type") == 1)
@@ -141,7 +158,10 @@ def tip_classifier(trips: DataFrame, zones: DataFrame, test_share: float = 0.2,
     train = F.col("held_out") == F.lit(False)
     n = rows.agg(F.count(F.when(train, 1)).alias("all"), F.count(F.when(train & (F.col("label") == 1), 1)).alias("tipped")).first()
     weight = F.when(F.col("label") == 1, n["all"] / max(n.tipped, 1)).otherwise(n["all"] / max(n["all"] - n.tipped, 1))
-    predictions = pipeline.fit(rows.where(train).withColumn("weight", weight)).transform(rows.where("held_out"))
+    judged = pipeline.fit(rows.where(train).withColumn("weight", weight)).transform(rows)
+    untipped = vector_to_array("probability")[0]
+    limit = _best_limit(judged.where(train).select(untipped.alias("p"), (F.col("label") == 0).alias("hit")))
+    predictions = judged.where("held_out").withColumn("prediction", (untipped < limit).cast("double"))
     right = (F.col("prediction") == F.col("label")).cast("double")
     tipped = F.col("label") == 1
     stats = predictions.agg(
@@ -150,11 +170,12 @@ def tip_classifier(trips: DataFrame, zones: DataFrame, test_share: float = 0.2,
         F.greatest(F.avg("label"), 1 - F.avg("label")).alias("majority"),
         F.avg(F.when(tipped, right)).alias("tipped_recall"),
         F.avg(F.when(~tipped, right)).alias("untipped_recall"),
+        F.avg(F.when(F.col("prediction") == 0, right)).alias("untipped_precision"),
     ).first()
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(predictions)
     return predictions.sparkSession.createDataFrame(
-        [("logistic_regression", n["all"], stats.n, stats.accuracy, auc, stats.majority, stats.tipped_recall, stats.untipped_recall)],
-        "model string, train_rows long, test_rows long, accuracy double, auc double, majority_accuracy double, tipped_recall double, untipped_recall double",
+        [("logistic_regression", n["all"], stats.n, stats.accuracy, auc, stats.majority, stats.tipped_recall, stats.untipped_recall, stats.untipped_precision)],
+        "model string, train_rows long, test_rows long, accuracy double, auc double, majority_accuracy double, tipped_recall double, untipped_recall double, untipped_precision double",
     )
 
 
@@ -209,19 +230,21 @@ def pickup_hotspot_clusters(gps_trips: DataFrame, k: int = 8, seed: int = 5) ->
 def zone_demand_forecast(trips: DataFrame, zones: DataFrame, fading: float = 0.85, horizon_days: int = 7) -> DataFrame:
     """Hourly pickups per borough for the ``horizon_days`` after the data ends.
 
-    A seasonal profile over all whole weeks of the feed's main year up to its
-    latest pickup: for each borough, weekday and hour, the weighted mean of
+    A seasonal profile over all whole weeks up to the latest pickup, stray dates
+    aside: for each borough, weekday and hour, the weighted mean of
     that slot's pickups, each week counting ``fading`` times as much as the one
     after it and hours without pickups as zero. Every borough has a row for
     every hour. ``last_week_error`` is the mean absolute error per hour when the
     last week is forecast from the weeks before it (NULL if there are none).
     """
     joined = pickup_zone_join(trips, zones).where(F.col(PICKUP).isNotNull())
-    per_year = joined.groupBy(F.year(PICKUP).alias("y")).agg(F.count(F.lit(1)).alias("n"), F.min(PICKUP).alias("first"), F.max(PICKUP).alias("last"))
-    main = per_year.orderBy(F.col("n").desc(), "y").first()
-    hours = int((main["last"] - main["first"]).total_seconds() // 3600) + 1
+    period = main_period(joined, PICKUP)
+    if period is None:
+        return trips.sparkSession.createDataFrame([], "borough string, forecast_hour timestamp_ntz, expected_pickups double, last_week_error double")
+    first, last = period
+    hours = int((last - first).total_seconds() // 3600) + 1
     weeks = max(1, hours // 168)
-    end = hour_start(ntz_literal(main["last"])) + F.make_dt_interval(hours=F.lit(1))
+    end = hour_start(ntz_literal(last)) + F.make_dt_interval(hours=F.lit(1))
     # 0 is the last week; slots are hours counted back from the end.
     back = F.floor(duration_seconds("hour_start", end) / 3600) - 1
     start = end - F.make_dt_interval(days=F.lit(7 * weeks))

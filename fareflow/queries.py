@@ -11,11 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareflow.plans import approx, calendar, centroids, conversion, fleet, gps, graph, models, quality, vendors, warehouse, zones
+from fareflow.plans import (
+    approx, areas, calendar, centroids, conversion, fleet, gps, graph, history, models, profiles, quality, shifts, subtotals, vendors, warehouse, zones,
+)
 from fareflow.sources.csv_lines import GPS_LINES
 from fareflow.sources.tables import TripTables
 from fareflow.storage import run_folder
-from fareflow.streaming import ingest, jobs, lateness, runner, sources
+from fareflow.streaming import ingest, jobs, lateness, runner, silence, sources
 
 
 def _t(spark: SparkSession, data_dir: str | TripTables) -> TripTables:
@@ -449,6 +451,41 @@ def zone_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.zone_communities(_t(spark, data_dir).yellow_trips())
 
 
+def dense_pickup_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Areas of any shape in which GPS pickups crowd together."""
+    return areas.dense_pickup_areas(_t(spark, data_dir).gps_trips())
+
+
+def revenue_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue by pickup borough, month and payment type, with all subtotals."""
+    return subtotals.revenue_subtotals(*_yz(spark, data_dir))
+
+
+def rolling_route_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct routes and median distance over the four weeks up to each day,
+    from daily summaries."""
+    table = f"{run_folder(spark, 'daily-summaries')}/table"
+    profiles.add_trips(_t(spark, data_dir).yellow_trips(), table)
+    return profiles.rolling_route_profile(spark, table)
+
+
+def trip_record_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was known about every delivered trip, and between which deliveries."""
+    table = f"{run_folder(spark, 'trip-history')}/table"
+    history.add_deliveries(_t(spark, data_dir).trip_messages(), table)
+    return history.trip_record_history(spark, table)
+
+
+def shared_taxi_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-to-one pairs of delivered trips that could have shared a taxi."""
+    return fleet.shared_taxi_pairs(warehouse.latest_messages(_t(spark, data_dir).trip_messages()))
+
+
+def zone_demand_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which the demand in a pickup zone changed for good."""
+    return shifts.zone_demand_shifts(_t(spark, data_dir).yellow_trips())
+
+
 # Streaming reports: each runs its stream over the table's files until no
 # input is left, then returns the sink's contents. Checkpoint and output live
 # in the ``state`` folder; a later call with the same folder goes on where the
@@ -533,6 +570,15 @@ def stream_late_trip_count(spark: SparkSession, data_dir: str, state: str | None
     return lateness.read_late_trip_counts(spark, f"{folder}/output")
 
 
+def stream_silent_zones(spark: SparkSession, data_dir: str, state: str | None = None, files: int = FILES_PER_BATCH) -> DataFrame:
+    """Stream trip messages and alert when a pickup zone falls silent."""
+    folder = state or run_folder(spark, "stream_silent_zones")
+    messages = sources.message_stream(spark, _t(spark, data_dir).path("trip_messages"), files)
+    handler = silence.silent_zone_handler(f"{folder}/alerts", f"{folder}/zones")
+    runner.run_batches(messages, f"{folder}/checkpoint", handler).awaitTermination()
+    return silence.read_silent_zones(spark, f"{folder}/alerts")
+
+
 # Models
 
 

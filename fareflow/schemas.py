@@ -83,6 +83,19 @@ CHARGE_COLUMNS = (
     "Airport_fee",
 )
 
+# Trips as vehicles deliver them, with repeats and corrections.
+TRIP_MESSAGE_FIELDS = (
+    ("message_id", "bigint"),
+    ("trip_id", "bigint"),
+    ("delivery", "bigint"),
+    ("VendorID", "int"),
+    ("tpep_pickup_datetime", "timestamp_ntz"),
+    ("tpep_dropoff_datetime", "timestamp_ntz"),
+    ("PULocationID", "bigint"),
+    ("DOLocationID", "bigint"),
+    ("total_amount", "double"),
+)
+
 # Placeholder boroughs of the lookup: literal values, not NULLs.
 PLACEHOLDER_BOROUGHS = ("Unknown", "N/A")
 
@@ -109,3 +122,4 @@ def struct_type(fields: tuple[tuple[str, str], ...]) -> T.StructType:
 YELLOW_TRIP_SCHEMA = struct_type(YELLOW_TRIP_FIELDS)
 GPS_TRIP_SCHEMA = struct_type(GPS_TRIP_FIELDS)
 ZONE_SCHEMA = struct_type(ZONE_FIELDS)
+TRIP_MESSAGE_SCHEMA = struct_type(TRIP_MESSAGE_FIELDS)

@@ -45,3 +45,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     the start when an executor is lost."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a table in the checkpoint folder and read it back.
+
+    Loops that join what they join again need this rather than
+    ``cut_lineage``: a checkpoint keeps Spark's size estimate, which each join
+    multiplies, so that after some turns the estimate itself fills the memory.
+    """
+    folder = run_folder(df.sparkSession, "tables")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from fareflow.schemas import YELLOW_TRIP_SCHEMA
+from fareflow.schemas import TRIP_MESSAGE_SCHEMA, YELLOW_TRIP_SCHEMA
 
 LINE_SCHEMA = T.StructType([T.StructField("value", T.StringType(), True)])
 
@@ -40,6 +40,11 @@ def yellow_trip_stream(spark: SparkSession, path: str, max_files_per_trigger: in
     return parquet_stream(spark, path, YELLOW_TRIP_SCHEMA, max_files_per_trigger)
 
 
+def message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Trip messages as a stream."""
+    return parquet_stream(spark, path, TRIP_MESSAGE_SCHEMA, max_files_per_trigger)
+
+
 def line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw CSV lines (one string column ``value``) as a stream."""
     return parquet_stream(spark, path, LINE_SCHEMA, max_files_per_trigger)

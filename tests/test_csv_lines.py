@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from fareflow.plans.conversion import gps_line_triage, yellow_line_triage, yellow_lines_to_table
+from fareflow.plans.conversion import gps_line_triage, monthly_trip_stats_csv, yellow_line_triage, yellow_lines_to_table
 from fareflow.schemas import GPS_TRIP_HEADER, YELLOW_TRIP_HEADER
 from fareflow.sources.csv_lines import YELLOW_LINES, malformed_lines, parse_zone_lines
 
@@ -83,3 +83,10 @@ def test_fast_path_edges(spark):
     assert sorted(str(r.tpep_pickup_datetime) for r in kept)[0] == "2024-01-01 08:45:20"
     assert any(r.tpep_pickup_datetime is None for r in kept)
     assert any(r.fare_amount == 1500.0 for r in kept) and any(r.PULocationID == -195 for r in kept)
+
+
+def test_distance_beyond_a_double_is_left_out(spark):
+    """Made-up lines: a distance of 1e999 must not make a month's mean infinite."""
+    values = [YELLOW_TRIP_HEADER, GOOD, GOOD.replace("2.53", "1e999"), GOOD.replace("2.53", "4.53")]
+    (row,) = monthly_trip_stats_csv(lines(spark, values)).collect()
+    assert row.total_trips == 2 and abs(row.avg_distance - 3.53) < 1e-9

@@ -9,11 +9,14 @@ import os
 import pytest
 
 from fareflow import queries as q
-from fareflow.plans import approx, calendar, centroids, conversion, fleet, gps, quality, vendors, warehouse, zones
-from fareflow.streaming import jobs
+from fareflow.plans import approx, calendar, centroids, conversion, fleet, gps, history, quality, subtotals, vendors, warehouse, zones
+from fareflow.streaming import jobs, silence
 from tests.compare import assert_same_rows
 
 CASES = {
+    "revenue_subtotals": subtotals.REVENUE_SUBTOTALS_SQL,
+    "trip_record_history": history.TRIP_RECORD_HISTORY_SQL,
+    "shared_taxi_pairs": fleet.SHARED_TAXI_PAIRS_SQL,
     "trip_warehouse_load": warehouse.TRIP_WAREHOUSE_LOAD_SQL,
     "current_trip_records": warehouse.CURRENT_TRIP_RECORDS_SQL,
     "shareable_trips": fleet.SHAREABLE_TRIPS_SQL,
@@ -84,6 +87,7 @@ CASES = {
 }
 
 STREAM_CASES = {
+    "stream_silent_zones": silence.STREAM_SILENT_ZONES_SQL,
     "stream_hourly_zone_pickups": jobs.STREAM_HOURLY_ZONE_PICKUPS_SQL,
     "stream_borough_revenue": jobs.STREAM_BOROUGH_REVENUE_SQL,
     "stream_night_trips": jobs.STREAM_NIGHT_TRIPS_SQL,
