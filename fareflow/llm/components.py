@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareflow.storage import cut_lineage
+from fareflow.storage import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,12 +20,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     steps are joins and partial aggregates; a hub costs one partial row per
     task. Passes run until nothing changes.
     """
-    both = cut_lineage(
+    both = stored(
         links.select("a", "b").where(F.col("a") != F.col("b"))
         .select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
         .distinct()
     )
-    parents = cut_lineage(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near"))
+    parents = stored(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near"))
                           .select("node", F.least("node", "near").alias("root")))
     while True:
         seen = (
@@ -40,7 +40,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
         hooked = offers.groupBy("node").agg(F.min("to").alias("to"))
         up = hooked.select(F.col("node").alias("to"), F.col("to").alias("top"))
-        new = cut_lineage(
+        new = stored(
             hooked.join(up, "to").select("node", F.col("top").alias("root"))
             .join(parents.withColumnRenamed("root", "old"), "node")
         )
