@@ -14,7 +14,8 @@ link that would connect two groups is missed.
 
 Each comparison first bounds the overlap from above with hashed bitmaps,
 ``(|x| + |y| - differing bits) / 2``, and only pairs that could pass are
-settled exactly by intersecting their sorted shingle arrays.
+settled exactly by intersecting their sorted shingle arrays, made again from
+the texts.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,6 +43,8 @@ BITMAP_WORDS = 16
 BLOCK_SETS = 2048
 # Word hashes kept by a worker.
 KEPT_WORDS = 400_000
+# Shingles of texts that are kept while pairs are settled.
+KEPT_SHINGLES = 2_000_000
 
 
 class _WordHashes(dict):
@@ -134,14 +138,17 @@ def _signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
     )
 
 
-def _shingle_arrays(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """The sorted shingles of the sets in ``wanted`` (``key`` and ``doc_id``,
-    the smallest document with that set)."""
+def _packed_texts(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """A compressed text for each set in ``wanted`` (``key`` and ``doc_id``, the
+    smallest document with that set). It takes a third of the room of the
+    shingles, which are random numbers, and gives them again at any time."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor(level=3).compress
         for batch in slices(batches):
-            own = [shingles(t, width).tobytes() for t in batch.column(1).to_pylist()]
-            keys = [xxhash.xxh3_64_intdigest(x) - 2**63 for x in own]
+            texts = batch.column(1).to_pylist()
+            keys = [xxhash.xxh3_64_intdigest(shingles(t, width).tobytes()) - 2**63 for t in texts]
+            own = [pack((t or "").encode("utf-8", "replace")) for t in texts]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys, pa.int64()), pa.array(own, pa.binary())], ["doc_id", "key", "own"])
 
     ids = bounded_broadcast(wanted.select("doc_id").distinct())
@@ -153,14 +160,22 @@ def _shingle_arrays(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame
     )
 
 
-def _settle(pairs: DataFrame, percent: int) -> DataFrame:
+def _settle(pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``, ``own_a``, ``own_b``) that link."""
 
     def exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Many pairs share a text; those met last are kept.
+        unpack, known, held = zstandard.ZstdDecompressor().decompress, {}, 0
         for batch in slices(batches):
             keep = []
-            for x, y in zip(batch.column("own_a").to_pylist(), batch.column("own_b").to_pylist()):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+            for pair in zip(*(batch.column(c).to_pylist() for c in ("a", "own_a", "b", "own_b"))):
+                if held > KEPT_SHINGLES:
+                    known, held = {}, 0
+                for key, packed in (pair[:2], pair[2:]):
+                    if key not in known:
+                        known[key] = shingles(unpack(packed).decode("utf-8"), width)
+                        held += len(known[key])
+                x, y = known[pair[0]], known[pair[2]]
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
@@ -189,12 +204,12 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     def linked(pairs: DataFrame) -> DataFrame:
         near = cut_lineage(pairs)
         wanted = near.select(F.explode(F.array("a", "b")).alias("key")).distinct().join(sets, "key").select("key", "doc_id")
-        arrays = _shingle_arrays(docs, wanted, width)
+        texts = _packed_texts(docs, wanted, width)
         full = (
-            near.join(arrays.select(F.col("key").alias("a"), F.col("own").alias("own_a")), "a")
-            .join(arrays.select(F.col("key").alias("b"), F.col("own").alias("own_b")), "b")
+            near.join(texts.select(F.col("key").alias("a"), F.col("own").alias("own_a")), "a")
+            .join(texts.select(F.col("key").alias("b"), F.col("own").alias("own_b")), "b")
         )
-        return cut_lineage(_settle(full, percent))
+        return cut_lineage(_settle(full, width, percent))
 
     links = linked(_may_pass(_leader_pairs(tiles, percent), bitmaps, percent))
     roots = connected_components(links)
