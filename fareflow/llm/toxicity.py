@@ -139,9 +139,19 @@ def train(labelled: DataFrame, **how) -> ToxicityModel:
             own = [text_features(t).tobytes() for t in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(own, pa.binary()), batch.column(1)], ["features", "toxic"])
 
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # In a fixed order, so that reruns give the same weights.
+        rows = sorted((toxic, own) for batch in batches for own, toxic in zip(*(c.to_pylist() for c in batch.columns)))
+        model = fit([np.frombuffer(own, np.int32) for _, own in rows], [toxic for toxic, _ in rows], **how)
+        features, weights = [None, *model.weights], [model.offset, *model.weights.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(features, pa.int32()), pa.array(weights, pa.float64())], ["feature", "weight"])
+
     chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-    rows = chosen.select("text", F.col("toxic").cast("int")).mapInArrow(extract, "features binary, toxic int").collect()
-    return fit([np.frombuffer(r.features, np.int32) for r in rows], [r.toxic for r in rows], **how)
+    found = chosen.select("text", F.col("toxic").cast("int")).mapInArrow(extract, "features binary, toxic int")
+    # The sample is bounded, so one task can fit; only the weights come back.
+    weights = {r.feature: r.weight for r in found.repartition(1).mapInArrow(learn, "feature int, weight double").collect()}
+    offset = weights.pop(None)
+    return ToxicityModel(weights, offset)
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
