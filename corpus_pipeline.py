@@ -20,7 +20,9 @@ from fareflow.storage import cut_lineage, run_folder
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leaves out documents that the classifier scores 0.3 or more."""
     model = toxicity_model(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return score_documents(docs, model).where("score < 0.3").select(*docs.columns)
+    # As one column, so that a column of documents may have any name.
+    rows = docs.select("text", F.struct(*docs.columns).alias("document"))
+    return score_documents(rows, model).where("score < 0.3").select("document.*")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -33,12 +35,12 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     ids = docs.select(row.alias("row"), "doc_id").distinct()
     first = groups.join(ids, "row").groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("first"))
     marked = cut_lineage(groups.join(first, "component_id").select("row", (F.col("row") == F.col("first")).alias("kept"), "n").where("not kept or n > 1"))
-    keyed = docs.withColumn("row", row)
+    keyed = docs.select(row.alias("row"), F.struct(*docs.columns).alias("document"))
     single = keyed.join(marked, "row", "left_anti")
     repeated = marked.where("kept").select("row")
     if repeated.isEmpty():
-        return single.select(*docs.columns)
-    return single.union(keyed.join(repeated, "row", "left_semi").select(*single.columns).dropDuplicates(["row"])).select(*docs.columns)
+        return single.select("document.*")
+    return single.union(keyed.join(repeated, "row", "left_semi").select(*single.columns).dropDuplicates(["row"])).select("document.*")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
