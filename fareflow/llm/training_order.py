@@ -60,7 +60,7 @@ def write_training_order(docs: DataFrame, folder: str, tokenizer: str, length: i
     empty ones too; the last sequence is filled up with it. The ids are first
     kept as a table in the checkpoint folder: only when all are counted is it
     known where each part of the stream starts and how many slots there are.
-    ``folder`` must not exist.
+    ``folder`` must not exist. Ids above 65,535 don't fit a record and raise.
     """
     spark, end = docs.sparkSession, np.array([end_id], "<u4").tobytes()
 
@@ -68,7 +68,10 @@ def write_training_order(docs: DataFrame, folder: str, tokenizer: str, length: i
         part, at, encode_texts = TaskContext.get().partitionId(), 0, encoder(tokenizer).encode
         for batch in slices(batches):
             ids = b"".join([x for own in encode_texts(batch.column(0).to_pylist()) for x in (own, end)])
-            short = np.frombuffer(ids, "<u4").astype("<u2")
+            whole = np.frombuffer(ids, "<u4")
+            if whole.max(initial=0) > 0xFFFF:
+                raise ValueError(f"Token id {whole.max()} doesn't fit 16 bits")
+            short = whole.astype("<u2")
             yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([at]), pa.array([len(short)]), pa.array([short.tobytes()])], ["part", "at", "n", "ids"])
             at += len(short)
 
@@ -111,10 +114,19 @@ def write_training_order(docs: DataFrame, folder: str, tokenizer: str, length: i
     return total
 
 
+def _shards_from(first: int) -> str:
+    """A pattern of the file names of shard ``first`` and all later ones."""
+    number, any_digit = f"{first:05d}", "[0-9]"
+    larger = [f"{number[:i]}[{int(d) + 1}-9]{any_digit * (len(number) - i - 1)}" for i, d in enumerate(number) if d != "9"]
+    longer = [f"[1-9]{any_digit * n}" for n in range(len(number), 10)]
+    return f"part-{{{','.join([number, *larger, *longer])}}}-*"
+
+
 def read_training_order(spark: SparkSession, folder: str, length: int = 2048, shard_sequences: int = 4096, first_slot: int = 0) -> DataFrame:
     """``slot`` and ``ids`` (unsigned 16-bit numbers) from ``first_slot`` on.
 
-    Shards before that slot aren't read.
+    Files of earlier shards are left out by name, so resuming late costs no more
+    than what is left.
     """
     stride = 2 * length + 1
 
@@ -130,5 +142,5 @@ def read_training_order(spark: SparkSession, folder: str, length: int = 2048, sh
                     )
 
     shard = F.regexp_extract("path", r"part-(\d+)", 1).cast("long")
-    files = spark.read.format("binaryFile").load(folder).select(shard.alias("shard"), "content")
-    return files.where(F.col("shard") >= first_slot // shard_sequences).mapInArrow(records, "slot long, ids binary")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", _shards_from(first_slot // shard_sequences)).load(folder)
+    return files.select(shard.alias("shard"), "content").mapInArrow(records, "slot long, ids binary")

@@ -1,6 +1,7 @@
 """Training-order shards and token rollups: round trips and repeats."""
 
 import os
+import re
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from fareflow.llm.packing import best_fit_decreasing, pack_documents
 from fareflow.llm.token_counts import commit_batch, count_tokens, signed, token_totals
 from fareflow.llm.tokens import encoder
-from fareflow.llm.training_order import read_training_order, training_slots, write_training_order
+from fareflow.llm.training_order import _shards_from, read_training_order, training_slots, write_training_order
 
 
 @pytest.fixture(scope="module")
@@ -34,10 +35,35 @@ def test_shards_hold_the_stream(spark, scratch, path):
     got = np.concatenate([rows[s] for s in training_slots(np.arange(total), total, 3).tolist()])
     stored = [r.text for r in docs.collect()]
     stream = np.concatenate([np.append(np.frombuffer(ids, "<u4"), 1) for ids in encoder(path).encode(stored)])
-    # Partitions may be read in another order than rows are collected.
-    assert len(got) - len(stream) in range(16) and sorted(got[: len(stream)]) == sorted(stream)
-    later = read_training_order(spark, f"{scratch}/shards", 16, 10, first_slot=25).collect()
-    assert sorted(r.slot for r in later) == list(range(25, total))
+    assert len(got) - len(stream) in range(16) and (got[len(stream) :] == 1).all()
+    # Partitions may be read in another order than rows are collected, so whole documents are compared.
+    documents = lambda ids: sorted(tuple(d) for d in np.split(ids, np.flatnonzero(ids == 1) + 1))
+    assert documents(got[: len(stream)]) == documents(stream)
+    later = read_training_order(spark, f"{scratch}/shards", 16, 10, first_slot=25)
+    assert sorted(r.slot for r in later.collect()) == list(range(25, total))
+    numbers = {int(f.rsplit("/", 1)[1].split("-")[1]) for f in later.inputFiles()}
+    assert numbers == set(range(2, -(-total // 10)))
+
+
+def test_names_of_later_shards():
+    def chosen(first, shard):
+        options = _shards_from(first)[len("part-{") : -len("}-*")].split(",")
+        return any(re.fullmatch(o, f"{shard:05d}") for o in options)
+
+    shards = [0, 1, 9, 10, 99, 100, 12_344, 12_345, 12_346, 19_999, 20_000, 99_999, 100_000, 1_234_567]
+    for first in shards:
+        assert [s for s in shards if chosen(first, s)] == [s for s in shards if s >= first]
+
+
+def test_large_ids_raise(spark, scratch, path):
+    docs = spark.createDataFrame([("a",)], "text string")
+    with pytest.raises(Exception, match="doesn't fit 16 bits"):
+        write_training_order(docs, f"{scratch}/shards", path, end_id=65_536)
+
+
+def test_no_documents_no_shards(spark, scratch, path):
+    assert write_training_order(spark.createDataFrame([], "text string"), f"{scratch}/shards", path) == 0
+    assert read_training_order(spark, f"{scratch}/shards").count() == 0
 
 
 def test_packing(spark, path):
