@@ -3,8 +3,9 @@
 Every vector is filed under its nearest pivot, in a ring (annulus) of distances
 around it. The distance from a query to a pivot bounds its distance to anything
 in a ring by the triangle inequality, and with it the inner product. A query
-first visits its most promising ring, which gives a score to beat, and then only
-the rings whose bound reaches that score. Nothing is skipped that could count.
+visits its rings from the highest bound down, in turns of growing size. What it
+has found so far is the score to beat, and it stops where the bounds fall below
+that. Nothing is skipped that could count.
 
 Rings are cut into blocks of bounded size, and so are the queries; a block of
 queries meets a block of vectors in one matrix product.
@@ -23,6 +24,8 @@ from fareflow.storage import cut_lineage
 
 # Pivots (vectors taken by a hash of their id) and rings around each.
 PIVOTS, RINGS = 32, 8
+# Rings that a query has visited at most after each turn.
+TURNS = (1, 8, 64, PIVOTS * RINGS)
 # Vectors, and queries, in one block.
 BLOCK_VECTORS = 4096
 # Components are multiplied by this and rounded down.
@@ -148,19 +151,25 @@ def top_inner_products(vectors: DataFrame, is_query: F.Column, k: int = 10) -> D
     asked = cut_lineage(asked.mapInArrow(bounds, "query_id long, q binary, bounds array<double>"))
     parts = max(1, -(-asked.count() // BLOCK_VECTORS))
     places = F.array(*[F.struct(F.lit(int(n)).alias("ring"), F.lit(blocks[n]).alias("blocks")) for n in numbers]) if len(numbers) else F.array().cast("array<struct<ring:int,blocks:int>>")
-    sent = asked.select(
-        "query_id", "q", F.pmod(F.xxhash64("query_id"), F.lit(parts)).cast("int").alias("part"), F.array_max("bounds").alias("top"),
-        F.inline(F.arrays_zip(F.col("bounds").alias("bound"), places.alias("place"))),
-    ).select("query_id", "q", "part", "top", "bound", "place.ring", "place.blocks")
+    by_bound = F.sort_array(F.zip_with("bounds", places, lambda bound, place: F.struct(bound.alias("bound"), place["ring"].alias("ring"), place["blocks"].alias("blocks"))), asc=False)
+    part = F.pmod(F.xxhash64("query_id"), F.lit(parts)).cast("int").alias("part")
     rank = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
-    best = lambda hits: hits.withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= k)
-
-    # One block of the most promising ring gives the score to beat.
-    first = sent.where("bound = top").select("ring", F.lit(0).alias("block"), "part", "query_id", "q")
-    beat = cut_lineage(best(_score_blocks(first, filed, k).distinct()).groupBy("query_id").agg(
-        F.when(F.count(F.lit(1)) == k, F.min("score")).alias("beat")
-    ))
-    rest = sent.join(beat, "query_id", "left").where(F.col("beat").isNull() | (F.col("bound") >= F.col("beat"))).select(
-        "ring", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "part", "query_id", "q"
-    )
-    return best(_score_blocks(rest, filed, k)).select("query_id", "rank", "vec_id", "score")
+
+    found, visited = None, 0
+    for turn in TURNS:
+        if found is None:
+            due = asked.withColumn("beat", F.lit(None).cast("long"))
+        else:
+            beat = found.groupBy("query_id").agg(F.when(F.count(F.lit(1)) == k, F.min("score")).alias("beat"))
+            due = asked.join(beat, "query_id", "left")
+        # Rings are left out before a query is copied to those that remain.
+        open_rings = F.filter(F.slice(by_bound, visited + 1, turn - visited), lambda r: F.col("beat").isNull() | (r["bound"] >= F.col("beat")))
+        sent = due.select("query_id", "q", part, F.inline(open_rings)).select(
+            "ring", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "part", "query_id", "q"
+        )
+        hits = _score_blocks(sent, filed, k)
+        hits = hits if found is None else hits.union(found.select(*hits.columns))
+        found, visited = cut_lineage(hits.withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= k)), turn
+        if visited >= len(numbers):
+            break
+    return found.select("query_id", "rank", "vec_id", "score")
