@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fareflow.llm.packing import best_fit_decreasing, pack_documents
-from fareflow.llm.token_counts import commit_batch, count_tokens, signed, token_totals
+from fareflow.llm.token_counts import commit_batch, compact, count_tokens, signed, token_totals
 from fareflow.llm.tokens import encoder
 from fareflow.llm.training_order import _shards_from, read_training_order, training_slots, write_training_order
 
@@ -116,3 +116,45 @@ def test_rollups(spark, scratch, path):
         expected[source] = (n + 1, tokens + (1 if i >= 50 else len((text or "").split())))
     got = {(r.source, r.tokenizer_version): (r.documents, r.tokens) for r in token_totals(spark, scratch).collect()}
     assert got == {(s, v): t for s, t in expected.items() for v in ("v1", "v2")}
+
+
+def test_compaction_keeps_totals(spark, scratch):
+    """Totals before, between and after compactions; a late attempt with an older clock changes nothing."""
+    changes = lambda n: spark.createDataFrame([("web", None, "v1", 1, n), (None, "en", "v1", 1, 2 * n)], "source string, lang string, tokenizer_version string, documents long, tokens long")
+    totals = lambda: sorted((r.tokens, r.documents) for r in token_totals(spark, scratch).collect())
+    assert totals() == []
+    compact(spark, scratch)
+    commit_batch(changes(1), scratch, "a")
+    commit_batch(changes(10), scratch, "b")
+    assert totals() == [(11, 2), (22, 2)]
+    compact(spark, scratch)
+    # An attempt at a batch that is summed already, by a writer whose clock is a year slow.
+    changes(1000).write.parquet(f"{scratch}/deltas/late")
+    spark.sql("select 'a' batch_id, 'late' attempt, current_timestamp() - interval 1 year at").write.mode("append").parquet(f"{scratch}/commits")
+    commit_batch(changes(1000), scratch, "b")
+    assert totals() == [(11, 2), (22, 2)]
+    commit_batch(changes(100), scratch, "c")
+    assert totals() == [(111, 3), (222, 3)]
+    compact(spark, scratch)
+    compact(spark, scratch)
+    assert totals() == [(111, 3), (222, 3)]
+    # Batches in the totals are read from there alone.
+    assert not [f for f in token_totals(spark, scratch).inputFiles() if "/deltas/" in f]
+    commit_batch(spark.createDataFrame([("web", None, "v1", -3, -111)], changes(1).schema), scratch, "d")
+    assert totals() == [(222, 3)]
+
+
+def test_a_faster_writer_wins(spark, scratch):
+    """While one writer sums its changes, another commits the same batch."""
+    rows = lambda n: spark.createDataFrame([("web", "en", "v1", 1, n)], "source string, lang string, tokenizer_version string, documents long, tokens long")
+
+    class Slow:
+        sparkSession = spark
+
+        def groupBy(self, *keys):
+            commit_batch(rows(5), scratch, "a")
+            return rows(700).groupBy(*keys)
+
+    commit_batch(Slow(), scratch, "a")
+    assert [r.tokens for r in token_totals(spark, scratch).collect()] == [5]
+    assert spark.read.parquet(f"{scratch}/commits").count() == 1
