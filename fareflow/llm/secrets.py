@@ -6,7 +6,8 @@ an address; the last three whatever their length and characters. A value ends
 at white space. What tells a credential from an order number or a checksum is its make-up (length,
 changes between kinds of characters, how much of it is dictionary words), the
 path or address it stands in, and the words before it. A random forest learns
-that from labelled findings.
+that from labelled findings and judges every candidate. Where there are no
+labelled findings, it learns from examples made of templates (``EXAMPLES``).
 
 Everything is column expressions and Spark ML; texts never leave the JVM.
 """
@@ -17,7 +18,7 @@ from pyspark.ml import Model
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow.storage import cut_lineage
@@ -33,6 +34,9 @@ HARMLESS_WORDS = ("commit", "sha1", "sha256", "md5", "checksum", "digest", "uuid
 DICTIONARY = (
     "the", "and", "for", "with", "from", "this", "that", "file", "name", "user", "data", "test", "page", "image", "index", "item", "node", "list", "time",
     "date", "value", "type", "class", "model", "version", "release", "build", "config", "table", "report", "photo", "video", "product", "article", "section",
+    "your", "here", "password", "token", "secret", "example", "sample", "change", "enter", "insert", "default", "null", "none", "true", "false", "undefined",
+    "search", "result", "home", "about", "news", "blog", "post", "category", "public", "static", "content", "upload", "download", "document", "library",
+    "local", "server", "service", "client", "account", "order", "number", "group", "project", "source", "target", "main", "master", "branch", "update",
 )
 #: Formats that issuers document: a finding of this form is a credential.
 ISSUED_FORMATS = (
@@ -51,7 +55,24 @@ _VALUE = "|".join([
     ISSUED_FORMATS,
     _RUN,
 ])
-FEATURES = ["length", "transitions", "digits", "capitals", "dictionary", "slashes", "in_address", "assigned", "secret_word", "harmless_word"]
+FEATURES = ["length", "transitions", "digits", "capitals", "dictionary", "slashes", "in_address", "assigned", "secret_word", "harmless_word", "named", "issued", "password_place", "marks", "prose"]
+
+#: Labelled examples: texts with secrets (1) and with what looks like them (0).
+#: ``fill_example`` replaces what stands in braces.
+EXAMPLES = (
+    ("key AKIA{capitals16}", 1), ("ghp_{base36}", 1), ("sk_live_{base24}", 1), ("AIza{base35}", 1),
+    ("{name}={base20}", 1), ("{name}={hex40}", 1), ('{name} = "{hex40}"', 1), ('{name} = "{base40}"', 1), ("{name}: {base24}", 1), ("{name}={digits16}", 1),
+    ("{name}={made}7", 1), ("{name}: {made}4!{made2}", 1), ('"{name}": "{made}"', 1), ("{name}={made}", 1), ("{name} = {hex1}", 1), ("{name}={digits6}", 1),
+    ("{name} {base40}", 1), ("{name} {hex40}", 1), ("authorization: bearer {base40}", 1),
+    ("db://{made}:{made2}@{word}", 1), ("https://{word}:{base20}@{made}.com/{word2}", 1), ("db://{made}:{made2}{digits6}@{word}/{word2}", 1),
+    ("commit {hex40}", 0), ("sha256 {hex64}", 0), ("checksum = {hex32}", 0), ("md5: {hex32}", 0), ("{made} {hex40}", 0), ("version={hex20}", 0), ("uuid {hex8}-{hex4}-{hex4}-{hex12}", 0),
+    ("{name} checksum: {hex40}", 0), ("{name} commit {hex40}", 0), ("{name} order {digits16}", 0), ("order {digits16}", 0), ("card {digits16}", 0), ("{made} {digits16}", 0), ("{made}, {digits20}", 0),
+    ("https://{made}.com/{word}/{word2}-{made2}/{hex20}", 0), ("{name} https://{made}.com/{word}/{hex32}", 0), ("https://{made}.com/{word}?id={base20}", 0),
+    ("{word}/{word2}/{made}-{word}-{digits6}", 0), ("{made}-{word}-{made2}-{word2}-{digits6}", 0),
+    ("{name}=your-{word}-{word2}-1", 0), ("{name}=example_{word}_{word2}", 0), ("{name}=/{word}/{word2}/{word}-{digits6}", 0), ('{name}: "/{word2}/{made}/{word}"', 0),
+    ("{name}=${{made}}", 0), ("{name}=${DB_PASSWORD}", 0), ("{name}={{{word}}}", 0), ("{name}=%({word})s", 0), ("{name}=******", 0), ("{name}=null", 0), ("{name}: none", 0), ("{name}=undefined", 0), ("{name}=true", 0),
+    ("{name}: {made} {made2}", 0), ("{name}: Remember me", 0), ("{name}: {word} {made}", 0),
+)
 
 
 def find_candidates(docs: DataFrame, kept: list[Column]) -> DataFrame:
@@ -101,38 +122,49 @@ def describe(findings: DataFrame) -> DataFrame:
         "assigned": F.col("before").rlike("[=:]\\s*[\"']?$").cast("double"),
         "secret_word": has(SECRET_WORDS),
         "harmless_word": has(HARMLESS_WORDS),
+        "named": F.col("before").rlike(_ASSIGNED + "$").cast("double"),
+        "issued": value.rlike(ISSUED_FORMATS).cast("double"),
+        "password_place": (F.col("before").rlike(_ADDRESS + "$") & F.col("word").contains("@")).cast("double"),
+        "marks": 1 - rest(r"[${}()%*\[\]]") / length,
+        "prose": (value.rlike(r"^\p{L}\p{Ll}*$") & F.col("before").rlike(r":\s$")).cast("double"),
     })
 
 
-def _plain_verdict() -> Column:
-    """1 for an issuer's format, a password in an address and a value assigned
-    to a word for secrets; 0 if what is assigned is a placeholder or, after a
-    colon and a space, an ordinary word; null for all others."""
-    value, before = F.col("value"), F.col("before")
-    password = before.rlike(_ADDRESS + "$") & F.col("word").contains("@")
-    empty = value.rlike(r"^[$%#]?[{(]|^[*.]+$|^(?i:null|none|nil|true|false|undefined)$") | (value.rlike(r"^\p{L}\p{Ll}*$") & before.rlike(r":\s$"))
-    return F.when(value.rlike(ISSUED_FORMATS) | password, 1).when(before.rlike(_ASSIGNED + "$"), F.when(empty, 0).otherwise(1))
-
-
-def label_by_evidence(findings: DataFrame) -> DataFrame:
-    """Findings whose nature is plain, with ``is_secret`` 0 or 1.
-
-    Real: an issuer's format, a password in an address, or an assignment to a
-    word for secrets. False: placeholders, digits alone, parts of addresses, and
-    what follows a word for harmless things. All others are left out; the forest
-    has to judge them.
-    """
-    value, before = F.col("value"), F.col("before")
-    harmless = value.rlike("^[0-9/_+-]+$") | F.col("word").rlike("://|@") | before.rlike("|".join(HARMLESS_WORDS))
-    label = F.coalesce(_plain_verdict(), F.when(harmless, 0))
-    return findings.withColumn("is_secret", label).where(F.col("is_secret").isNotNull())
+def fill_example(text: Column, row: Column) -> Column:
+    """``text`` with random parts, made of a hash of ``row``, for ``{name}`` (a
+    word for secrets), ``{word}`` (a dictionary word), ``{made}`` (made-up
+    letters), and ``{hex..}``, ``{base..}``, ``{capitals..}`` and ``{digits..}``
+    followed by their length."""
+    drawn = lambda kind: F.sha2(F.concat_ws(":", row.cast("string"), F.lit(kind)), 256)
+    pick = lambda words, kind: F.element_at(F.array(*map(F.lit, words)), (F.pmod(F.xxhash64(row, F.lit(kind)), F.lit(len(words))) + 1).cast("int"))
+    made = lambda kind: F.substr(F.translate(drawn(kind), "0123456789abcdef", "aeiourtnslmdkpbg"), F.lit(1), pick(range(4, 11), kind))
+    base = F.translate(F.base64(F.unhex(drawn("base"))), "+/=", "xY7")
+    parts = {"name": pick(SECRET_WORDS, "name"), "word": pick(DICTIONARY, "word"), "word2": pick(DICTIONARY, "word2"), "made": made("made"), "made2": made("made2")}
+    parts |= {f"hex{n}": F.substring(drawn("hex"), 1, n) for n in (1, 4, 8, 12, 20, 32, 40, 64)}
+    parts |= {f"base{n}": F.substring(base, 1, n) for n in (20, 24, 35, 36, 40)}
+    parts |= {f"digits{n}": F.substring(F.translate(drawn("digits"), "abcdef", "581379"), 1, n) for n in (6, 16, 20)}
+    parts["capitals16"] = F.upper(F.substring(base, 1, 16))
+    for name, part in parts.items():
+        text = F.replace(text, F.lit(f"{{{name}}}"), part)
+    return text
+
+
+def example_findings(spark: SparkSession, per_example: int = 100, seed: int = 0) -> DataFrame:
+    """Labelled findings for ``train_forest``: ``per_example`` of each of
+    ``EXAMPLES``, between other words. They are made up; none is real."""
+    kinds = F.array(*[F.struct(F.lit(text).alias("example"), F.lit(label).alias("is_secret")) for text, label in EXAMPLES])
+    row = F.xxhash64("id", "example", F.lit(seed))
+    texts = spark.range(per_example).select("id", F.inline(kinds)).select(
+        fill_example(F.concat(F.lit("{made2} {made} "), "example", F.lit(" {made}")), row).alias("text"), "is_secret"
+    )
+    return find_candidates(texts, [F.col("is_secret")])
 
 
 def _with_vector(described: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep").transform(described)
 
 
-def train_forest(labelled: DataFrame, trees: int = 30, depth: int = 6) -> Model | None:
+def train_forest(labelled: DataFrame, trees: int = 40, depth: int = 10) -> Model | None:
     """A forest from findings with ``is_secret``, or None unless both kinds
     are there. Uses at most ``TRAINING_FINDINGS`` distinct findings."""
     label = F.col("is_secret").cast("double").alias("is_secret")
@@ -145,28 +177,26 @@ def train_forest(labelled: DataFrame, trees: int = 30, depth: int = 6) -> Model
     return RandomForestClassifier(labelCol="is_secret", numTrees=trees, maxDepth=depth, seed=1).fit(_with_vector(rows))
 
 
-def judge(findings: DataFrame, forest: Model | None, by_evidence: bool = True) -> DataFrame:
-    """``findings`` with ``probability`` of being a secret. The forest judges
-    what isn't plain by itself; unless ``by_evidence``, all but issuers' formats."""
-    plain = _plain_verdict() if by_evidence or forest is None else F.when(F.col("value").rlike(ISSUED_FORMATS), 1)
+def judge(findings: DataFrame, forest: Model | None) -> DataFrame:
+    """``findings`` with the forest's ``probability`` of being a secret; 0 for
+    all without a forest."""
     if forest is None:
-        return findings.withColumn("probability", F.coalesce(plain, F.lit(0)).cast("double"))
+        return findings.withColumn("probability", F.lit(0.0))
     judged = forest.transform(_with_vector(describe(findings)))
-    return judged.select(*findings.columns, F.coalesce(plain.cast("double"), vector_to_array("probability")[1]).alias("probability"))
+    return judged.select(*findings.columns, vector_to_array("probability")[1].alias("probability"))
 
 
 def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
     """Every candidate of every whole text, with the forest's verdict.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Without
-    ``labelled`` findings the forest learns from those whose nature is plain
-    (``label_by_evidence``). Returns ``doc_id``, ``word_no``, ``value``,
-    ``before``, ``probability`` and ``is_secret`` (0.5 or more). Null and empty
-    texts have no candidates; repeated rows and values are all reported.
+    ``labelled`` findings the forest learns from ``example_findings``. Returns
+    ``doc_id``, ``word_no``, ``value``, ``before``, ``probability`` and
+    ``is_secret`` (0.5 or more). Null and empty texts have no candidates;
+    repeated rows and values are all reported.
     """
-    found = cut_lineage(find_candidates(docs, [F.col("doc_id")]))
-    forest = train_forest(label_by_evidence(found) if labelled is None else labelled)
-    judged = judge(found, forest, by_evidence=labelled is None)
+    found = find_candidates(docs, [F.col("doc_id")])
+    judged = judge(found, train_forest(example_findings(docs.sparkSession) if labelled is None else labelled))
     return judged.select("doc_id", "word_no", "value", "before", "probability", (F.col("probability") >= 0.5).alias("is_secret"))
 
 
@@ -177,8 +207,8 @@ def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     A long secret is replaced wherever it stands in its text, a shorter one of
     letters and digits wherever it stands alone, and any other only where it is
     assigned or part of an address, since it may be an ordinary word."""
-    found = cut_lineage(find_candidates(docs, [F.xxhash64("text").alias("doc_id")]))
-    judged = judge(found, train_forest(label_by_evidence(found))).where("probability >= 0.5")
+    found = find_candidates(docs, [F.xxhash64("text").alias("doc_id")])
+    judged = judge(found, train_forest(example_findings(docs.sparkSession))).where("probability >= 0.5")
     secrets = cut_lineage(judged.groupBy(F.col("doc_id").alias("key")).agg(F.collect_set("value").alias("secrets")))
     # Longest first, so that no secret is cut by a shorter one inside it.
     longest = F.array_sort("secrets", lambda a, b: F.length(b) - F.length(a))
