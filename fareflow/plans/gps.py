@@ -25,7 +25,7 @@ from fareflow.functions.filters import mask_rejected_trips, trip_within_bounds,
 from fareflow.functions.geo import coords_in_range, haversine_km, nonzero_coords, trip_speed
 from fareflow.functions.text import parse_decimal, split_fields
 from fareflow.functions.time import SPACE_SECONDS_PATTERN, duration_minutes, hour_of_day, parse_timestamp
-from fareflow.functions.udfs import register_sql_functions
+from fareflow.functions.udfs import haversine_km_udf, register_sql_functions
 from fareflow.operators.aggregates import category_counts, group_argmax
 from fareflow.operators.joins import rows_at_group_max
 from fareflow.operators.ranking import rows_where
@@ -86,14 +86,16 @@ def _located_within(
     gps_trips: DataFrame,
     km_range: tuple[float | None, float | None],
     minutes_range: tuple[float | None, float | None],
+    km: Column | None = None,
 ) -> DataFrame:
     """Located trips (four non-zero coordinates) with their vendor, distance
-    and duration, kept when both lie in the open ranges. The bounds test is
+    (``km``, or the built-in expression) and duration, kept when both lie in
+    the open ranges. The bounds test is
     a generator over computed columns, so each trip's distance is computed
     once rather than once per comparison."""
     measured = gps_trips.where(nonzero_coords(*GPS_COORDS)).select(
         F.col("VendorID").alias("vendor_id"),
-        trip_km().alias("max_distance_km"),
+        (trip_km() if km is None else km).alias("max_distance_km"),
         trip_minutes().alias("duration_min"),
     )
     inside = trip_within_bounds("max_distance_km", "duration_min", km_range, minutes_range)
@@ -110,6 +112,13 @@ def longest_trip_ties(gps_trips: DataFrame, max_km: float = 50.0, min_minutes: f
     return rows_at_group_max(kept, ["vendor_id"], "max_distance_km")
 
 
+def longest_trip_ties_udf(gps_trips: DataFrame, max_km: float = 50.0, min_minutes: float = 10.0) -> DataFrame:
+    """``longest_trip_ties`` with the distance from a pandas UDF: the same rows,
+    for comparing Python functions with built-in ones on one job."""
+    kept = _located_within(gps_trips, (None, max_km), (min_minutes, None), haversine_km_udf(*GPS_COORDS))
+    return rows_at_group_max(kept, ["vendor_id"], "max_distance_km")
+
+
 def longest_trip_ranked(gps_trips: DataFrame, max_km: float = 50.0, max_minutes: float = 1000.0) -> DataFrame:
     """Exactly one longest trip per vendor (NULL vendor its own group).
 

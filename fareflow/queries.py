@@ -57,6 +57,11 @@ def longest_trip_ties(spark: SparkSession, data_dir: str) -> DataFrame:
     return gps.longest_trip_ties(_t(spark, data_dir).gps_trips())
 
 
+def longest_trip_ties_udf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The longest trips per vendor, with distances from a pandas UDF."""
+    return gps.longest_trip_ties_udf(_t(spark, data_dir).gps_trips())
+
+
 def longest_trip_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly one longest trip per vendor (NULL vendor its own group)."""
     return gps.longest_trip_ranked(_t(spark, data_dir).gps_trips())

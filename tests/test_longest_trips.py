@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from fareflow.plans.gps import longest_trip_ranked, longest_trip_report_lines, longest_trip_ties, longest_trip_validated
+from pyspark.sql import functions as F
+
+from fareflow.functions.udfs import haversine_km_udf
+from fareflow.plans.gps import longest_trip_ranked, longest_trip_report_lines, longest_trip_ties, longest_trip_ties_udf, longest_trip_validated
 from tests.rows import gps_rows
 
 START = dt.datetime(2015, 1, 15, 12, 0, 0)
@@ -36,8 +39,6 @@ def planted(spark):
 
 
 def as_lines(spark, df):
-    from pyspark.sql import functions as F
-
     cols = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns]
     return df.select(F.concat_ws(",", *cols).alias("value"))
 
@@ -47,6 +48,16 @@ def test_ties_keep_every_trip_at_the_maximum(spark):
     assert got == [(1, 44.478, 20.0), (1, 44.478, 30.0), (2, 47.814, 1200.0)]
 
 
+def test_distance_udf_gives_the_same_trips(spark, data_root):
+    """On planted trips and on whole tables, rows without coordinates included."""
+    unlocated = planted(spark).withColumn("dropoff_latitude", F.lit(None).cast("double"))
+    for trips in (planted(spark).union(unlocated), *[spark.read.parquet(f"{data_root}/{d}/gps_trips.parquet") for d in ("sf0.001", "odd")]):
+        rows = lambda job: sorted(((r.vendor_id, round(r.max_distance_km, 9), r.duration_min) for r in job(trips).collect()), key=str)
+        assert rows(longest_trip_ties_udf) == rows(longest_trip_ties) != []
+    km = unlocated.select(haversine_km_udf("pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude").alias("km"))
+    assert km.where("km is null").count() == len(PLANTED)
+
+
 def test_ranked_picks_one_per_vendor_with_duration_limits(spark):
     got = [(r.vendor_id, round(r.max_distance_km, 4), r.duration_min) for r in longest_trip_ranked(planted(spark)).collect()]
     assert got == [(1, 46.7019, 5.0), (2, 43.366, 25.0)]

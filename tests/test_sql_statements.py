@@ -28,6 +28,7 @@ CASES = {
     "hourly_dropoff_centroid": centroids.HOURLY_DROPOFF_CENTROID_SQL,
     "gps_trip_metrics": gps.GPS_TRIP_METRICS_SQL,
     "longest_trip_ties": gps.LONGEST_TRIP_TIES_SQL,
+    "longest_trip_ties_udf": gps.LONGEST_TRIP_TIES_SQL,
     "longest_trip_ranked": gps.LONGEST_TRIP_RANKED_SQL,
     "longest_trip_validated": gps.LONGEST_TRIP_VALIDATED_SQL,
     "gps_trip_bound_violations": gps.GPS_TRIP_BOUND_VIOLATIONS_SQL,
