@@ -65,7 +65,7 @@ def run(spark: SparkSession, name: str, data_dir: str, out: str, file_type: str
         return
     if name == "yellow_trip_quarantine":
         quality.write_trip_quarantine(tables.yellow_trips(), tables.taxi_zones(), f"{out}/clean", f"{out}/quarantine")
-        csv_sink(quality.yellow_trip_quarantine(tables.yellow_trips(), tables.taxi_zones()), f"{out}/counts")
+        csv_sink(quality.written_quarantine_counts(spark, f"{out}/clean", f"{out}/quarantine"), f"{out}/counts")
         return
     result = available()[name](spark, tables)
     if name in CSV_ONCE:

@@ -15,6 +15,7 @@ from fareflow.functions.money import money
 from fareflow.operators.joins import bounded_broadcast
 from fareflow.plans.gps import trip_minutes
 from fareflow.plans.zones import pickup_zone_join
+from fareflow.storage import cut_lineage
 
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
@@ -59,9 +60,10 @@ def approx_heavy_zone_pairs(trips: DataFrame, share: float = 0.01) -> DataFrame:
 
     Pair counts are exact partial aggregates (the pair space is bounded by
     the zone count squared, whatever the trip count); the total is one scalar
-    read from those counts, so no row is ever sampled away.
+    read from those counts, so no row is ever sampled away. The counts are
+    kept, so the trips are read once.
     """
-    pairs = (
+    pairs = cut_lineage(
         trips.where(F.col("PULocationID").isNotNull() & F.col("DOLocationID").isNotNull())
         .groupBy(F.col("PULocationID").alias("pu_location_id"), F.col("DOLocationID").alias("do_location_id"))
         .agg(F.count(F.lit(1)).alias("trips"))
@@ -82,7 +84,7 @@ def sampled_borough_revenue(
     those summed exactly. The estimate is the sum of amount over probability
     ``p``; its standard error is the root of the sum of ``(1 - p) * (y / p)^2``.
     """
-    per_zone = trips.groupBy(F.col("PULocationID").alias("_zone")).agg(F.count(F.lit(1)).alias("_trips"))
+    per_zone = cut_lineage(trips.groupBy(F.col("PULocationID").alias("_zone")).agg(F.count(F.lit(1)).alias("_trips")))
     dense = bounded_broadcast(per_zone.select("_zone", (F.lit(float(least_trips)) / F.col("_trips")).alias("_density")))
     y = F.coalesce(money("total_amount").cast("double"), F.lit(0.0))
     p = F.least(F.lit(1.0), F.greatest(F.lit(float(fraction)), F.abs(y) / certain_amount, F.col("_density")))

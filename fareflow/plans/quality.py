@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow.functions.time import duration_seconds, ntz_literal
@@ -120,10 +120,18 @@ def classify_trips(trips: DataFrame, zones: DataFrame, year: int = 2024, max_mil
 
 def yellow_trip_quarantine(trips: DataFrame, zones: DataFrame, year: int = 2024) -> DataFrame:
     """Rows per quarantine reason, all seven reasons present."""
-    classified = classify_trips(trips, zones, year)
-    return category_counts(
-        classified, {r: F.col("reason") == r for r in QUARANTINE_REASONS}, label="reason", value="rows"
-    )
+    return _reason_counts(classify_trips(trips, zones, year))
+
+
+def _reason_counts(classified: DataFrame) -> DataFrame:
+    return category_counts(classified, {r: F.col("reason") == r for r in QUARANTINE_REASONS}, label="reason", value="rows")
+
+
+def written_quarantine_counts(spark: SparkSession, clean_path: str, quarantine_path: str) -> DataFrame:
+    """``yellow_trip_quarantine`` of trips that ``write_trip_quarantine`` has
+    written, without classifying them again."""
+    clean = spark.read.parquet(clean_path).select(F.lit("valid").alias("reason"))
+    return _reason_counts(clean.unionByName(spark.read.parquet(quarantine_path).select("reason")))
 
 
 def write_trip_quarantine(trips: DataFrame, zones: DataFrame, clean_path: str, quarantine_path: str, year: int = 2024) -> None:

@@ -8,7 +8,9 @@ the current records as they are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from collections import Counter
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,8 +18,9 @@ from fareflow.operators.dedup import distinct_rows
 from fareflow.operators.joins import origin_destination_join
 from fareflow.plans.conversion import YELLOW_LINES_TO_PARQUET_SQL
 from fareflow.schemas import YELLOW_TRIP_COLUMNS, YELLOW_TRIP_SCHEMA
-from fareflow.sources.csv_lines import YELLOW_LINES, classify_lines, well_formed_rows
+from fareflow.sources.csv_lines import YELLOW_LINES, parse_lines
 from fareflow.sources.files import parquet_sink
+from fareflow.storage import stored
 
 WAREHOUSE_SCHEMA = T.StructType(
     [
@@ -28,11 +31,10 @@ WAREHOUSE_SCHEMA = T.StructType(
 )
 
 
-def warehouse_trips(lines: DataFrame, zones: DataFrame) -> DataFrame:
-    """Each distinct well-formed trip once, with the month of its pickup and
-    the borough and zone name of both ends (NULL for an id not in the lookup)."""
-    trips = distinct_rows(well_formed_rows(lines, YELLOW_LINES))
-    dated = trips.withColumn("pickup_month", F.trunc(F.col("tpep_pickup_datetime").cast("date"), "month"))
+def warehouse_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Each distinct trip once, with the month of its pickup and the borough
+    and zone name of both ends (NULL for an id not in the lookup)."""
+    dated = distinct_rows(trips).withColumn("pickup_month", F.trunc(F.col("tpep_pickup_datetime").cast("date"), "month"))
     named = origin_destination_join(dated, zones, attributes={"Borough": "borough", "Zone": "zone"}, how="left")
     return named.select(*WAREHOUSE_SCHEMA.names)
 
@@ -43,33 +45,28 @@ def load_trip_warehouse(lines: DataFrame, zones: DataFrame, folder: str) -> dict
     Malformed lines go to ``<folder>/quarantine`` with their text and the
     reason, and the counts returned to ``<folder>/counts``: lines ``read`` are
     those ``skipped`` (headers and blank lines), ``quarantined``, ``repeated``
-    and ``loaded``. A rerun replaces all three.
+    and ``loaded``. A rerun replaces all three. Lines are parsed once, into a
+    table in the checkpoint folder from which the rest is read.
 
     Rows are dealt to files by month, and adaptive execution splits large
     months, so a month gets files of even size instead of one from every task.
     """
     spark = lines.sparkSession
-    parquet_sink(warehouse_trips(lines, zones).hint("rebalance", "pickup_month"), f"{folder}/trips", partition_by=["pickup_month"])
-
-    seen = Observation()
-    skipped = F.col("line_class").isin("header", "blank")
-    well_formed = F.col("line_class") == "ok"
-    classified = classify_lines(lines, YELLOW_LINES, empty_timestamp_ok=True).observe(
-        seen,
-        F.count(F.lit(1)).alias("read"),
-        F.count(F.when(skipped, 1)).alias("skipped"),
-        F.count(F.when(well_formed, 1)).alias("well_formed"),
-    )
-    malformed = classified.where(~skipped & ~well_formed)
+    parsed = stored(parse_lines(lines, YELLOW_LINES).withColumn("value", F.when(F.col("line_class") != "ok", F.col("value"))))
+    trips = parsed.where("line_class = 'ok'").select(*YELLOW_TRIP_COLUMNS)
+    parquet_sink(warehouse_trips(trips, zones).hint("rebalance", "pickup_month"), f"{folder}/trips", partition_by=["pickup_month"])
+
+    malformed = parsed.where(~F.col("line_class").isin("ok", "header", "blank"))
     parquet_sink(malformed.select(F.col("value").alias("line"), F.col("line_class").alias("reason")), f"{folder}/quarantine")
 
+    n = Counter({row["line_class"]: row["count"] for row in parsed.groupBy("line_class").count().collect()})
     loaded = read_trip_warehouse(spark, folder).count()
-    n = seen.get
+    skipped = n["header"] + n["blank"]
     counts = {
-        "read": n["read"],
-        "skipped": n["skipped"],
-        "quarantined": n["read"] - n["skipped"] - n["well_formed"],
-        "repeated": n["well_formed"] - loaded,
+        "read": n.total(),
+        "skipped": skipped,
+        "quarantined": n.total() - skipped - n["ok"],
+        "repeated": n["ok"] - loaded,
         "loaded": loaded,
     }
     parquet_sink(spark.createDataFrame(list(counts.items()), "outcome string, lines long"), f"{folder}/counts")

@@ -25,6 +25,7 @@ from fareflow.operators.joins import (
 from fareflow.operators.ranking import top_k_per_group
 from fareflow.schemas import PLACEHOLDER_BOROUGHS, YELLOW_TRIP_COLUMNS
 from fareflow.sources.views import sql_over_views
+from fareflow.storage import cut_lineage
 from fareflow.plans._sql import money_sql
 
 
@@ -236,9 +237,9 @@ def fare_outliers_by_borough(trips: DataFrame, zones: DataFrame, k: float = 3.0)
     rows = _fare_per_mile_rows(trips, zones).select(
         "borough", (F.col("fare_amount") / F.col("trip_distance")).alias("fpm")
     )
-    stats = rows.groupBy("borough").agg(
+    stats = cut_lineage(rows.groupBy("borough").agg(
         F.count(F.lit(1)).alias("trips"), F.avg("fpm").alias("mean_fpm"), F.stddev_pop("fpm").alias("std_fpm")
-    )
+    ))
     flagged = rows.join(bounded_broadcast(stats), "borough").where(
         F.abs(F.col("fpm") - F.col("mean_fpm")) > k * F.col("std_fpm")
     )
