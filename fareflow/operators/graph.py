@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareflow.storage import cut_lineage, stored
@@ -100,36 +100,34 @@ def modularity_communities(edges: DataFrame) -> DataFrame:
     the other half. Each turns to the partner with the highest gain, if that is
     in the other half. A partner takes several at once, from the highest gain
     down, as long as each still gains with all those before it in. So every
-    round raises modularity and merges a good share of what can be merged; the
-    rounds end when no merger gains. Returns ``node``, ``community`` (its
-    smallest node) and ``modularity`` of the whole partition.
+    round raises modularity and merges a good share of what can be merged, also
+    where all are linked and prefer the same hub; the rounds end when no merger
+    gains. Then single nodes move to communities that suit them better (see
+    ``_moved_nodes``). Returns ``node``, ``community`` (its smallest node) and
+    ``modularity`` of the whole partition.
     """
     ends = edges.where(F.col("src") != F.col("dst")).select(
         F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"), F.col("weight").cast("double").alias("w")
     )
-    between = stored(ends.groupBy("a", "b").agg(F.sum("w").alias("w")))
-    sides = F.inline(F.array(F.struct("a", "b", "w"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"), "w")))
-    total = between.agg(F.sum("w")).first()[0] or 1.0
-    # Share of all link ends that lie in each community.
-    shares = stored(between.select(sides).groupBy("a").agg((F.sum("w") / (2 * total)).alias("share")))
-    members = shares.select(F.col("a").alias("node"), F.col("a").alias("community"))
+    links = between = stored(ends.groupBy("a", "b").agg(F.sum("w").alias("w")))
+    total = links.agg(F.sum("w")).first()[0] or 1.0
+    # Weight of all link ends that lie in each community.
+    nodes = degrees = stored(_both_ways(links).groupBy("a").agg(F.sum("w").alias("degree")))
+    members = nodes.select(F.col("a").alias("node"), F.col("a").alias("community"))
     for turn in count():
-        other = shares.select(F.col("a").alias("b"), F.col("share").alias("share_b"))
-        gains = between.select(sides).join(shares, "a").join(other, "b").select(
-            "a", "b", "share", (F.col("w") / total - 2 * F.col("share") * F.col("share_b")).alias("gain")
+        other = degrees.select(F.col("a").alias("b"), F.col("degree").alias("degree_b"))
+        gains = _both_ways(between).join(degrees, "a").join(other, "b").withColumn(
+            "gain", _gain(F.col("w"), F.col("degree"), F.col("degree_b"), total)
         ).where("gain > 1e-12")
-        best = stored(gains.groupBy("a").agg(F.max(F.struct("gain", -F.col("b"), "share")).alias("best")).select(
-            "a", (-F.col("best.col2")).alias("b"), "best.gain", "best.share"
-        ))
+        best = stored(
+            gains.groupBy("a").agg(F.max(F.struct("gain", (-F.col("b")).alias("b"), "w", "degree", "degree_b")).alias("best"))
+            .select("a", "best.*").withColumn("b", -F.col("b"))
+        )
         if best.isEmpty():
             break
-        may_join = lambda c: F.pmod(F.xxhash64(c, F.lit(turn)), F.lit(2)) == 1
-        queue = Window.partitionBy("b").orderBy(F.desc("gain"), "a").rowsBetween(Window.unboundedPreceding, -1)
-        # Those before in the queue may be strangers: by chance alone, each
-        # would lower the gain by this much.
-        crowded = 2 * F.col("share") * F.coalesce(F.sum("share").over(queue), F.lit(0.0))
-        asked = best.where(may_join("a") & ~may_join("b")).withColumn("left", F.col("gain") - crowded)
-        moves = stored(asked.where("left > 1e-12").select(F.col("a").alias("old"), F.col("b").alias("new")))
+        moves = stored(_mergers(best, between, total, turn))
+        if moves.isEmpty():
+            continue
 
         def moved(df: DataFrame, column: str) -> DataFrame:
             return df.join(moves, df[column] == moves["old"], "left").withColumn(column, F.coalesce("new", column)).drop("old", "new")
@@ -137,12 +135,99 @@ def modularity_communities(edges: DataFrame) -> DataFrame:
         members = moved(members, "community")
         if turn % CHECKPOINT_EVERY == CHECKPOINT_EVERY - 1:
             members = stored(members)
-        shares = stored(moved(shares, "a").groupBy("a").agg(F.sum("share").alias("share")))
+        degrees = stored(moved(degrees, "a").groupBy("a").agg(F.sum("degree").alias("degree")))
         merged = moved(moved(between, "a"), "b").where("a != b")
         between = stored(
             merged.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.sum("w").alias("w"))
         )
-    outside = between.agg(F.coalesce(F.sum("w"), F.lit(0.0))).first()[0]
-    chance = shares.agg(F.coalesce(F.sum(F.col("share") ** 2), F.lit(0.0))).first()[0]
+    members = stored(members.join(nodes.withColumnRenamed("a", "node"), "node"))
+    members, modularity = _moved_nodes(members, links, total)
     named = members.join(members.groupBy("community").agg(F.min("node").alias("first")), "community")
-    return named.select("node", F.col("first").alias("community"), F.lit(1 - outside / total - chance).alias("modularity"))
+    return named.select("node", F.col("first").alias("community"), F.lit(modularity).alias("modularity"))
+
+
+def _both_ways(links: DataFrame) -> DataFrame:
+    """Every link once from each of its ends."""
+    return links.select(F.inline(F.array(F.struct("a", "b", "w"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"), "w"))))
+
+
+def _gain(w: Column, degree: Column, other: Column, total: float) -> Column:
+    """What modularity gains when two groups linked by ``w`` become one."""
+    return w / total - degree * other / (2 * total * total)
+
+
+def _mergers(best: DataFrame, between: DataFrame, total: float, turn: int) -> DataFrame:
+    """Which communities (``old``) join their best partner (``new``) this turn."""
+
+    def may_join(c: str) -> Column:
+        return F.pmod(F.xxhash64(c, F.lit(turn)), F.lit(2)) == 1
+
+    asked = best.where(may_join("a") & ~may_join("b"))
+    # Links among those who ask the same partner count for the later in the queue.
+    first = asked.select("a", F.col("b").alias("partner"), F.col("gain").alias("gain_a"))
+    second = asked.select(F.col("a").alias("b"), F.col("b").alias("partner"), F.col("gain").alias("gain_b"))
+    among = between.join(first, "a").join(second, ["b", "partner"]).groupBy(
+        F.when(F.col("gain_a") < F.col("gain_b"), F.col("a")).otherwise(F.col("b")).alias("a")
+    ).agg(F.sum("w").alias("w_before"))
+    queue = Window.partitionBy("b").orderBy(F.desc("gain"), "a")
+    before = queue.rowsBetween(Window.unboundedPreceding, -1)
+    left = _gain(
+        F.col("w") + F.coalesce("w_before", F.lit(0.0)),
+        F.col("degree"),
+        F.col("degree_b") + F.coalesce(F.sum("degree").over(before), F.lit(0.0)),
+        total,
+    )
+    lowest = F.min("left").over(queue.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (
+        asked.join(among, "a", "left").withColumn("left", left).withColumn("lowest", lowest)
+        .where("lowest > 1e-12").select(F.col("a").alias("old"), F.col("b").alias("new"))
+    )
+
+
+def _moved_nodes(members: DataFrame, links: DataFrame, total: float) -> tuple[DataFrame, float]:
+    """Move single nodes to the linked community where modularity gains most.
+
+    Mergers are never undone, so some nodes end up beside the wrong ones. In
+    each round a fair half of the nodes may move, all at once, and in the next
+    the other half. A round that lowers modularity doesn't count. When both
+    halves in turn add less than a hundredth to it, the search ends. Returns
+    the members and their modularity.
+    """
+
+    def modularity(members: DataFrame) -> float:
+        a = members.select(F.col("node").alias("a"), "community")
+        b = members.select(F.col("node").alias("b"), "community")
+        inside = links.join(a, "a").join(b, ["b", "community"]).agg(F.coalesce(F.sum("w"), F.lit(0.0)).alias("inside"))
+        degrees = members.groupBy("community").agg(F.sum("degree").alias("degree"))
+        chance = degrees.agg(F.coalesce(F.sum(F.col("degree") ** 2), F.lit(0.0)).alias("chance"))
+        found = inside.crossJoin(chance).first()
+        return found.inside / total - found.chance / (4 * total * total)
+
+    reached, settled = modularity(members), 0
+    for turn in count():
+        own = members.select("node", F.col("community").alias("own"), "degree")
+        degrees = members.groupBy("community").agg(F.sum("degree").alias("degree_c"))
+        near = _both_ways(links).join(members.select(F.col("node").alias("b"), "community"), "b")
+        # A node may always stay, even without a link into its own community.
+        choices = near.select(F.col("a").alias("node"), "community", "w").union(
+            members.select("node", "community", F.lit(0.0))
+        ).groupBy("node", "community").agg(F.sum("w").alias("w"))
+        stays = F.col("community") == F.col("own")
+        others = F.col("degree_c") - F.when(stays, F.col("degree")).otherwise(0.0)
+        valued = choices.join(own, "node").join(degrees, "community").withColumn(
+            "gain", _gain(F.col("w"), F.col("degree"), others, total)
+        )
+        best = valued.groupBy("node", "own", "degree").agg(
+            F.max(F.struct("gain", (-F.col("community")).alias("c"))).alias("best"),
+            F.max(F.when(stays, F.col("gain"))).alias("stay"),
+        )
+        may_move = F.pmod(F.xxhash64("node", F.lit(turn // 2)), F.lit(2)) == turn % 2
+        moves = may_move & (F.col("best.gain") > F.col("stay") + 1e-12)
+        tried = stored(best.select("node", F.when(moves, -F.col("best.c")).otherwise(F.col("own")).alias("community"), "degree"))
+        now = modularity(tried)
+        added = now - reached
+        if added > 0:
+            members, reached = tried, now
+        settled = settled + 1 if added <= 0.01 * abs(reached) else 0
+        if settled == 2:
+            return members, reached

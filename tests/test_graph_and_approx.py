@@ -10,7 +10,9 @@ import numpy as np
 import pytest
 
 from fareflow import queries as q
+from fareflow.operators import graph
 from fareflow.operators.graph import modularity_communities, pagerank
+from fareflow.storage import stored
 from tests.compare import duckdb_rows
 
 
@@ -69,6 +71,30 @@ def test_two_linked_nodes_are_one_community(spark):
     assert {(r.node, r.community) for r in modularity_communities(df).collect()} == {(1, 1), (2, 1)}
 
 
+def test_many_nodes_that_prefer_one_hub_join_it_in_few_rounds(spark, monkeypatch):
+    """A made-up dense graph: all links are close to chance, those to the hub a little above."""
+    tables = []
+    monkeypatch.setattr(graph, "stored", lambda df: tables.append(1) or stored(df))
+    links = [(i, j, 100) for i in range(1, 41) for j in range(1, i)] + [(0, i, 650) for i in range(1, 41)]
+    rows = modularity_communities(spark.createDataFrame(links, "src long, dst long, weight long")).collect()
+    assert {(r.node, r.community) for r in rows} == {(i, 0) for i in range(41)}
+    assert len(tables) <= 60
+
+
+def test_misplaced_nodes_move_to_their_own_group(spark):
+    """Two made-up groups of five; a node of each starts in the other."""
+    links = [(5 * g + i, 5 * g + j, 1.0) for g in range(2) for j in range(5) for i in range(j)] + [(4, 5, 1.0)]
+    degree = {n: sum(w for a, b, w in links if n in (a, b)) for n in range(10)}
+    start = [(n, {0: 9, 9: 0}.get(n, 9 * (n > 4)), degree[n]) for n in range(10)]
+    members, modularity = graph._moved_nodes(
+        spark.createDataFrame(start, "node long, community long, degree double"),
+        spark.createDataFrame(links, "a long, b long, w double"),
+        21.0,
+    )
+    assert {(r.node, r.community) for r in members.collect()} == {(n, 9 * (n > 4)) for n in range(10)}
+    assert math.isclose(modularity, 20 / 21 - 2 * 0.5**2)
+
+
 @pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])
 def test_sampled_revenue_is_within_its_error(spark, data_root, size):
     d = os.path.join(data_root, size)
